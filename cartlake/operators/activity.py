@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlake import schema as S
 from cartlake.functions import rules as R
 from cartlake.functions.text import sha256_hex
 from cartlake.operators import events as E
@@ -35,7 +36,8 @@ def duplicate_payloads(readable: DataFrame) -> DataFrame:
 
 def late_messages(messages: DataFrame, max_delay_seconds: int) -> DataFrame:
     """Messages published more than ``max_delay_seconds`` after their latest event time."""
-    m = E.with_events(messages.select("message_id", "published_at", "value"))
+    m = E.with_events(messages.select("message_id", "published_at", "value"),
+                      event_schema=S.EVENT_ROW_VIEW)
     event_at = F.array_max(F.transform(E.EVENTS, lambda e: R.epoch_ms_to_timestamp(
         e["properties"]["timestamp"])))
     r = m.select("message_id", "published_at", event_at.alias("event_at")) \
@@ -72,7 +74,7 @@ def shopper_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def event_rows(messages: DataFrame) -> DataFrame:
     """One row per event with typed time, shopper, app version and tracking type."""
-    ev = E.explode_events(E.with_events(messages))
+    ev = E.explode_events(E.with_events(messages, event_schema=S.EVENT_ROW_VIEW))
     p = F.col("p")
     return ev.select(
         "message_id", "event_pos",
@@ -103,9 +105,9 @@ def schema_drift_fields(messages: DataFrame, known: T.StructType) -> DataFrame:
     loose = T.ArrayType(T.StructType([T.StructField(
         "properties", T.MapType(T.StringType(), T.StringType()), True)]))
     m = messages.select("message_id", "published_at", "value",
-                        E.parse_payload(F.col("value")).alias("ok"))
+                        E.is_readable(F.col("value")).alias("ok"))
     keys = F.from_json(E._clean_payload(F.col("value")), loose)
-    ev = (m.where(F.col("ok").isNotNull())
+    ev = (m.where(F.col("ok"))
           .select("message_id", "published_at", F.posexplode(keys).alias("event_pos", "e"))
           .select("message_id", "published_at", "event_pos",
                   F.explode(F.array_distinct(F.array_except(F.map_keys("e.properties"), declared)))

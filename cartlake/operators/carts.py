@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake import schema as S
 from cartlake.functions import rules as R
 from cartlake.functions.text import display_form
 from cartlake.operators import events as E
@@ -80,7 +81,7 @@ def scan_intervals_by_store(messages: DataFrame) -> DataFrame:
     Each event's scan times are sorted and differenced inside the event row, so
     no window over a shuffled scan table is needed.
     """
-    ev = E.explode_events(E.with_events(messages))
+    ev = E.explode_events(E.with_events(messages, event_schema=S.HEADER_VIEW))
     p = F.col("p")
     times = F.array_sort(F.filter(
         F.transform(p["shoppingCartEvents"],

@@ -52,14 +52,19 @@ def with_events(messages: DataFrame, value_col: str = "value",
     return messages.withColumn(EVENTS, parse_payload(F.col(value_col), event_schema))
 
 
+def is_readable(value: Column) -> Column:
+    """True when the payload reads as events (parsed for validity only, no fields)."""
+    return parse_payload(value, S.VALIDITY_VIEW).isNotNull()
+
+
 def rejected_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Messages whose payload cannot be read as events, with their text unchanged."""
-    return messages.where(parse_payload(F.col(value_col)).isNull())
+    return messages.where(~is_readable(F.col(value_col)))
 
 
 def readable_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Messages whose payload reads as events; the complement of :func:`rejected_messages`."""
-    return messages.where(parse_payload(F.col(value_col)).isNotNull())
+    return messages.where(is_readable(F.col(value_col)))
 
 
 def explode_events(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -78,7 +83,7 @@ def _length(arr: Column) -> Column:
 
 def parse_events(messages: DataFrame) -> DataFrame:
     """One row per event with its position and main raw fields."""
-    events = explode_events(with_events(messages))
+    events = explode_events(with_events(messages, event_schema=S.EVENT_ROW_VIEW))
     return events.select(
         "message_id", "event_pos",
         F.col("p.trackingType").alias("tracking_type"),
@@ -92,7 +97,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
 
 def cart_events(messages: DataFrame) -> DataFrame:
     """One row per cart scan of every event, leaves kept as raw text."""
-    events = explode_events(with_events(messages))
+    events = explode_events(with_events(messages, event_schema=S.CART_VIEW))
     return (
         events.select("message_id", "event_pos", F.col("p.storeId").alias("store_raw"),
                       F.explode(F.col("p.shoppingCartEvents")).alias("c"))
@@ -110,7 +115,7 @@ def cart_events(messages: DataFrame) -> DataFrame:
 
 def receipt_lines(messages: DataFrame) -> DataFrame:
     """One row per receipt line of every event, leaves kept as raw text."""
-    events = explode_events(with_events(messages))
+    events = explode_events(with_events(messages, event_schema=S.LINES_VIEW))
     return (
         events.select("message_id", "event_pos", F.col("p.storeId").alias("store_raw"),
                       F.explode(F.col("p.finalReceipt.entities")).alias("l"))

@@ -53,7 +53,7 @@ def message_frame(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     :func:`cartlake.operators.validate.validated_scans`.
     """
     keep = keep or ["message_id"]
-    parsed = E.with_events(messages).where(F.col(E.EVENTS).isNotNull())
+    parsed = E.with_events(messages, event_schema=S.MATCH_VIEW).where(F.col(E.EVENTS).isNotNull())
     scans = _flat(lambda e, i: F.transform(e["properties"]["shoppingCartEvents"],
                                            lambda c: _scan_struct(e, i, c)))
     lines = _flat(lambda e, i: F.transform(e["properties"]["finalReceipt"]["entities"],

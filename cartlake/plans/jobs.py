@@ -31,7 +31,7 @@ from cartlake.operators import models as ML
 from cartlake.operators import offsets as O
 from cartlake.operators import receipts as RC
 from cartlake.operators import validate as V
-from cartlake.session import new_work_dir, use_utc
+from cartlake.session import new_work_dir, spread, use_utc
 from cartlake.sinks import tables as TB
 from cartlake.sources import broker as B
 from cartlake.sources import landing as L
@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the stored broker records (both scan topics)."""
-    return B.decode_stored(read_table(spark, tables_dir, "scan_messages"))
+    return B.decode_stored(spread(read_table(spark, tables_dir, "scan_messages")))
 
 
 def _scans(spark, d):
@@ -340,7 +340,8 @@ def shopper_sessions(spark, d):
 
 def rekey_messages_by_store(spark, d):
     """Readable messages keyed by the first valid store code of their events."""
-    m = E.with_events(messages(spark, d)).where(F.col(E.EVENTS).isNotNull())
+    m = E.with_events(messages(spark, d), event_schema=S.event_view("storeId")) \
+        .where(F.col(E.EVENTS).isNotNull())
     stores = F.filter(F.transform(E.EVENTS, lambda e: R.int_rule(e["properties"]["storeId"])),
                       lambda s: s.isNotNull())
     return m.select(F.col("message_id").alias("source_message_id"),

@@ -78,3 +78,52 @@ KAFKA_RECORD = T.StructType([
     T.StructField("offset", T.LongType(), True),
     T.StructField("timestamp", T.TimestampType(), True),
 ])
+
+
+LENGTH_ONLY = "#"
+
+
+def prune(dtype: T.DataType, paths: list[str]) -> T.DataType:
+    """Keep only the dotted ``paths`` of a (nested) schema.
+
+    Parsing JSON into a narrower schema skips the unused values instead of
+    materialising them, which is several times faster on these payloads.
+    A path ending in ``#`` keeps an array of objects only for its length.
+    """
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        for part in path.split("."):
+            node = node.setdefault(part, {})
+    return _prune(dtype, tree)
+
+
+def _prune(dtype: T.DataType, tree: dict) -> T.DataType:
+    if isinstance(dtype, T.ArrayType):
+        if LENGTH_ONLY in tree and isinstance(dtype.elementType, T.StructType):
+            return T.ArrayType(T.StructType([]), True)
+        return T.ArrayType(_prune(dtype.elementType, tree), True)
+    if isinstance(dtype, T.StructType) and tree:
+        return T.StructType([T.StructField(f.name, _prune(f.dataType, tree[f.name]), True)
+                             for f in dtype.fields if f.name in tree])
+    return dtype
+
+
+def event_view(*paths: str) -> T.StructType:
+    """Event schema reduced to the given ``properties`` paths."""
+    return T.StructType([T.StructField("properties", prune(PROPERTIES, list(paths)), True)])
+
+
+# Views of the event used by the jobs.
+VALIDITY_VIEW = T.StructType([])
+CART_VIEW = event_view("storeId", "shoppingCartEvents")
+LINES_VIEW = event_view("storeId", "finalReceipt.entities")
+MATCH_VIEW = event_view("storeId", "shoppingCartEvents", "finalReceipt.entities")
+EVENT_ROW_VIEW = event_view("trackingType", "storeId", "userId", "timestamp", "appVersion",
+                            "shoppingCartEvents.#", "finalReceipt.entities.#")
+HEADER_VIEW = event_view("trackingType", "storeId", "userId", "timestamp",
+                         "shoppingTripStartedTimestamp", "shoppingTripEndedTimestamp",
+                         "finalReceipt.totalAmount", "finalReceipt.totalDiscount",
+                         "finalReceipt.entities.amount", "shoppingCartEvents.timestamp")
+SCREEN_VIEW = event_view("trackingType", "storeId", "userId", "timestamp", "screenName",
+                         "navigationType", "items", "appVersion")

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -62,3 +63,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, "cartlake", f"{name}-{uuid.uuid4().hex}")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer partitions than cores.
+
+    Payload parsing is the costly step and runs where the rows are; a table
+    stored as a few large row groups would otherwise be parsed by a few tasks.
+    Large inputs already have many splits and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

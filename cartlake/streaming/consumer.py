@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from cartlake import schema as S
 from cartlake.operators import events as E
 from cartlake.operators import matching as M
 from cartlake.operators import validate as V
+from cartlake.session import spread
 
 CONSUMER_TRIGGER = "30 minutes"
 PARTITIONS = ["stream_id", "batch_id"]
@@ -62,11 +63,11 @@ class ScanEntryConsumer:
     show_summaries: bool = True
     summary_rows: int = 20
     after_scans_written: Callable[[int], None] | None = None
-    summaries: list = field(default_factory=list)
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         tag = [F.lit(self.stream_id).alias("stream_id"), F.lit(batch_id).alias("batch_id")]
-        m = E.with_events(messages.select("message_id", "value", "published_at")) \
+        m = E.with_events(spread(messages.select("message_id", "value", "published_at")),
+                          event_schema=S.VALIDITY_VIEW) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
             readable = m.where(F.col(E.EVENTS).isNotNull())
