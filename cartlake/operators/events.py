@@ -70,8 +70,12 @@ def readable_messages(messages: DataFrame, value_col: str = "value") -> DataFram
 def explode_events(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per event: ``keep`` columns, ``event_pos`` (0-based) and ``p``, the properties."""
     keep = keep or ["message_id"]
+    # The outer form plus a filter on the generated position gives the same rows
+    # as posexplode, but keeps Catalyst from inferring a filter on the parsed
+    # array and pushing it (and so the parse) below an earlier repartition.
     return (
-        parsed.select(*keep, F.posexplode(EVENTS).alias("event_pos", "event"))
+        parsed.select(*keep, F.posexplode_outer(EVENTS).alias("event_pos", "event"))
+        .where(F.col("event_pos").isNotNull())
         .select(*keep, F.col("event_pos").cast("int").alias("event_pos"),
                 F.col("event.properties").alias("p"))
     )

@@ -53,7 +53,9 @@ def message_frame(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     :func:`cartlake.operators.validate.validated_scans`.
     """
     keep = keep or ["message_id"]
-    parsed = E.with_events(messages, event_schema=S.MATCH_VIEW).where(F.col(E.EVENTS).isNotNull())
+    # Unreadable payloads have null events and so yield empty arrays; no filter is
+    # needed (a filter on the parse result could be pushed below a repartition).
+    parsed = E.with_events(messages, event_schema=S.MATCH_VIEW)
     scans = _flat(lambda e, i: F.transform(e["properties"]["shoppingCartEvents"],
                                            lambda c: _scan_struct(e, i, c)))
     lines = _flat(lambda e, i: F.transform(e["properties"]["finalReceipt"]["entities"],
