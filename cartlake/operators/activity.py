@@ -12,18 +12,21 @@ from cartlake.functions.text import sha256_hex
 from cartlake.operators import events as E
 
 
-def duplicate_payloads(readable: DataFrame) -> DataFrame:
-    """Payload texts published more than once, compared exactly.
+def duplicate_payloads(records: DataFrame) -> DataFrame:
+    """Readable payload texts published more than once, compared exactly.
 
     Grouping by the payload itself would shuffle every payload. Instead the
     first pass shuffles only a 32-byte digest per message to find digests seen
-    twice; only those messages (a few percent) are then grouped by their exact
-    text, so equal digests of different texts stay apart.
+    twice; only those messages (a few percent) are checked for readability and
+    grouped by their exact text, so equal digests of different texts stay
+    apart. Readability depends on the text alone, so all copies of a payload
+    are readable or none is.
     """
-    d = readable.select("message_id", "topic", "published_at", "msg_value",
-                        sha256_hex(F.col("msg_value")).alias("digest"))
+    d = records.select("message_id", "topic", "published_at", "msg_value",
+                       sha256_hex(F.col("msg_value")).alias("digest"))
     repeated = d.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    candidates = d.join(repeated.select("digest"), "digest", "left_semi")
+    candidates = E.readable_messages(d.join(repeated.select("digest"), "digest", "left_semi"),
+                                     "msg_value")
     return (candidates.groupBy("digest", "msg_value").agg(
         F.min_by("message_id", F.struct("published_at", "message_id")).alias("first_message_id"),
         F.count(F.lit(1)).alias("n_copies"),

@@ -20,27 +20,9 @@ def net_cart_quantities(scans: DataFrame) -> DataFrame:
     ).withColumn("net_units", F.col("n_added") - F.col("n_removed"))
 
 
-def scan_receipt_reconciliation(scans: DataFrame, lines: DataFrame) -> DataFrame:
-    """Net scanned units against billed quantity per receipt event and barcode.
-
-    Both sides are aggregated on the same key before the full outer join, so
-    the join reuses the aggregations' hash partitioning.
-    """
-    key = ["message_id", "event_pos", "ean"]
-    net = (net_cart_quantities(scans.where(F.col("ean").isNotNull()))
-           .join(scans.where(F.col("ean").isNotNull()).groupBy(*key)
-                 .agg(F.max("store_id").alias("scan_store")), key)
-           .select(*key, "net_units", "scan_store"))
-    billed = (lines.where(F.col("ean").isNotNull()).groupBy(*key)
-              .agg(F.sum("quantity").alias("billed"), F.max("store_id").alias("line_store")))
-    j = net.join(billed, key, "full")
-    net_units = F.coalesce("net_units", F.lit(0)).cast("bigint")
-    billed_units = F.coalesce("billed", F.lit(0)).cast("bigint")
-    return j.select(
-        *key,
-        F.coalesce("scan_store", "line_store").alias("store_id"),
-        net_units.alias("net_units"), billed_units.alias("billed_units"),
-    ).withColumn(
+def _reconcile(units: DataFrame) -> DataFrame:
+    """Status per key from per-key ``net_units``, ``billed_units`` and store."""
+    return units.withColumn(
         "status",
         F.when(F.col("net_units") == F.col("billed_units"), "match")
         .when(F.col("net_units") > F.col("billed_units"), "unbilled")
@@ -48,6 +30,51 @@ def scan_receipt_reconciliation(scans: DataFrame, lines: DataFrame) -> DataFrame
     )
 
 
+def scan_receipt_reconciliation(scans: DataFrame, lines: DataFrame) -> DataFrame:
+    """Net scanned units against billed quantity per receipt event and barcode.
+
+    For separate scan and line tables: both sides are tagged and unioned, and
+    one aggregation on ``(message_id, event_pos, ean)`` produces both counts,
+    so there is one shuffle and no join.
+    """
+    key = ["message_id", "event_pos", "ean"]
+    s = scans.where(F.col("ean").isNotNull()).select(
+        *key, "store_id", F.when(F.col("added"), 1).when(~F.col("added"), -1).otherwise(0)
+        .alias("unit"), F.lit(None).cast("int").alias("quantity"))
+    ln = lines.where(F.col("ean").isNotNull()).select(
+        *key, "store_id", F.lit(0).alias("unit"), "quantity")
+    return _reconcile(s.unionByName(ln).groupBy(*key).agg(
+        F.max("store_id").alias("store_id"),
+        F.sum("unit").cast("bigint").alias("net_units"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("billed_units")))
+
+
+def reconcile_in_messages(frame: DataFrame) -> DataFrame:
+    """As :func:`scan_receipt_reconciliation`, from the per-message scan and line arrays.
+
+    Scans and lines of a message are tagged inside its row and exploded
+    together, so the payload is parsed once and the only shuffle is the
+    aggregation (partially aggregated on the map side).
+    """
+    key = ["message_id", "event_pos", "ean"]
+    tagged = F.concat(
+        F.transform("scans", lambda s: F.struct(
+            s["event_pos"].alias("event_pos"), s["ean"].alias("ean"),
+            s["store_id"].alias("store_id"),
+            F.when(s["added"], 1).when(~s["added"], -1).otherwise(0).alias("unit"),
+            F.lit(None).cast("int").alias("quantity"))),
+        F.transform("lines", lambda l: F.struct(
+            l["event_pos"].alias("event_pos"), l["ean"].alias("ean"),
+            l["store_id"].alias("store_id"), F.lit(0).alias("unit"),
+            l["quantity"].alias("quantity"))))
+    rows = frame.select("message_id", F.inline(tagged)).where(F.col("ean").isNotNull())
+    return _reconcile(rows.groupBy(*key).agg(
+        F.max("store_id").alias("store_id"),
+        F.sum("unit").cast("bigint").alias("net_units"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("billed_units"))
+    ).select(*key, "store_id", "net_units", "billed_units", "status")
+
+
 def _mode_then_least(value: str, count: str):
     # Most frequent value; ties go to the least in code point order.
     return F.min_by(F.col(value), F.struct((-F.col(count)).alias("n"), F.col(value).alias("v")))
@@ -116,5 +143,6 @@ def product_name_catalog(scans: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["net_cart_quantities", "scan_receipt_reconciliation", "removal_rates_by_product",
+__all__ = ["net_cart_quantities", "scan_receipt_reconciliation", "reconcile_in_messages",
+           "removal_rates_by_product",
            "scan_intervals_by_store", "product_name_catalog"]

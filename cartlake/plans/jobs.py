@@ -285,7 +285,7 @@ def net_cart_quantities(spark, d):
 
 
 def scan_receipt_reconciliation(spark, d):
-    return C.scan_receipt_reconciliation(_scans(spark, d), _lines(spark, d))
+    return C.reconcile_in_messages(_frame(spark, d))
 
 
 def removal_rates_by_product(spark, d):
@@ -326,8 +326,7 @@ def late_messages(spark, d, max_delay_seconds: int = MAX_DELAY_SECONDS):
 
 
 def duplicate_payloads(spark, d):
-    readable = E.readable_messages(read_table(spark, d, "scan_messages"), "msg_value")
-    return A.duplicate_payloads(readable)
+    return A.duplicate_payloads(read_table(spark, d, "scan_messages"))
 
 
 def app_version_usage(spark, d):
@@ -345,7 +344,7 @@ def rekey_messages_by_store(spark, d):
     stores = F.filter(F.transform(E.EVENTS, lambda e: R.int_rule(e["properties"]["storeId"])),
                       lambda s: s.isNotNull())
     return m.select(F.col("message_id").alias("source_message_id"),
-                    R.store_code(F.element_at(stores, 1)).alias("key"), "value")
+                    R.store_code(F.try_element_at(stores, F.lit(1))).alias("key"), "value")
 
 
 def scan_entry_publisher(spark, d):
@@ -423,7 +422,7 @@ def store_demand_forecast(spark, d):
 
 
 def scan_anomaly_scores(spark, d):
-    rec = C.scan_receipt_reconciliation(_scans(spark, d), _lines(spark, d))
+    rec = C.reconcile_in_messages(_frame(spark, d))
     per_trip_units = rec.groupBy("message_id", "event_pos").agg(
         F.sum(F.greatest(F.col("net_units") - F.col("billed_units"), F.lit(0))).alias("unbilled_units"),
         F.sum(F.greatest(F.col("billed_units") - F.col("net_units"), F.lit(0))).alias("unscanned_units"))

@@ -132,8 +132,25 @@ def model(rows):
                                   None if cart is None else len(cart),
                                   None if ents is None else len(ents)))
             store = leaf(p.get("storeId"))
+            out["event_rows"].append((mid, pos, p))
+            if leaf(p.get("trackingType")) == "FinalReceipt":
+                amounts = [amount_rule(leaf(element(ents, i).get("amount")))
+                           for i in range(len(ents or []))]
+                valid = [a for a in amounts if a is not None]
+                out["headers"].append((
+                    mid, pos, int_rule(store), leaf(p.get("userId")),
+                    time_rule(leaf(p.get("timestamp"))),
+                    time_rule(leaf(p.get("shoppingTripStartedTimestamp"))),
+                    time_rule(leaf(p.get("shoppingTripEndedTimestamp"))),
+                    amount_rule(leaf(fr.get("totalAmount"))),
+                    amount_rule(leaf(fr.get("totalDiscount"))),
+                    sum(valid, Decimal(0)) if valid else None,
+                    len(ents or []), len(cart or [])))
             for i in range(len(cart or [])):
                 c = element(cart, i)
+                out["cart_raw"].append((mid, pos, store, leaf(c.get("timestamp")), leaf(c.get("ean")),
+                                        leaf(c.get("productName")), leaf(c.get("added")),
+                                        leaf(c.get("productId")), leaf(c.get("productScanned"))))
                 ean_src = leaf(c.get("ean"))
                 if ean_src is None:
                     ean_src = leaf(c.get("productId"))
