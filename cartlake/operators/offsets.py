@@ -55,8 +55,11 @@ def consumer_lag(records: DataFrame, commits: DataFrame, group: str) -> DataFram
 
 
 def commit_regressions(commits: DataFrame) -> DataFrame:
-    """Commits whose offset is below the greatest offset committed before them."""
-    c = commits.select("group_id", *PARTITION, "committed_at", "committed_offset").distinct()
+    """Commits whose offset is below the greatest offset committed before them.
+
+    Exact duplicate rows (a commit logged twice) count once.
+    """
+    c = commits.distinct().select("group_id", *PARTITION, "committed_at", "committed_offset")
     w = (Window.partitionBy("group_id", *PARTITION)
          .orderBy("committed_at", "committed_offset")
          .rowsBetween(Window.unboundedPreceding, -1))
@@ -71,3 +74,58 @@ def messages_per_key(records: DataFrame) -> DataFrame:
     return (per.join(F.broadcast(per_topic), "topic")
             .select(*PARTITION, "msg_key", "n_records",
                     (F.col("n_records") / F.col("topic_records")).cast("double").alias("share")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; used to test them.
+
+GROUP_POSITIONS_SQL = """
+WITH ranked AS (
+    SELECT topic, kafka_partition, committed_offset,
+           ROW_NUMBER() OVER (PARTITION BY topic, kafka_partition
+                              ORDER BY committed_at DESC, committed_offset DESC) AS rn
+    FROM offset_commits WHERE group_id = 'retail_scan'),
+parts AS (
+    SELECT topic, kafka_partition, MIN(kafka_offset) AS first_offset,
+           MAX(kafka_offset) + 1 AS end_offset
+    FROM scan_messages GROUP BY topic, kafka_partition)
+SELECT p.topic, p.kafka_partition, p.end_offset,
+       COALESCE(r.committed_offset, p.first_offset) AS position
+FROM parts p LEFT JOIN ranked r
+  ON r.topic = p.topic AND r.kafka_partition = p.kafka_partition AND r.rn = 1
+"""
+
+RESUME_RECORDS_SQL = f"""
+WITH pos AS ({GROUP_POSITIONS_SQL})
+SELECT m.message_id, m.topic, m.kafka_partition, m.kafka_offset, m.published_at
+FROM scan_messages m JOIN pos ON m.topic = pos.topic AND m.kafka_partition = pos.kafka_partition
+WHERE m.kafka_offset >= pos.position
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH pos AS ({GROUP_POSITIONS_SQL})
+SELECT pos.topic, pos.kafka_partition, pos.end_offset, pos.position,
+       COUNT(m.message_id) AS lag_records, MIN(m.published_at) AS oldest_unread_at
+FROM pos LEFT JOIN scan_messages m
+  ON m.topic = pos.topic AND m.kafka_partition = pos.kafka_partition
+ AND m.kafka_offset >= pos.position
+GROUP BY pos.topic, pos.kafka_partition, pos.end_offset, pos.position
+"""
+
+COMMIT_REGRESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM offset_commits),
+w AS (
+    SELECT group_id, topic, kafka_partition, committed_at, committed_offset,
+           MAX(committed_offset) OVER (
+               PARTITION BY group_id, topic, kafka_partition
+               ORDER BY committed_at, committed_offset
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_max
+    FROM c)
+SELECT * FROM w WHERE committed_offset < previous_max
+"""
+
+MESSAGES_PER_KEY_SQL = """
+SELECT topic, kafka_partition, msg_key, COUNT(*) AS n_records,
+       CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER (PARTITION BY topic) AS share
+FROM scan_messages GROUP BY topic, kafka_partition, msg_key
+"""

@@ -221,6 +221,16 @@ def store_hour_totals(spark, d):
     return M.store_hour_totals(M.lines_with_first_scan_hour(_frame(spark, d)))
 
 
+# Reference SQL (DuckDB): the stored scan and line tables matched by message and barcode.
+REJOIN_STORED_TABLES_SQL = """
+SELECT COALESCE(s.message_id, l.message_id) AS message_id, COALESCE(s.ean, l.ean) AS ean,
+       s.store_id, s.added, s.product_name, s.scanned_at, l.amount, l.quantity,
+       l.store_id AS receipt_store_id, l.event_pos AS receipt_event_pos
+FROM scan_history s FULL OUTER JOIN receipt_history l
+  ON s.message_id = l.message_id AND s.ean = l.ean
+"""
+
+
 def rejoin_stored_tables(spark, d):
     """Scan/line match over the stored tables, which carry message keys.
 

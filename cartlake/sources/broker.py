@@ -86,3 +86,18 @@ def publish(records: DataFrame, bootstrap_servers: str, topic: str | None = None
 
 
 RECORD_SCHEMA = S.KAFKA_RECORD
+
+
+# Reference SQL (DuckDB) for decoding the stored copy of the topic.
+DECODE_STORED_SQL = """
+SELECT topic || '-' || CAST(kafka_partition AS VARCHAR) || '-' || CAST(kafka_offset AS VARCHAR)
+           AS message_id,
+       msg_key AS key, msg_value AS value, topic, kafka_partition, kafka_offset, published_at
+FROM scan_messages
+"""
+
+# Reference SQL (DuckDB): one record per uploaded file for the scan topic.
+PUBLISH_UPLOADS_SQL = """
+SELECT file_path AS source_path, 'scan_entry' AS topic, 'Scan_ScreenView' AS key, body AS value
+FROM landing_payloads
+"""

@@ -30,3 +30,9 @@ def payloads_from_table(landing: DataFrame) -> DataFrame:
     """Messages from a table of uploaded files (``file_path``, ``body``, ``received_at``)."""
     return landing.select(F.col("file_path").alias("message_id"), F.col("body").alias("value"),
                           "received_at")
+
+
+# Reference SQL (DuckDB): uploaded files as messages.
+PAYLOADS_FROM_TABLE_SQL = """
+SELECT file_path AS message_id, body AS value, received_at FROM landing_payloads
+"""
