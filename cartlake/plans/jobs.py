@@ -410,7 +410,8 @@ def co_purchase_components(spark, d):
 # ---- models --------------------------------------------------------------
 
 def shopper_segments(spark, d):
-    return ML.shopper_segments(RC.shopper_visits(_headers(spark, d)))
+    # The model reads its input several times: cut the lineage once.
+    return ML.shopper_segments(RC.shopper_visits(_headers(spark, d)).checkpoint())
 
 
 def store_demand_forecast(spark, d):
@@ -441,7 +442,7 @@ def scan_anomaly_scores(spark, d):
         F.count_if(~F.col("added")).alias("n_removed"))
     trips = scans.join(per_trip_units, ["message_id", "event_pos"], "left").fillna(
         0, ["unbilled_units", "unscanned_units"])
-    return ML.scan_anomaly_scores(trips)
+    return ML.scan_anomaly_scores(trips.checkpoint())
 
 
 # ---- stored tables -------------------------------------------------------
@@ -512,6 +513,7 @@ def _consumer(spark, name):
         scan_path=os.path.join(root, "product_scans"),
         transaction_path=os.path.join(root, "product_transactions"),
         quarantine_path=os.path.join(root, "rejected_messages"),
+        summary_path=os.path.join(root, "value_summaries"),
         stream_id=CS.stream_id_of(ckpt), show_summaries=False)
     return cons, ckpt
 
@@ -527,7 +529,8 @@ def _run_consumer(spark, d, name, **consumer_options):
 
 
 def scan_entry_consumer(spark, d):
-    cons = _run_consumer(spark, d, "consumer")
+    """The consumer over the stored topic; shows its value summaries every batch."""
+    cons = _run_consumer(spark, d, "consumer", show_summaries=True)
     return CS.read_scan_table(spark, cons.scan_path)
 
 

@@ -6,7 +6,7 @@ through :meth:`ScanEntryConsumer.process_batch`:
 1. parse the batch's messages once and keep them cached for the outputs;
 2. write validated scans, then validated receipt lines, then unreadable
    messages to the quarantine;
-3. compute and show the three value summaries.
+3. compute the three value summaries, store them per batch and show them.
 
 Read positions live in the query's checkpoint and advance only after the
 batch function returns, so a failed write fails the batch and it is replayed.
@@ -60,6 +60,7 @@ class ScanEntryConsumer:
     transaction_path: str
     quarantine_path: str
     stream_id: str
+    summary_path: str | None = None
     show_summaries: bool = True
     summary_rows: int = 20
     after_scans_written: Callable[[int], None] | None = None
@@ -70,30 +71,46 @@ class ScanEntryConsumer:
                           event_schema=S.VALIDITY_VIEW) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            readable = m.where(F.col(E.EVENTS).isNotNull())
-            scans = V.validated_scans(E.cart_events(readable.select("message_id", "value")))
+            readable = m.where(F.col(E.EVENTS).isNotNull()).select("message_id", "value")
+            scans = V.validated_scans(E.cart_events(readable))
             _replace_batch(scans.select("*", *tag), self.scan_path)
             if self.after_scans_written is not None:
                 self.after_scans_written(batch_id)
-            lines = V.validated_transactions(E.receipt_lines(readable.select("message_id", "value")))
+            lines = V.validated_transactions(E.receipt_lines(readable))
             _replace_batch(lines.select("*", *tag), self.transaction_path)
             rejected = m.where(F.col(E.EVENTS).isNull()).select("message_id", "value", "published_at")
             _replace_batch(rejected.select("*", *tag), self.quarantine_path)
-            if self.show_summaries:
-                joined = M.scan_receipt_join(M.message_frame(readable.select("message_id", "value")))
-                self.show(joined)
+            if self.summary_path or self.show_summaries:
+                self.summarise(readable, batch_id, tag)
         finally:
             m.unpersist()
 
-    def show(self, joined: DataFrame) -> None:
+    def summarise(self, readable: DataFrame, batch_id: int, tag: list) -> None:
+        """The batch's three value summaries in one grouping-sets pass.
+
+        With ``summary_path`` they are stored per batch (each message lies in
+        one batch, so summing the stored rows per group gives whole-input
+        totals) and shown from the stored partition; otherwise computed and
+        shown from a cached frame.
+        """
+        summary = M.summary_report(M.scan_receipt_join(M.message_frame(readable)))
+        if self.summary_path:
+            _replace_batch(summary.select("*", *tag), self.summary_path)
+            summary = (readable.sparkSession.read.parquet(self.summary_path)
+                       .where((F.col("stream_id") == self.stream_id) & (F.col("batch_id") == batch_id))
+                       .select("summary", "group_value", "total_amount"))
+        if self.show_summaries:
+            self.show(summary)
+
+    def show(self, summary: DataFrame) -> None:
         """Print each value summary, at most ``summary_rows`` rows, cells untruncated."""
-        joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+        summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for frame in (M.total_by_store(joined), M.total_by_product(joined),
-                          M.total_by_hour(joined)):
-                frame.show(self.summary_rows, truncate=False)
+            for kind in ("store", "product", "hour"):
+                (summary.where(F.col("summary") == kind).select("group_value", "total_amount")
+                 .show(self.summary_rows, truncate=False))
         finally:
-            joined.unpersist()
+            summary.unpersist()
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the streaming query; ``trigger`` defaults to every 30 minutes."""
@@ -114,3 +131,13 @@ def read_scan_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_transaction_table(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, S.TRANSACTION_COLUMNS)
+
+
+def summary_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Whole-input value summaries: the stored per-batch summaries summed per group.
+
+    A message lies in exactly one batch and every summary is a sum, so the sum
+    over batches equals the summary of all messages.
+    """
+    return (spark.read.parquet(path).groupBy("summary", "group_value")
+            .agg(F.sum("total_amount").cast(S.MONEY_SUM).alias("total_amount")))

@@ -91,3 +91,15 @@ def test_landing_folder_stream(spark):
                .withColumnRenamed("received_at", "published_at"),
                ckpt, trigger={"availableNow": True}).awaitTermination()
     assert CS.read_scan_table(spark, cons.scan_path).count() == 1
+
+
+def test_stored_batch_summaries_sum_to_report(spark, sf01):
+    root = tempfile.mkdtemp(prefix="summaries-")
+    ckpt = os.path.join(root, "ckpt")
+    cons = CS.ScanEntryConsumer(os.path.join(root, "s"), os.path.join(root, "t"),
+                                os.path.join(root, "q"), CS.stream_id_of(ckpt),
+                                summary_path=os.path.join(root, "v"), show_summaries=False)
+    stream = jobs.B.decode_stored(jobs.record_stream(spark, sf01, maxFilesPerTrigger="1"))
+    cons.start(stream, ckpt, trigger={"availableNow": True}).awaitTermination()
+    got = bag(CS.summary_totals(spark, cons.summary_path))
+    assert got == bag(jobs.consumer_summary_report(spark, sf01))
