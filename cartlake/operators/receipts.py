@@ -183,18 +183,36 @@ def discount_share_by_store(headers: DataFrame) -> DataFrame:
     return agg.withColumn("discount_share", share)
 
 
-def unit_price_changes(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def sold_lines(messages: DataFrame) -> DataFrame:
+    """Validated lines of FinalReceipt events with their event's receipt time.
+
+    A line and its receipt time are in the same event, so they are read
+    together from the event row: no join between lines and headers.
+    """
+    ev = E.explode_events(E.with_events(messages, event_schema=S.SOLD_LINES_VIEW))
+    p = F.col("p")
+    per_event = ev.where(p["trackingType"] == "FinalReceipt").select(
+        "message_id", "event_pos", R.int_rule(p["storeId"]).alias("store_id"),
+        R.epoch_ms_to_timestamp(p["timestamp"]).alias("receipt_at"),
+        F.explode(p["finalReceipt"]["entities"]).alias("l"))
+    return per_event.select(
+        "message_id", "event_pos", "store_id", "receipt_at",
+        R.amount_rule(F.col("l.amount")).alias("amount"),
+        R.long_rule(F.col("l.ean")).alias("ean"),
+        R.int_rule(F.col("l.quantity")).alias("quantity"))
+
+
+def unit_price_changes(sold: DataFrame) -> DataFrame:
     """Every change of a product's unit price in a store over time.
 
-    Lines are joined to their receipt time, then ``lag`` over a window per
-    (store, barcode) ordered by time and price finds the changes.
+    ``sold`` is :func:`sold_lines`. ``lag`` over a window per (store,
+    barcode) ordered by time and price finds the changes.
     """
-    l = lines.where(F.col("store_id").isNotNull() & F.col("ean").isNotNull()
-                    & F.col("amount").isNotNull() & (F.col("quantity") >= 1))
-    h = headers.select("message_id", "event_pos", "receipt_at").where(F.col("receipt_at").isNotNull())
+    l = sold.where(F.col("store_id").isNotNull() & F.col("ean").isNotNull()
+                   & F.col("amount").isNotNull() & (F.col("quantity") >= 1)
+                   & F.col("receipt_at").isNotNull())
     unit = F.round(F.col("amount") / F.col("quantity"), 2).cast(S.MONEY)
-    j = l.join(h, ["message_id", "event_pos"]).select("store_id", "ean", "receipt_at",
-                                                      unit.alias("unit_price"))
+    j = l.select("store_id", "ean", "receipt_at", unit.alias("unit_price"))
     w = Window.partitionBy("store_id", "ean").orderBy("receipt_at", "unit_price")
     prev = F.lag("unit_price").over(w)
     return (j.select("store_id", "ean", F.col("receipt_at").alias("changed_at"),

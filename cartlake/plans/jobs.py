@@ -285,7 +285,7 @@ def discount_share_by_store(spark, d):
 
 
 def unit_price_changes(spark, d):
-    return RC.unit_price_changes(_lines(spark, d), _headers(spark, d))
+    return RC.unit_price_changes(RC.sold_lines(messages(spark, d)))
 
 
 # ---- carts ---------------------------------------------------------------
@@ -420,9 +420,7 @@ def store_demand_forecast(spark, d):
     A line is placed at its receipt time; stored lines, which carry no time,
     take the latest scan time of their message from the stored scan table.
     """
-    new = _lines(spark, d).join(
-        _headers(spark, d).select("message_id", "event_pos", F.col("receipt_at").alias("sold_at")),
-        ["message_id", "event_pos"])
+    new = RC.sold_lines(messages(spark, d)).withColumnRenamed("receipt_at", "sold_at")
     scan_time = read_table(spark, d, "scan_history").groupBy("message_id", "event_pos") \
         .agg(F.max("scanned_at").alias("sold_at"))
     old = read_table(spark, d, "receipt_history").dropDuplicates() \

@@ -127,3 +127,4 @@ HEADER_VIEW = event_view("trackingType", "storeId", "userId", "timestamp",
                          "finalReceipt.entities.amount", "shoppingCartEvents.timestamp")
 SCREEN_VIEW = event_view("trackingType", "storeId", "userId", "timestamp", "screenName",
                          "navigationType", "items", "appVersion")
+SOLD_LINES_VIEW = event_view("trackingType", "storeId", "timestamp", "finalReceipt.entities")
