@@ -56,11 +56,26 @@ def message_frame(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     # Unreadable payloads have null events and so yield empty arrays; no filter is
     # needed (a filter on the parse result could be pushed below a repartition).
     parsed = E.with_events(messages, event_schema=S.MATCH_VIEW)
+    return parsed.select(*keep, *frame_columns())
+
+
+def frame_columns() -> list[Column]:
+    """``scans`` and ``lines`` arrays built from an ``events`` column parsed with MATCH_VIEW."""
     scans = _flat(lambda e, i: F.transform(e["properties"]["shoppingCartEvents"],
                                            lambda c: _scan_struct(e, i, c)))
     lines = _flat(lambda e, i: F.transform(e["properties"]["finalReceipt"]["entities"],
                                            lambda l: _line_struct(e, i, l)))
-    return parsed.select(*keep, scans.alias("scans"), lines.alias("lines"))
+    return [scans.alias("scans"), lines.alias("lines")]
+
+
+def scan_rows(frame: DataFrame) -> DataFrame:
+    """Scan-table rows of a message frame."""
+    return frame.select("message_id", F.inline("scans")).select(*S.SCAN_COLUMNS)
+
+
+def line_rows(frame: DataFrame) -> DataFrame:
+    """Transaction-table rows of a message frame."""
+    return frame.select("message_id", F.inline("lines")).select(*S.TRANSACTION_COLUMNS)
 
 
 def _same_ean(a: Column, b: Column) -> Column:

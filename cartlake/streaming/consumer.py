@@ -3,7 +3,8 @@
 Every micro-batch (by default every 30 minutes of processing time) goes
 through :meth:`ScanEntryConsumer.process_batch`:
 
-1. parse the batch's messages once and keep them cached for the outputs;
+1. parse the batch's payloads once into validated scan and line arrays per
+   message, cached for all outputs;
 2. write validated scans, then validated receipt lines, then unreadable
    messages to the quarantine;
 3. compute the three value summaries, store them per batch and show them.
@@ -29,7 +30,6 @@ from pyspark.storagelevel import StorageLevel
 from cartlake import schema as S
 from cartlake.operators import events as E
 from cartlake.operators import matching as M
-from cartlake.operators import validate as V
 from cartlake.session import spread
 
 CONSUMER_TRIGGER = "30 minutes"
@@ -67,36 +67,42 @@ class ScanEntryConsumer:
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         tag = [F.lit(self.stream_id).alias("stream_id"), F.lit(batch_id).alias("batch_id")]
-        m = E.with_events(spread(messages.select("message_id", "value", "published_at")),
-                          event_schema=S.VALIDITY_VIEW) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = E.with_events(spread(messages.select("message_id", "value", "published_at")),
+                               event_schema=S.MATCH_VIEW)
+        readable = F.col(E.EVENTS).isNotNull()
+        # Each payload is parsed once per batch: the frame keeps the validated
+        # scan and line arrays, and the raw text only of unreadable payloads.
+        frame = parsed.select(
+            "message_id", "published_at", readable.alias("readable"),
+            F.when(~readable, F.col("value")).alias("rejected_value"),
+            *M.frame_columns(),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            readable = m.where(F.col(E.EVENTS).isNotNull()).select("message_id", "value")
-            scans = V.validated_scans(E.cart_events(readable))
-            _replace_batch(scans.select("*", *tag), self.scan_path)
+            good = frame.where("readable")
+            _replace_batch(M.scan_rows(good).select("*", *tag), self.scan_path)
             if self.after_scans_written is not None:
                 self.after_scans_written(batch_id)
-            lines = V.validated_transactions(E.receipt_lines(readable))
-            _replace_batch(lines.select("*", *tag), self.transaction_path)
-            rejected = m.where(F.col(E.EVENTS).isNull()).select("message_id", "value", "published_at")
+            _replace_batch(M.line_rows(good).select("*", *tag), self.transaction_path)
+            rejected = frame.where(~F.col("readable")).select(
+                "message_id", F.col("rejected_value").alias("value"), "published_at")
             _replace_batch(rejected.select("*", *tag), self.quarantine_path)
             if self.summary_path or self.show_summaries:
-                self.summarise(readable, batch_id, tag)
+                self.summarise(good, batch_id, tag)
         finally:
-            m.unpersist()
+            frame.unpersist()
 
-    def summarise(self, readable: DataFrame, batch_id: int, tag: list) -> None:
+    def summarise(self, frame: DataFrame, batch_id: int, tag: list) -> None:
         """The batch's three value summaries in one grouping-sets pass.
 
         With ``summary_path`` they are stored per batch (each message lies in
         one batch, so summing the stored rows per group gives whole-input
         totals) and shown from the stored partition; otherwise computed and
-        shown from a cached frame.
+        shown directly.
         """
-        summary = M.summary_report(M.scan_receipt_join(M.message_frame(readable)))
+        summary = M.summary_report(M.scan_receipt_join(frame))
         if self.summary_path:
             _replace_batch(summary.select("*", *tag), self.summary_path)
-            summary = (readable.sparkSession.read.parquet(self.summary_path)
+            summary = (frame.sparkSession.read.parquet(self.summary_path)
                        .where((F.col("stream_id") == self.stream_id) & (F.col("batch_id") == batch_id))
                        .select("summary", "group_value", "total_amount"))
         if self.show_summaries:
