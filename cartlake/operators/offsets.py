@@ -7,6 +7,8 @@ into the joins with the record table.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,19 @@ def group_positions(records: DataFrame, commits: DataFrame, group: str) -> DataF
                     F.coalesce("committed", "first_offset").alias("position")))
 
 
+def starting_offsets(positions: DataFrame) -> str:
+    """Kafka ``startingOffsets`` JSON that resumes a stream at the group's positions.
+
+    ``positions`` is :func:`group_positions` (one row per topic partition, so
+    collecting it is bounded by the topics' partition count, not the data).
+    """
+    rows = positions.select("topic", "kafka_partition", "position").collect()
+    spec: dict[str, dict[str, int]] = {}
+    for r in rows:
+        spec.setdefault(r["topic"], {})[str(r["kafka_partition"])] = int(r["position"])
+    return json.dumps(spec, sort_keys=True)
+
+
 def resume_records(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Records the group reads on restart: everything from its position on."""
     pos = group_positions(records, commits, group).select(*PARTITION, "position")

@@ -512,6 +512,7 @@ def _consumer(spark, name):
         transaction_path=os.path.join(root, "product_transactions"),
         quarantine_path=os.path.join(root, "rejected_messages"),
         summary_path=os.path.join(root, "value_summaries"),
+        commit_path=os.path.join(root, "offset_commits"),
         stream_id=CS.stream_id_of(ckpt), show_summaries=False)
     return cons, ckpt
 

@@ -61,19 +61,23 @@ class ScanEntryConsumer:
     quarantine_path: str
     stream_id: str
     summary_path: str | None = None
+    commit_path: str | None = None
+    group_id: str = "retail_scan"
     show_summaries: bool = True
     summary_rows: int = 20
     after_scans_written: Callable[[int], None] | None = None
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         tag = [F.lit(self.stream_id).alias("stream_id"), F.lit(batch_id).alias("batch_id")]
-        parsed = E.with_events(spread(messages.select("message_id", "value", "published_at")),
-                               event_schema=S.MATCH_VIEW)
+        coords = [c for c in ("topic", "kafka_partition", "kafka_offset") if c in messages.columns]
+        parsed = E.with_events(
+            spread(messages.select("message_id", "value", "published_at", *coords)),
+            event_schema=S.MATCH_VIEW)
         readable = F.col(E.EVENTS).isNotNull()
         # Each payload is parsed once per batch: the frame keeps the validated
         # scan and line arrays, and the raw text only of unreadable payloads.
         frame = parsed.select(
-            "message_id", "published_at", readable.alias("readable"),
+            "message_id", "published_at", *coords, readable.alias("readable"),
             F.when(~readable, F.col("value")).alias("rejected_value"),
             *M.frame_columns(),
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -88,9 +92,25 @@ class ScanEntryConsumer:
             _replace_batch(rejected.select("*", *tag), self.quarantine_path)
             if self.summary_path or self.show_summaries:
                 self.summarise(good, batch_id, tag)
+            if self.commit_path and len(coords) == 3:
+                self.commit(frame)
         finally:
             frame.unpersist()
 
+    def commit(self, frame: DataFrame) -> None:
+        """Record the next offset to read per partition, after all writes succeeded.
+
+        Rows follow the consumer-group commit layout (``group_id, topic,
+        kafka_partition, committed_offset, committed_at, commit_metadata``)
+        so lag and restart positions can be computed from them.
+        """
+        commits = frame.groupBy("topic", "kafka_partition").agg(
+            (F.max("kafka_offset") + 1).alias("committed_offset"))
+        commits.select(F.lit(self.group_id).alias("group_id"), "topic", "kafka_partition",
+                       "committed_offset", F.current_timestamp().alias("committed_at"),
+                       F.lit(None).cast("string").alias("commit_metadata")) \
+            .write.mode("append").parquet(self.commit_path)
+
     def summarise(self, frame: DataFrame, batch_id: int, tag: list) -> None:
         """The batch's three value summaries in one grouping-sets pass.
 
