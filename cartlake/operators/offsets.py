@@ -9,12 +9,34 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PARTITION = ["topic", "kafka_partition"]
 
 
+def latest_commits(commits: DataFrame, group: str) -> DataFrame:
+    """The group's latest commit per partition by commit time (ties: greater offset).
+
+    One row per topic partition: bounded by the topics' partition count.
+    """
+    return (commits.where(F.col("group_id") == group)
+            .groupBy(*PARTITION)
+            .agg(F.max_by("committed_offset",
+                          F.struct("committed_at", "committed_offset")).alias("committed")))
+
+
+def _with_commit(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    # The commit table is small (one row per partition) and is broadcast.
+    return records.join(F.broadcast(latest_commits(commits, group)), PARTITION, "left")
+
+
+def _unread(committed: str = "committed") -> Column:
+    # Without a commit the group starts at the partition's first record, so
+    # every record is unread.
+    return F.col(committed).isNull() | (F.col("kafka_offset") >= F.col(committed))
+
+
 def group_positions(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Position of ``group`` in every partition present in ``records``.
 
@@ -22,14 +44,10 @@ def group_positions(records: DataFrame, commits: DataFrame, group: str) -> DataF
     (ties: the greater offset), even when it moved backwards; without a commit
     it is the partition's least offset.
     """
-    latest = (commits.where(F.col("group_id") == group)
-              .groupBy(*PARTITION)
-              .agg(F.max_by("committed_offset",
-                            F.struct("committed_at", "committed_offset")).alias("committed")))
-    parts = records.groupBy(*PARTITION).agg(
-        F.min("kafka_offset").alias("first_offset"),
-        (F.max("kafka_offset") + 1).alias("end_offset"))
-    return (parts.join(F.broadcast(latest), PARTITION, "left")
+    return (_with_commit(records, commits, group).groupBy(*PARTITION)
+            .agg(F.min("kafka_offset").alias("first_offset"),
+                 (F.max("kafka_offset") + 1).alias("end_offset"),
+                 F.first("committed", ignorenulls=True).alias("committed"))
             .select(*PARTITION, "first_offset", "end_offset",
                     F.coalesce("committed", "first_offset").alias("position")))
 
@@ -48,25 +66,27 @@ def starting_offsets(positions: DataFrame) -> str:
 
 
 def resume_records(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """Records the group reads on restart: everything from its position on."""
-    pos = group_positions(records, commits, group).select(*PARTITION, "position")
-    return (records.join(F.broadcast(pos), PARTITION)
-            .where(F.col("kafka_offset") >= F.col("position"))
+    """Records the group reads on restart: everything from its position on.
+
+    One pass over the records with the broadcast commit table; no aggregation
+    of the records is needed.
+    """
+    return (_with_commit(records, commits, group).where(_unread())
             .select("message_id", "topic", "kafka_partition", "kafka_offset", "published_at"))
 
 
 def consumer_lag(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """Per partition: end offset, group position, unread records and the oldest unread time."""
-    pos = group_positions(records, commits, group)
-    unread = (records.join(F.broadcast(pos.select(*PARTITION, "position")), PARTITION)
-              .where(F.col("kafka_offset") >= F.col("position"))
-              .groupBy(*PARTITION)
-              .agg(F.count(F.lit(1)).alias("lag_records"),
-                   F.min("published_at").alias("oldest_unread_at")))
-    return (pos.join(unread, PARTITION, "left")
-            .select(*PARTITION, "end_offset", "position",
-                    F.coalesce("lag_records", F.lit(0)).cast("bigint").alias("lag_records"),
-                    "oldest_unread_at"))
+    """Per partition: end offset, group position, unread records and the oldest unread time.
+
+    One aggregation over the records joined to the broadcast commit table.
+    """
+    unread = _unread()
+    return (_with_commit(records, commits, group).groupBy(*PARTITION)
+            .agg((F.max("kafka_offset") + 1).alias("end_offset"),
+                 F.coalesce(F.first("committed", ignorenulls=True),
+                            F.min("kafka_offset")).alias("position"),
+                 F.count_if(unread).cast("bigint").alias("lag_records"),
+                 F.min(F.when(unread, F.col("published_at"))).alias("oldest_unread_at")))
 
 
 def commit_regressions(commits: DataFrame) -> DataFrame:

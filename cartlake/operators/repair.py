@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake import schema as S
+from cartlake.session import checkpoint_root
 
 
 def _multiplicities(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -39,10 +40,12 @@ def _halve(counts: DataFrame, replayed: DataFrame, columns: list[str]) -> DataFr
 
 def repair(scans: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repaired scan and transaction tables."""
+    checkpoint_root(scans.sparkSession)
     sc, tc = S.SCAN_COLUMNS, S.TRANSACTION_COLUMNS
-    scan_counts = _multiplicities(scans.select(*sc), sc)
+    # The row counts are read twice each; checkpoint them once.
+    scan_counts = _multiplicities(scans.select(*sc), sc).checkpoint()
     replayed = _doubled_messages(scan_counts)
-    line_counts = _multiplicities(lines.select(*tc), tc)
+    line_counts = _multiplicities(lines.select(*tc), tc).checkpoint()
     lines_replayed = _doubled_messages(line_counts).join(replayed, "message_id", "left_semi")
     return _halve(scan_counts, replayed, sc), _halve(line_counts, lines_replayed, tc)
 

@@ -426,7 +426,8 @@ def store_demand_forecast(spark, d):
     old = read_table(spark, d, "receipt_history").dropDuplicates() \
         .join(scan_time, ["message_id", "event_pos"])
     cols = ["store_id", "amount", "sold_at"]
-    hourly = ML.hourly_store_sales(new.select(*cols).unionByName(old.select(*cols)))
+    # The hourly series is small (stores x hours) and read several times.
+    hourly = ML.hourly_store_sales(new.select(*cols).unionByName(old.select(*cols))).checkpoint()
     return ML.store_demand_forecast(hourly)
 
 
