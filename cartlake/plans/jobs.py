@@ -30,6 +30,7 @@ from cartlake.operators import matching as M
 from cartlake.operators import models as ML
 from cartlake.operators import offsets as O
 from cartlake.operators import receipts as RC
+from cartlake.operators import repair as RP
 from cartlake.operators import validate as V
 from cartlake.session import new_work_dir, spread, use_utc
 from cartlake.sinks import tables as TB
@@ -486,10 +487,21 @@ def scan_table_by_date(spark, d):
 
 
 def repair_replayed_appends(spark, d):
-    """Repair both stored tables; returns the per-message report of removed copies."""
-    from cartlake.operators.repair import repair_report
-    return repair_report(read_table(spark, d, "scan_history"),
-                         read_table(spark, d, "receipt_history"))
+    """Repair copies of the stored tables in place; return the per-message report.
+
+    The report is computed before the tables are replaced, from the same
+    stored rows, and written next to them.
+    """
+    scan_table = _history_table(spark, d, "scan_history", S.SCAN_COLUMNS, "product_scans")
+    line_table = _history_table(spark, d, "receipt_history", S.TRANSACTION_COLUMNS,
+                                "product_transactions")
+    scans, lines = spark.table(scan_table), spark.table(line_table)
+    report_path = new_work_dir(spark, "repair-report")
+    RP.repair_report(scans, lines).write.parquet(report_path)
+    fixed_scans, fixed_lines = RP.repair(scans, lines)
+    TB.replace_table(spark, scan_table, fixed_scans)
+    TB.replace_table(spark, line_table, fixed_lines)
+    return spark.read.parquet(report_path)
 
 
 # ---- streaming -----------------------------------------------------------

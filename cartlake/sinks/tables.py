@@ -50,10 +50,19 @@ def merge_by_message(spark: SparkSession, table: str, new_rows: DataFrame,
     columns = stored.columns
     touched = new_rows.select(key).distinct()
     kept = stored.join(touched, key, "left_anti")
-    merged = kept.select(*columns).unionByName(new_rows.select(*columns))
+    replace_table(spark, table, kept.select(*columns).unionByName(new_rows.select(*columns)))
+
+
+def replace_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Replace a table's rows with ``rows``, which may be derived from the table itself.
+
+    The rows are written to a new folder next to the current one and the
+    table is then pointed at it: readers see the old or the new version, and
+    a failed write leaves the table as it was. The old folder is kept.
+    """
     old = _table_location(spark, table).rstrip("/")
     target = f"{os.path.dirname(old)}/{table}-v{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(target)
+    rows.write.mode("errorifexists").parquet(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
 
