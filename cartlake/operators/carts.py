@@ -132,10 +132,13 @@ def product_name_catalog(scans: DataFrame) -> DataFrame:
     (an Arrow-batched pandas UDF, since Spark has no Unicode normalisation).
     Counting per (barcode, form) first keeps the per-barcode step small.
     """
-    s = (scans.where(F.col("ean").isNotNull() & F.col("product_name").isNotNull())
-         .select("ean", display_form(F.col("product_name")).alias("form"))
+    # Count raw spellings first (map-side partial aggregation), so the Python
+    # normaliser sees each distinct (barcode, name) once, not every scan.
+    raw = (scans.where(F.col("ean").isNotNull() & F.col("product_name").isNotNull())
+           .groupBy("ean", "product_name").agg(F.count(F.lit(1)).alias("n_raw")))
+    s = (raw.select("ean", "n_raw", display_form(F.col("product_name")).alias("form"))
          .where(F.length("form") > 0))
-    per_form = s.groupBy("ean", "form").agg(F.count(F.lit(1)).alias("n"))
+    per_form = s.groupBy("ean", "form").agg(F.sum("n_raw").alias("n"))
     return per_form.groupBy("ean").agg(
         _mode_then_least("form", "n").alias("product_name"),
         F.count(F.lit(1)).alias("n_names"),

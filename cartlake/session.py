@@ -72,5 +72,10 @@ def spread(df: DataFrame) -> DataFrame:
     stored as a few large row groups would otherwise be parsed by a few tasks.
     Large inputs already have many splits and are left as they are.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    return df.repartition(target) if current < target else df
