@@ -103,3 +103,9 @@ def test_stored_batch_summaries_sum_to_report(spark, sf01):
     cons.start(stream, ckpt, trigger={"availableNow": True}).awaitTermination()
     got = bag(CS.summary_totals(spark, cons.summary_path))
     assert got == bag(jobs.consumer_summary_report(spark, sf01))
+
+
+def test_payload_upload_ingest_matches_model(spark, sf01):
+    pdf = pd.read_parquet(os.path.join(sf01, "landing_payloads.parquet"))
+    model = BF.model(zip(pdf.file_path, pdf.body))
+    assert bag(jobs.payload_upload_ingest(spark, sf01)) == Counter(model["scans"])
