@@ -75,7 +75,11 @@ def write_by_scan_date(scans: DataFrame, path: str) -> DataFrame:
     scan time go to the null-date folder.
     """
     out = scans.withColumn("scan_date", F.to_date("scanned_at"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalance by date so each task writes few date folders; adaptive
+    # execution splits a hot day over several tasks and merges small ones,
+    # instead of every task writing a file into every date.
+    (out.hint("rebalance", "scan_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("scan_date").parquet(path))
     return out
 
