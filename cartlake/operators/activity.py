@@ -109,7 +109,7 @@ def schema_drift_fields(messages: DataFrame, known: T.StructType) -> DataFrame:
         "properties", T.MapType(T.StringType(), T.StringType()), True)]))
     m = messages.select("message_id", "published_at", "value",
                         E.is_readable(F.col("value")).alias("ok"))
-    keys = F.from_json(E._clean_payload(F.col("value")), loose)
+    keys = F.from_json(E.clean_payload(F.col("value")), loose)
     ev = (m.where(F.col("ok"))
           .select("message_id", "published_at", F.posexplode(keys).alias("event_pos", "e"))
           .select("message_id", "published_at", "event_pos",

@@ -22,7 +22,7 @@ EVENTS = "events"
 JSON_SPACE = " \t\r\n"
 
 
-def _clean_payload(value: Column) -> Column:
+def clean_payload(value: Column) -> Column:
     # A leading byte-order mark is not part of the JSON text.
     return F.regexp_replace(value, "^\ufeff", "")
 
@@ -35,7 +35,7 @@ def parse_payload(value: Column, event_schema: T.StructType = S.EVENT) -> Column
     trimmed text must also end with the bracket it starts with. An array
     holding a non-object element is unreadable as a whole.
     """
-    text = _clean_payload(value)
+    text = clean_payload(value)
     parsed = F.from_json(text, T.ArrayType(event_schema, True))
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
     whole_document = (
