@@ -102,20 +102,19 @@ def schema_drift_fields(messages: DataFrame, known: T.StructType) -> DataFrame:
 
     The properties object is read as a string map so its keys are visible
     whatever they are; declared names are removed with ``array_except``.
+    A key repeated within one object counts once.
     """
     props = known["properties"].dataType
     declared = F.array(*[F.lit(n) for n in props.fieldNames()])
-    loose = T.ArrayType(T.StructType([T.StructField(
-        "properties", T.MapType(T.StringType(), T.StringType()), True)]))
-    m = messages.select("message_id", "published_at", "value",
-                        E.is_readable(F.col("value")).alias("ok"))
-    keys = F.from_json(E.clean_payload(F.col("value")), loose)
-    ev = (m.where(F.col("ok"))
-          .select("message_id", "published_at", F.posexplode(keys).alias("event_pos", "e"))
-          .select("message_id", "published_at", "event_pos",
-                  F.explode(F.array_distinct(F.array_except(F.map_keys("e.properties"), declared)))
-                  .alias("field_name")))
-    return ev.groupBy("field_name").agg(
+    loose = T.StructType([T.StructField(
+        "properties", T.MapType(T.StringType(), T.StringType()), True)])
+    # One parse: the same readability rule as every job, with the properties
+    # object read as a map so that any key is visible.
+    ev = E.explode_events(E.with_events(messages, event_schema=loose),
+                          keep=["message_id", "published_at"])
+    fields = ev.select("message_id", "published_at", F.explode(
+        F.array_distinct(F.array_except(F.map_keys("p"), declared))).alias("field_name"))
+    return fields.groupBy("field_name").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.countDistinct("message_id").alias("n_messages"),
         F.min("published_at").alias("first_seen"),
