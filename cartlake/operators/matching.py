@@ -223,3 +223,29 @@ def store_hour_totals(lines_with_hour: DataFrame) -> DataFrame:
     """Count-once value and line count per store and first-scan hour."""
     return lines_with_hour.groupBy("store_id", "hour").agg(
         F.count(F.lit(1)).alias("n_lines"), _sum_amount())
+
+
+GROUPINGS = ("store", "product", "hour")
+
+
+def value_totals(frame: DataFrame, by: str, attribution: str = "scan",
+                 per_message: bool = False) -> DataFrame:
+    """Sales value per store, product or hour from a message frame.
+
+    ``attribution="scan"`` sums the matched rows, so a line counts once per
+    matching scan (the original consumer's totals; not revenue).
+    ``attribution="receipt"`` counts each line once: the store is the
+    receipt's and the hour is that of the product's first added scan. Both are
+    before discount. ``per_message`` adds ``message_id`` to the grouping.
+    """
+    if by not in GROUPINGS:
+        raise ValueError(f"by must be one of {GROUPINGS}")
+    if attribution == "scan":
+        rows = scan_receipt_join(frame).withColumn("hour", R.hour_of_day("scanned_at"))
+    elif attribution == "receipt":
+        rows = lines_with_first_scan_hour(frame)
+    else:
+        raise ValueError("attribution must be 'scan' or 'receipt'")
+    key = {"store": "store_id", "product": "ean", "hour": "hour"}[by]
+    keys = (["message_id"] if per_message else []) + [key]
+    return rows.groupBy(*keys).agg(_sum_amount())

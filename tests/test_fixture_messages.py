@@ -99,3 +99,17 @@ def test_summary_report_matches_totals(msgs):
     store_sum = sum(r.total_amount for r in per_message
                     if r.summary == "store" and r.total_amount is not None)
     assert store_sum == Decimal("33.00")
+
+
+def test_value_totals_both_attributions(msgs):
+    frame = M.message_frame(msgs)
+    scan = {r.store_id: r.total_amount for r in M.value_totals(frame, "store").collect()}
+    assert scan == {42: Decimal("20.00"), 43: Decimal("5.00"), None: Decimal("8.00")}
+    once = {r.store_id: r.total_amount for r in M.value_totals(frame, "store", "receipt").collect()}
+    assert once == {42: Decimal("17.00"), 43: Decimal("5.00"), 44: Decimal("1.00"), None: None}
+    hours = {r.hour: r.total_amount for r in M.value_totals(frame, "hour", "receipt").collect()}
+    assert hours == {7: Decimal("10.00"), 9: Decimal("5.00"), None: Decimal("8.00")}
+    per = M.value_totals(frame, "product", per_message=True).collect()
+    assert {(r.message_id, r.ean) for r in per} >= {("m0", 111), ("m1", 111)}
+    with pytest.raises(ValueError):
+        M.value_totals(frame, "day")
