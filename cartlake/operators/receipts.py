@@ -234,3 +234,30 @@ def screen_views(messages: DataFrame) -> DataFrame:
         R.int_rule(p["items"]).alias("items"),
         p["appVersion"].alias("app_version"),
     )
+
+
+def basket_size_by_store(messages: DataFrame) -> DataFrame:
+    """Lines and units per receipt, per store: mean, median and 90th percentile.
+
+    Each FinalReceipt event is one receipt; its line count is the length of
+    its entities (0 when absent) and its units the sum of its valid quantities
+    (0 when none is valid). Counted inside the event row, then one
+    aggregation per store with value-count buffers for the exact percentiles.
+    """
+    ev = E.explode_events(E.with_events(messages, event_schema=S.BASKET_SIZE_VIEW))
+    p = F.col("p")
+    entities = p["finalReceipt"]["entities"]
+    qty = F.filter(F.transform(entities, lambda l: R.int_rule(l["quantity"]).cast("bigint")),
+                   lambda q: q.isNotNull())
+    r = ev.where(p["trackingType"] == "FinalReceipt").select(
+        R.int_rule(p["storeId"]).alias("store_id"),
+        _count(entities).alias("lines"),
+        F.coalesce(F.aggregate(qty, F.lit(0).cast("bigint"), lambda a, q: a + q),
+                   F.lit(0).cast("bigint")).alias("units"))
+    return r.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("n_receipts"),
+        F.avg("lines").alias("mean_lines"),
+        F.percentile("lines", 0.5).cast("double").alias("median_lines"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY lines)").cast("int").alias("p90_lines"),
+        F.avg("units").alias("mean_units"),
+    )

@@ -285,6 +285,10 @@ def discount_share_by_store(spark, d):
     return RC.discount_share_by_store(_headers(spark, d))
 
 
+def basket_size_by_store(spark, d):
+    return RC.basket_size_by_store(messages(spark, d))
+
+
 def unit_price_changes(spark, d):
     return RC.unit_price_changes(RC.sold_lines(messages(spark, d)))
 

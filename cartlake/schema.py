@@ -128,3 +128,4 @@ HEADER_VIEW = event_view("trackingType", "storeId", "userId", "timestamp",
 SCREEN_VIEW = event_view("trackingType", "storeId", "userId", "timestamp", "screenName",
                          "navigationType", "items", "appVersion")
 SOLD_LINES_VIEW = event_view("trackingType", "storeId", "timestamp", "finalReceipt.entities")
+BASKET_SIZE_VIEW = event_view("trackingType", "storeId", "finalReceipt.entities.quantity")

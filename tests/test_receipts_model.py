@@ -301,3 +301,25 @@ def test_screen_views_and_rekey(spark, sf01, m):
     for mid, k in keys.items():
         s = first_store.get(mid)
         assert k == (None if s is None else f"{s:06d}")
+
+
+def test_basket_size_by_store(spark, sf01, m):
+    per = defaultdict(list)
+    for mid, pos, p in m["event_rows"]:
+        if BF.leaf(p.get("trackingType")) != "FinalReceipt":
+            continue
+        fr = p.get("finalReceipt") if isinstance(p.get("finalReceipt"), dict) else {}
+        ents = BF.array(fr.get("entities")) or []
+        qty = [BF.int_rule(BF.leaf(BF.element(ents, i).get("quantity"))) for i in range(len(ents))]
+        per[BF.int_rule(BF.leaf(p.get("storeId")))].append((len(ents), sum(q for q in qty if q is not None)))
+    import math
+    want = {}
+    for st, v in per.items():
+        lines = sorted(x for x, _ in v)
+        want[st] = (len(v), float(statistics.median(lines)), lines[math.ceil(0.9 * len(lines)) - 1])
+    got = {r.store_id: (r.n_receipts, r.median_lines, r.p90_lines)
+           for r in jobs.basket_size_by_store(spark, sf01).collect()}
+    assert got == want
+    means = {r.store_id: r.mean_units for r in jobs.basket_size_by_store(spark, sf01).collect()}
+    for st, v in per.items():
+        assert abs(means[st] - statistics.mean(u for _, u in v)) < 1e-9
