@@ -559,8 +559,11 @@ class _StopBetweenWrites(RuntimeError):
     """Raised to stop the consumer after a batch's scan write."""
 
 
-def stream_restart_no_duplicates(spark, d):
-    """Stop a consumer between its two table writes, restart it, return the scan table."""
+def restart_between_writes(spark, d) -> CS.ScanEntryConsumer:
+    """Stop a consumer after a batch's scan write, restart it on the same checkpoint.
+
+    Returns the consumer, whose tables then hold every scan and line once.
+    """
     cons, ckpt = _consumer(spark, "restart")
     stream = B.decode_stored(record_stream(spark, d))
 
@@ -575,7 +578,12 @@ def stream_restart_no_duplicates(spark, d):
     cons.after_scans_written = None
     q = cons.start(B.decode_stored(record_stream(spark, d)), ckpt, trigger={"availableNow": True})
     q.awaitTermination()
-    return CS.read_scan_table(spark, cons.scan_path)
+    return cons
+
+
+def stream_restart_no_duplicates(spark, d):
+    """The scan table after a stop between the two table writes and a restart."""
+    return CS.read_scan_table(spark, restart_between_writes(spark, d).scan_path)
 
 
 def payload_upload_ingest(spark, d):

@@ -27,6 +27,25 @@ def test_consumer_tables_equal_batch(spark, sf01):
 def test_restart_between_writes_leaves_no_duplicates(spark, sf01):
     assert bag(jobs.stream_restart_no_duplicates(spark, sf01)) == bag(
         jobs.validated_scans(spark, sf01))
+    cons = jobs.restart_between_writes(spark, sf01)
+    assert bag(CS.read_transaction_table(spark, cons.transaction_path)) == bag(
+        jobs.validated_transactions(spark, sf01))
+
+
+def test_stop_between_writes_leaves_scans_without_lines(spark, sf01):
+    cons, ckpt = jobs._consumer(spark, "stop-check")
+
+    def stop(_batch_id):
+        raise RuntimeError("stop between the two table writes")
+    cons.after_scans_written = stop
+    q = cons.start(jobs.B.decode_stored(jobs.record_stream(spark, sf01)), ckpt,
+                   trigger={"availableNow": True})
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert CS.read_scan_table(spark, cons.scan_path).count() > 0
+    assert not os.path.exists(cons.transaction_path)
 
 
 def test_running_totals_equal_count_once_totals(spark, sf01):
