@@ -471,17 +471,21 @@ def append_transaction_table(spark, d):
     return spark.table(table)
 
 
+def _merge_into_history(spark, d, source: str, columns: list[str], new_rows: DataFrame):
+    path = new_work_dir(spark, f"{source}-by-block")
+    TB.write_by_message_block(read_table(spark, d, source).select(*columns), path)
+    TB.merge_into_blocks(spark, path, new_rows)
+    return spark.read.parquet(path).select(*columns)
+
+
 def merge_scans_into_history(spark, d):
-    table = _history_table(spark, d, "scan_history", S.SCAN_COLUMNS, "product_scans")
-    TB.merge_by_message(spark, table, _scans(spark, d))
-    return spark.table(table)
+    """Stored scans (partitioned by message block) after upserting the new scans."""
+    return _merge_into_history(spark, d, "scan_history", S.SCAN_COLUMNS, _scans(spark, d))
 
 
 def merge_transactions_into_history(spark, d):
-    table = _history_table(spark, d, "receipt_history", S.TRANSACTION_COLUMNS,
-                           "product_transactions")
-    TB.merge_by_message(spark, table, _lines(spark, d))
-    return spark.table(table)
+    """Stored receipt lines (partitioned by message block) after upserting the new lines."""
+    return _merge_into_history(spark, d, "receipt_history", S.TRANSACTION_COLUMNS, _lines(spark, d))
 
 
 def scan_table_by_date(spark, d):

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -67,6 +67,64 @@ def replace_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     spark.catalog.refreshTable(table)
 
 
+# Offsets per message block: a block holds the rows of one partition's
+# consecutive records, so re-written (recent) messages touch few blocks.
+OFFSETS_PER_BLOCK = 1_000_000
+# Buckets for message ids that are not broker coordinates (file paths).
+HASH_BUCKETS = 1024
+BLOCK = "message_block"
+_COORDINATES = r"^(.+)-(\d+)-(\d+)$"
+
+
+def message_block(message_id: Column) -> Column:
+    """Storage partition of a message: topic, partition and offset block of its id.
+
+    Ids that are not ``topic-partition-offset`` fall into one of
+    ``HASH_BUCKETS`` hash buckets.
+    """
+    offset = F.regexp_extract(message_id, _COORDINATES, 3)
+    by_offset = F.concat_ws(
+        "-", F.regexp_extract(message_id, _COORDINATES, 1),
+        F.regexp_extract(message_id, _COORDINATES, 2),
+        F.floor(offset.cast("decimal(20,0)") / OFFSETS_PER_BLOCK).cast("string"))
+    by_hash = F.concat(F.lit("h"), F.pmod(F.xxhash64(message_id), F.lit(HASH_BUCKETS)).cast("string"))
+    return F.when(offset != "", by_offset).otherwise(by_hash)
+
+
+def write_by_message_block(rows: DataFrame, path: str) -> None:
+    """Write a stored table partitioned by :func:`message_block` (initial load)."""
+    (rows.withColumn(BLOCK, message_block(F.col("message_id")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BLOCK).parquet(path))
+
+
+def merge_into_blocks(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
+    """Upsert by message into a table stored by message block, rewriting only touched blocks.
+
+    Every message with new rows has all its stored rows replaced; other
+    messages are kept, repeated rows included. Only the blocks holding a
+    touched message are read (the semi-join on the partition column prunes
+    the others at run time), merged, checkpointed so the write does not read
+    the files it replaces, and written back with dynamic partition overwrite.
+    Untouched blocks are neither read nor rewritten. A message lies in one
+    block, so an interrupted write leaves each message wholly old or wholly
+    new, and repeating the merge gives the same table.
+    """
+    from cartlake.session import checkpoint_root
+    checkpoint_root(spark)
+    stored = spark.read.parquet(path)
+    columns = [c for c in stored.columns if c != BLOCK]
+    new = new_rows.select(*columns).withColumn(BLOCK, message_block(F.col("message_id")))
+    blocks = new.select(BLOCK).distinct()
+    touched = new.select("message_id").distinct()
+    kept = (stored.join(blocks, BLOCK, "left_semi")
+            .join(touched, "message_id", "left_anti")
+            .select(*columns, BLOCK))
+    merged = kept.unionByName(new).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BLOCK).parquet(path))
+
+
 def write_by_scan_date(scans: DataFrame, path: str) -> DataFrame:
     """Write scans partitioned by UTC scan date; only the dates written are replaced.
 

@@ -191,3 +191,24 @@ def test_approximate_jobs_within_bounds(spark, sf01, m):
     assert {e for e, c in added.items() if c >= 0.01 * n} <= set(got)
     for e, est in got.items():
         assert added[e] >= 0.009 * n and abs(est - added[e]) <= 0.001 * n
+
+
+def test_block_merge_rewrites_only_touched_blocks(spark, sf01):
+    hist = jobs.read_table(spark, sf01, "scan_history").select(*S.SCAN_COLUMNS)
+    new = jobs.validated_scans(spark, sf01)
+    new_ids = {r.message_id for r in new.select("message_id").distinct().collect()}
+    want = Counter(r for r in bag(hist).elements() if r[0] not in new_ids) + bag(new)
+    path = os.path.join(tempfile.mkdtemp(prefix="blocks-"), "t")
+    TB.write_by_message_block(hist, path)
+
+    def files():
+        return {os.path.join(dp, f) for dp, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+    before = files()
+    TB.merge_into_blocks(spark, path, new)
+    assert bag(spark.read.parquet(path).select(*S.SCAN_COLUMNS)) == want
+    touched = {r[TB.BLOCK] for r in new.select(TB.message_block(F.col("message_id")).alias(TB.BLOCK))
+               .distinct().collect()}
+    untouched = {f for f in before if not any(f"{TB.BLOCK}={b}" + os.sep in f for b in touched)}
+    assert untouched and untouched <= files()
+    TB.merge_into_blocks(spark, path, new)
+    assert bag(spark.read.parquet(path).select(*S.SCAN_COLUMNS)) == want
