@@ -323,3 +323,71 @@ def test_basket_size_by_store(spark, sf01, m):
     means = {r.store_id: r.mean_units for r in jobs.basket_size_by_store(spark, sf01).collect()}
     for st, v in per.items():
         assert abs(means[st] - statistics.mean(u for _, u in v)) < 1e-9
+
+
+def test_totals_per_message(spark, sf01, m):
+    want = {}
+    for summary, idx in (("store", 2), ("product", 1), ("hour", 5)):
+        def key(r, idx=idx, summary=summary):
+            v = r[idx]
+            if summary == "hour" and v is not None:
+                v = v.hour
+            return (r[0], summary, None if v is None else str(v))
+        want.update(BF.group_sum(m["joined"], key, lambda r: r[6]))
+    got = {(r.message_id, r.summary, r.group_value): r.total_amount
+           for r in jobs.totals_per_message(spark, sf01).collect()}
+    assert got == want
+
+
+def test_store_hour_totals(spark, sf01, m):
+    want = defaultdict(lambda: [0, None])
+    for r in m["lines_hour"]:
+        k = (r[2], r[6])
+        want[k][0] += 1
+        if r[3] is not None:
+            want[k][1] = (want[k][1] or Decimal(0)) + r[3]
+    got = {(r.store_id, r.hour): [r.n_lines, r.total_amount]
+           for r in jobs.store_hour_totals(spark, sf01).collect()}
+    assert got == dict(want)
+
+
+def test_discount_share_and_visits(spark, sf01, m):
+    per = defaultdict(lambda: [0, Decimal(0), Decimal(0)])
+    for h in m["headers"]:
+        if h[8] is not None and h[9] is not None:
+            per[h[2]][0] += 1
+            per[h[2]][1] += h[9]
+            per[h[2]][2] += h[8]
+    got = {r.store_id: (r.n_receipts, r.gross, r.discount, r.discount_share)
+           for r in jobs.discount_share_by_store(spark, sf01).collect()}
+    assert got == {k: (n, g, dsc, float(dsc) / float(g) if g != 0 else None)
+                   for k, (n, g, dsc) in per.items()}
+    users = defaultdict(list)
+    for h in m["headers"]:
+        if h[3] is not None:
+            users[h[3]].append(h)
+    got_v = {r.user_id: (r.first_visit, r.last_visit, r.total_value)
+             for r in jobs.shopper_visits(spark, sf01).collect()}
+    for u, hs in users.items():
+        times = [h[4] for h in hs if h[4] is not None]
+        vals = [h[9] for h in hs if h[9] is not None]
+        assert got_v[u] == (min(times) if times else None, max(times) if times else None,
+                            sum(vals, Decimal(0)) if vals else None)
+
+
+def test_quarantine_invalid_lines(spark, sf01, m):
+    pdf = pd.read_parquet(os.path.join(sf01, "scan_messages.parquet"), columns=["message_id", "msg_value"])
+    want = 0
+    for mid, v in zip(pdf.message_id, pdf.msg_value):
+        evs = BF.events_of(v)
+        for ev in evs or []:
+            p = BF.props(ev)
+            fr = p.get("finalReceipt") if isinstance(p.get("finalReceipt"), dict) else {}
+            ents = BF.array(fr.get("entities")) or []
+            store = BF.leaf(p.get("storeId"))
+            for i in range(len(ents)):
+                e = BF.element(ents, i)
+                raw = [store, BF.leaf(e.get("ean")), BF.leaf(e.get("amount")), BF.leaf(e.get("quantity"))]
+                val = [BF.int_rule(raw[0]), BF.long_rule(raw[1]), BF.amount_rule(raw[2]), BF.int_rule(raw[3])]
+                want += any(r is not None and x is None for r, x in zip(raw, val))
+    assert jobs.quarantine_invalid_lines(spark, sf01).count() == want
