@@ -55,23 +55,38 @@ def late_messages(messages: DataFrame, max_delay_seconds: int) -> DataFrame:
 def shopper_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each shopper's events, split by more than ``gap_minutes`` of inactivity.
 
-    ``events`` has ``user_id``, ``event_at`` and ``tracking_type``. A window
-    per shopper ordered by time flags session starts; a running sum numbers
-    the sessions. The shopper's events are sorted within one task, which is
-    bounded by one shopper's activity.
+    ``events`` has ``user_id``, ``event_at`` and ``tracking_type``. To keep a
+    very active shopper from landing in one task, events are first sessioned
+    within (shopper, clock hour): a window per hour bucket flags gaps and
+    numbers segments. The segments (at most a few per shopper-hour, so bounded
+    by time, not by event count) are then stitched per shopper: a segment
+    continues the previous session when it starts within ``gap_minutes`` of
+    the previous segment's end.
     """
-    e = events.where(F.col("user_id").isNotNull() & F.col("event_at").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("event_at")
+    gap_us = gap_minutes * 60 * 1_000_000
+    e = (events.where(F.col("user_id").isNotNull() & F.col("event_at").isNotNull())
+         .select("user_id", "event_at", "tracking_type",
+                 F.date_trunc("hour", "event_at").alias("bucket")))
+    w = Window.partitionBy("user_id", "bucket").orderBy("event_at")
     prev = F.lag("event_at").over(w)
-    starts = F.when(prev.isNull() | (F.unix_micros("event_at") - F.unix_micros(prev)
-                                     > gap_minutes * 60 * 1_000_000), 1).otherwise(0)
-    numbered = e.withColumn("start", starts).withColumn(
-        "session", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = F.when(prev.isNull() | (F.unix_micros("event_at") - F.unix_micros(prev) > gap_us), 1) \
+        .otherwise(0)
+    segments = (e.withColumn("seg", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy("user_id", "bucket", "seg")
+                .agg(F.min("event_at").alias("seg_start"), F.max("event_at").alias("seg_end"),
+                     F.count(F.lit(1)).alias("n_events"),
+                     F.count_if(F.col("tracking_type") == "FinalReceipt").alias("n_receipts")))
+    ws = Window.partitionBy("user_id").orderBy("seg_start")
+    prev_end = F.lag("seg_end").over(ws)
+    new_session = F.when(prev_end.isNull()
+                         | (F.unix_micros("seg_start") - F.unix_micros(prev_end) > gap_us), 1).otherwise(0)
+    numbered = segments.withColumn(
+        "session", F.sum(new_session).over(ws.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("user_id", "session").agg(
-        F.min("event_at").alias("session_start"),
-        F.max("event_at").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_if(F.col("tracking_type") == "FinalReceipt").alias("n_receipts"),
+        F.min("seg_start").alias("session_start"),
+        F.max("seg_end").alias("session_end"),
+        F.sum("n_events").cast("bigint").alias("n_events"),
+        F.sum("n_receipts").cast("bigint").alias("n_receipts"),
     ).drop("session")
 
 

@@ -205,19 +205,36 @@ def sold_lines(messages: DataFrame) -> DataFrame:
 def unit_price_changes(sold: DataFrame) -> DataFrame:
     """Every change of a product's unit price in a store over time.
 
-    ``sold`` is :func:`sold_lines`. ``lag`` over a window per (store,
-    barcode) ordered by time and price finds the changes.
+    ``sold`` is :func:`sold_lines`. Lines are ordered per (store, barcode) by
+    time, then price. A common product at a busy store can hold a large share
+    of all lines, so the order is not built in one task: changes are found
+    within (store, barcode, clock hour) with ``lag``, and each hour's first
+    price is then compared with the previous hour's last price on one summary
+    row per hour (bounded by time, not by line count).
     """
     l = sold.where(F.col("store_id").isNotNull() & F.col("ean").isNotNull()
                    & F.col("amount").isNotNull() & (F.col("quantity") >= 1)
                    & F.col("receipt_at").isNotNull())
     unit = F.round(F.col("amount") / F.col("quantity"), 2).cast(S.MONEY)
-    j = l.select("store_id", "ean", "receipt_at", unit.alias("unit_price"))
-    w = Window.partitionBy("store_id", "ean").orderBy("receipt_at", "unit_price")
-    prev = F.lag("unit_price").over(w)
-    return (j.select("store_id", "ean", F.col("receipt_at").alias("changed_at"),
-                     prev.alias("old_price"), F.col("unit_price").alias("new_price"))
-            .where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price"))))
+    j = l.select("store_id", "ean", "receipt_at", unit.alias("unit_price"),
+                 F.date_trunc("hour", "receipt_at").alias("bucket"))
+    key = ["store_id", "ean"]
+    w = Window.partitionBy(*key, "bucket").orderBy("receipt_at", "unit_price")
+    inside = (j.select(*key, F.col("receipt_at").alias("changed_at"),
+                       F.lag("unit_price").over(w).alias("old_price"),
+                       F.col("unit_price").alias("new_price"))
+              .where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price"))))
+    order = F.struct("receipt_at", "unit_price")
+    hours = j.groupBy(*key, "bucket").agg(
+        F.min_by("unit_price", order).alias("first_price"),
+        F.min("receipt_at").alias("first_at"),
+        F.max_by("unit_price", order).alias("last_price"))
+    wh = Window.partitionBy(*key).orderBy("bucket")
+    across = (hours.select(*key, F.col("first_at").alias("changed_at"),
+                           F.lag("last_price").over(wh).alias("old_price"),
+                           F.col("first_price").alias("new_price"))
+              .where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price"))))
+    return inside.unionByName(across)
 
 
 def screen_views(messages: DataFrame) -> DataFrame:
