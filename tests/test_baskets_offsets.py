@@ -6,11 +6,18 @@ import os
 from collections import Counter
 
 import pandas as pd
+import pytest
 
 from cartlake.plans import jobs
 from tests import brute_force as BF
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf01(request, data_root):
+    """Run every check on the regular tables and on the copy with odd rows."""
+    return os.path.join(data_root, request.param)
+
+
 def _baskets(d):
     pdf = pd.read_parquet(os.path.join(d, "scan_messages.parquet"), columns=["message_id", "msg_value"])
     m = BF.model(zip(pdf.message_id, pdf.msg_value))

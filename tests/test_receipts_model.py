@@ -21,6 +21,12 @@ def m(sf01):
     return BF.model(zip(pdf.message_id, pdf.msg_value))
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf01(request, data_root):
+    """Run every check on the regular tables and on the copy with odd rows."""
+    return os.path.join(data_root, request.param)
+
+
 def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
