@@ -42,9 +42,10 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from the session. Only where nothing is configured (a local run or a
-    test) a private folder is created and registered, so that reliable
-    ``checkpoint()`` and streaming checkpoints work the same way everywhere.
+    Read from the session. Only in local mode with nothing configured (a
+    local run or a test) a private folder is created and registered; on a
+    cluster a missing setting is an error, since a machine-local folder would
+    not survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                               "checkpoints and stream state must survive a lost executor")
         configured = tempfile.mkdtemp(prefix="cartlake-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
