@@ -96,14 +96,14 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
             .where(F.col("confidence") >= min_confidence))
 
 
-def connected_components(edges: DataFrame, src: str = "ean_a", dst: str = "ean_b",
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "ean_a", dst: str = "ean_b") -> DataFrame:
     """Connected components of an undirected graph by min-label propagation.
 
     Every vertex starts with its own id as label and repeatedly takes the least
-    label among itself and its neighbours, until no label changes. Labels are
-    checkpointed each round. Returns ``ean``, ``component_id`` (least id of
-    the component) and ``component_size``.
+    label among itself and its neighbours, until no label changes (at most the
+    graph's diameter plus one rounds). Labels are checkpointed each round.
+    Returns ``ean``, ``component_id`` (least id of the component) and
+    ``component_size``.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
@@ -111,7 +111,7 @@ def connected_components(edges: DataFrame, src: str = "ean_a", dst: str = "ean_b
         .checkpoint()
     labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")) \
         .checkpoint()
-    for _ in range(max_iterations):
+    while True:
         via = (both.join(labels.withColumnRenamed("v", "b"), "b")
                .groupBy("a").agg(F.min("label").alias("nl")))
         new = (labels.join(via.withColumnRenamed("a", "v"), "v", "left")

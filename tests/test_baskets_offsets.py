@@ -115,3 +115,12 @@ def test_commit_regressions(spark, sf01):
     got = {(r.group_id, r.topic, r.kafka_partition, r.committed_offset, r.previous_max)
            for r in jobs.commit_regressions(spark, sf01).collect()}
     assert got == want
+
+
+def test_components_of_a_long_chain(spark):
+    # A path longer than any fixed round limit, plus a separate pair.
+    edges = [(i, i + 1) for i in range(1, 130)] + [(500, 501)]
+    from cartlake.operators import baskets as BK
+    df = spark.createDataFrame(edges, "ean_a bigint, ean_b bigint")
+    got = {r.ean: (r.component_id, r.component_size) for r in BK.connected_components(df).collect()}
+    assert got == {**{i: (1, 130) for i in range(1, 131)}, 500: (500, 2), 501: (500, 2)}
