@@ -23,8 +23,9 @@ JSON_SPACE = " \t\r\n"
 
 
 def clean_payload(value: Column) -> Column:
-    # A leading byte-order mark is not part of the JSON text.
-    return F.regexp_replace(value, "^\ufeff", "")
+    # A leading byte-order mark is not part of the JSON text. Only payloads
+    # that carry one are copied.
+    return F.when(value.startswith("\ufeff"), F.substring(value, 2, 1 << 30)).otherwise(value)
 
 
 def parse_payload(value: Column, event_schema: T.StructType = S.EVENT) -> Column:
