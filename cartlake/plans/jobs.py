@@ -626,30 +626,36 @@ def timed_micro_batches(spark, d):
                     F.coalesce("n_lines", F.lit(0)).alias("n_lines")))
 
 
-def _stream_to_table(spark, df, name, mode):
+def _stream_to_table(spark, df, name, mode, keys=None):
+    """Run a streaming query to the end of its input and return its result.
+
+    ``append`` outputs are appended as they are finalised; ``update`` outputs
+    are appended as changes per batch and read back as the latest row per key.
+    """
     root = new_work_dir(spark, name)
     out = os.path.join(root, "out")
-
-    def write(batch, _batch_id):
-        if mode == "complete":
-            batch.write.mode("overwrite").parquet(out)
-        else:
-            batch.write.mode("append").parquet(out)
-    q = (df.writeStream.outputMode(mode).foreachBatch(write)
-         .option("checkpointLocation", os.path.join(root, "checkpoint"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation",
+                                                    os.path.join(root, "checkpoint"))
+    if mode == "update":
+        writer = writer.foreachBatch(ST.append_changes(out))
+    else:
+        writer = writer.format("parquet").option("path", out)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    if mode == "update":
+        return ST.latest_rows(spark.read.parquet(out), keys)
     return spark.read.schema(df.schema).parquet(out)
 
 
 def running_totals_by_store(spark, d):
     sales = ST.receipt_sales(B.decode_stored(record_stream(spark, d)))
-    return _stream_to_table(spark, ST.running_totals(sales), "running-totals", "complete")
+    return _stream_to_table(spark, ST.running_totals(sales), "running-totals", "update",
+                            ["store_id"])
 
 
 def event_time_hourly_totals(spark, d):
     sales = ST.receipt_sales(B.decode_stored(record_stream(spark, d)))
-    return _stream_to_table(spark, ST.hourly_windows(sales), "hourly", "complete")
+    return _stream_to_table(spark, ST.hourly_windows(sales), "hourly", "update",
+                            ["store_id", "window_start"])
 
 
 def watermarked_hourly_totals(spark, d):

@@ -53,3 +53,25 @@ def hourly_windows(sales: DataFrame, watermark: str | None = None) -> DataFrame:
         F.sum("amount").cast(S.MONEY_SUM).alias("total_amount"),
         F.count(F.lit(1)).alias("n_receipts"),
     ).select("store_id", F.col("w.start").alias("window_start"), "total_amount", "n_receipts")
+
+
+def append_changes(path: str):
+    """``foreachBatch`` writer for update-mode aggregations: append changed rows.
+
+    Each micro-batch appends only the groups it changed, tagged with its
+    batch id, so a batch's write follows its input rather than the size of
+    the whole result. :func:`latest_rows` reads the current result back.
+    Overwriting by batch id makes a replayed batch replace its own rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+    return write
+
+
+def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Current result of an update-mode aggregation: each group's row from its latest batch."""
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
+    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -128,3 +128,25 @@ def test_payload_upload_ingest_matches_model(spark, sf01):
     pdf = pd.read_parquet(os.path.join(sf01, "landing_payloads.parquet"))
     model = BF.model(zip(pdf.file_path, pdf.body))
     assert bag(jobs.payload_upload_ingest(spark, sf01)) == Counter(model["scans"])
+
+
+def test_update_mode_totals_over_several_batches(spark, sf01):
+    from cartlake.streaming import totals as ST
+    folder = tempfile.mkdtemp(prefix="split-topic-")
+    records = jobs.read_table(spark, sf01, "scan_messages")
+    records.repartition(4, "kafka_partition").write.parquet(os.path.join(folder, "t"))
+    stream = (spark.readStream.schema(records.schema).option("maxFilesPerTrigger", "1")
+              .parquet(os.path.join(folder, "t")))
+    sales = ST.receipt_sales(jobs.B.decode_stored(stream))
+    out = tempfile.mkdtemp(prefix="changes-")
+    q = (ST.running_totals(sales).writeStream.outputMode("update")
+         .foreachBatch(ST.append_changes(os.path.join(out, "d")))
+         .option("checkpointLocation", os.path.join(out, "c"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    changes = spark.read.parquet(os.path.join(out, "d"))
+    assert changes.select("batch_id").distinct().count() > 1
+    got = {r.store_id: r.total_amount for r in ST.latest_rows(changes, ["store_id"]).collect()}
+    want = {r.store_id: r.total_amount for r in jobs.receipt_total_by_store(spark, sf01).collect()}
+    assert got == want
+
