@@ -53,7 +53,9 @@ def drop_resent(messages: DataFrame, horizon_seconds: int = 3600,
 
     ``messages`` has ``message_id``, ``published_at`` and ``value`` (readable
     payloads). Grouped by a SHA-256 digest of the payload so state keys stay
-    small whatever the payload size.
+    small whatever the payload size. Within a micro-batch copies are taken in
+    (published_at, message_id) order; across batches in arrival order, which
+    is publish order for copies on one partition.
     """
     m = (messages.select("message_id", "published_at",
                          sha256_hex(F.col("value")).alias("digest"),
