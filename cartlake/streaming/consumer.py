@@ -7,7 +7,9 @@ through :meth:`ScanEntryConsumer.process_batch`:
    message, cached for all outputs;
 2. write validated scans, then validated receipt lines, then unreadable
    messages to the quarantine;
-3. compute the three value summaries, store them per batch and show them.
+3. compute the three value summaries, store them per batch and show them;
+4. with ``commit_path``, record the next offset per partition, last, so a
+   commit is logged only after all writes of the batch succeeded.
 
 Read positions live in the query's checkpoint and advance only after the
 batch function returns, so a failed write fails the batch and it is replayed.
