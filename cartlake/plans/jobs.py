@@ -423,13 +423,16 @@ def store_demand_forecast(spark, d):
     """Hourly forecast from new and stored receipt lines.
 
     A line is placed at its receipt time; stored lines, which carry no time,
-    take the latest scan time of their message from the stored scan table.
+    take the latest scan time of their event (message and position) from the
+    stored scan table. Copies that a replayed append stored twice are removed
+    first (legitimately repeated lines stay).
     """
     new = RC.sold_lines(messages(spark, d)).withColumnRenamed("receipt_at", "sold_at")
-    scan_time = read_table(spark, d, "scan_history").groupBy("message_id", "event_pos") \
+    stored_scans = read_table(spark, d, "scan_history")
+    _, stored_lines = RP.repair(stored_scans, read_table(spark, d, "receipt_history"))
+    scan_time = stored_scans.groupBy("message_id", "event_pos") \
         .agg(F.max("scanned_at").alias("sold_at"))
-    old = read_table(spark, d, "receipt_history").dropDuplicates() \
-        .join(scan_time, ["message_id", "event_pos"])
+    old = stored_lines.join(scan_time, ["message_id", "event_pos"])
     cols = ["store_id", "amount", "sold_at"]
     # The hourly series is small (stores x hours) and read several times.
     hourly = ML.hourly_store_sales(new.select(*cols).unionByName(old.select(*cols))).checkpoint()
