@@ -218,3 +218,16 @@ def test_block_merge_rewrites_only_touched_blocks(spark, sf01):
     assert untouched and untouched <= files()
     TB.merge_into_blocks(spark, path, new)
     assert bag(spark.read.parquet(path).select(*S.SCAN_COLUMNS)) == want
+
+
+def test_append_fails_on_a_wrong_schema(spark):
+    location = os.path.join(tempfile.mkdtemp(prefix="append-"), "t")
+    good = spark.createDataFrame([("m", 0, 1, True, 5, "x", dt.datetime(2026, 1, 1))],
+                                 "message_id string, event_pos int, store_id int, added boolean, "
+                                 "ean bigint, product_name string, scanned_at timestamp")
+    TB.append_table(good, "append_check", location)
+    TB.append_table(good, "append_check")
+    assert spark.table("append_check").count() == 2
+    with pytest.raises(Exception):
+        TB.append_table(good.select("message_id"), "append_check")
+    assert spark.table("append_check").count() == 2
