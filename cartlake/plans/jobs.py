@@ -195,7 +195,14 @@ def totals_per_message(spark, d):
 
 
 def consumer_summary_report(spark, d):
-    return M.summary_report(_joined(spark, d))
+    """The consumer's value summaries: shown per batch, returned for the whole input.
+
+    The consumer shows each batch's three summaries (at most 20 rows each,
+    untruncated) and stores them per batch; a message lies in one batch, so
+    the stored rows summed per group are the whole-input totals.
+    """
+    cons = _run_consumer(spark, d, "summaries", show_summaries=True)
+    return CS.summary_totals(spark, cons.summary_path)
 
 
 def unmatched_scans(spark, d):

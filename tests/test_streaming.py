@@ -121,7 +121,9 @@ def test_stored_batch_summaries_sum_to_report(spark, sf01):
     stream = jobs.B.decode_stored(jobs.record_stream(spark, sf01, maxFilesPerTrigger="1"))
     cons.start(stream, ckpt, trigger={"availableNow": True}).awaitTermination()
     got = bag(CS.summary_totals(spark, cons.summary_path))
-    assert got == bag(jobs.consumer_summary_report(spark, sf01))
+    from cartlake.operators import matching as M
+    assert got == bag(M.summary_report(jobs.scan_receipt_join(spark, sf01)))
+    assert bag(jobs.consumer_summary_report(spark, sf01)) == got
 
 
 def test_payload_upload_ingest_matches_model(spark, sf01):
