@@ -106,6 +106,7 @@ def messages_per_key(records: DataFrame) -> DataFrame:
     """Records per (topic, partition, key) and their share of the topic's records."""
     per = records.groupBy(*PARTITION, F.col("msg_key")).agg(F.count(F.lit(1)).alias("n_records"))
     per_topic = records.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_records"))
+    # One row per topic: bounded by the number of topics, so it is broadcast.
     return (per.join(F.broadcast(per_topic), "topic")
             .select(*PARTITION, "msg_key", "n_records",
                     (F.col("n_records") / F.col("topic_records")).cast("double").alias("share")))
