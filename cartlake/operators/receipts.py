@@ -31,7 +31,7 @@ def _count(arr: Column) -> Column:
 
 def receipt_headers(messages: DataFrame) -> DataFrame:
     """One row per FinalReceipt event with store, shopper, times, stated totals and counts."""
-    ev = E.explode_events(E.with_events(messages, event_schema=S.HEADER_VIEW))
+    ev = E.explode_events(E.with_events(messages, event_schema=S.RECEIPT_HEADER_VIEW))
     p = F.col("p")
     entities = p["finalReceipt"]["entities"]
     return ev.where(p["trackingType"] == "FinalReceipt").select(

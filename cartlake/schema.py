@@ -129,3 +129,7 @@ SCREEN_VIEW = event_view("trackingType", "storeId", "userId", "timestamp", "scre
                          "navigationType", "items", "appVersion")
 SOLD_LINES_VIEW = event_view("trackingType", "storeId", "timestamp", "finalReceipt.entities")
 BASKET_SIZE_VIEW = event_view("trackingType", "storeId", "finalReceipt.entities.quantity")
+RECEIPT_HEADER_VIEW = event_view("trackingType", "storeId", "userId", "timestamp",
+                                 "shoppingTripStartedTimestamp", "shoppingTripEndedTimestamp",
+                                 "finalReceipt.totalAmount", "finalReceipt.totalDiscount",
+                                 "finalReceipt.entities.amount", "shoppingCartEvents.#")
