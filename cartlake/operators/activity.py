@@ -40,7 +40,7 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
 def late_messages(messages: DataFrame, max_delay_seconds: int) -> DataFrame:
     """Messages published more than ``max_delay_seconds`` after their latest event time."""
     m = E.with_events(messages.select("message_id", "published_at", "value"),
-                      event_schema=S.EVENT_ROW_VIEW)
+                      event_schema=S.ACTIVITY_VIEW)
     event_at = F.array_max(F.transform(E.EVENTS, lambda e: R.epoch_ms_to_timestamp(
         e["properties"]["timestamp"])))
     r = m.select("message_id", "published_at", event_at.alias("event_at")) \
@@ -92,7 +92,7 @@ def shopper_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def event_rows(messages: DataFrame) -> DataFrame:
     """One row per event with typed time, shopper, app version and tracking type."""
-    ev = E.explode_events(E.with_events(messages, event_schema=S.EVENT_ROW_VIEW))
+    ev = E.explode_events(E.with_events(messages, event_schema=S.ACTIVITY_VIEW))
     p = F.col("p")
     return ev.select(
         "message_id", "event_pos",

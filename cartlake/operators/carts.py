@@ -108,7 +108,7 @@ def scan_intervals_by_store(messages: DataFrame) -> DataFrame:
     Each event's scan times are sorted and differenced inside the event row, so
     no window over a shuffled scan table is needed.
     """
-    ev = E.explode_events(E.with_events(messages, event_schema=S.HEADER_VIEW))
+    ev = E.explode_events(E.with_events(messages, event_schema=S.SCAN_TIMES_VIEW))
     p = F.col("p")
     times = F.array_sort(F.filter(
         F.transform(p["shoppingCartEvents"],

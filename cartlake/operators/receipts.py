@@ -55,7 +55,7 @@ def receipt_total_check(messages: DataFrame) -> DataFrame:
     Only receipts with a stated total and discount and no invalid line amount
     are checked; a receipt with no lines has a line sum of 0.
     """
-    ev = E.explode_events(E.with_events(messages, event_schema=S.HEADER_VIEW))
+    ev = E.explode_events(E.with_events(messages, event_schema=S.RECEIPT_HEADER_VIEW))
     p = F.col("p")
     amounts = F.transform(p["finalReceipt"]["entities"], lambda l: R.amount_rule(l["amount"]))
     r = ev.where(p["trackingType"] == "FinalReceipt").select(
@@ -140,7 +140,7 @@ def checkout_latency(messages: DataFrame) -> DataFrame:
     A receipt's scans are in the same event, so the last scan time is taken
     inside the event row: no join between receipts and scans is needed.
     """
-    ev = E.explode_events(E.with_events(messages, event_schema=S.HEADER_VIEW))
+    ev = E.explode_events(E.with_events(messages, event_schema=S.CHECKOUT_VIEW))
     p = F.col("p")
     r = ev.where(p["trackingType"] == "FinalReceipt").select(
         R.int_rule(p["storeId"]).alias("store_id"),

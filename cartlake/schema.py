@@ -121,10 +121,6 @@ LINES_VIEW = event_view("storeId", "finalReceipt.entities")
 MATCH_VIEW = event_view("storeId", "shoppingCartEvents", "finalReceipt.entities")
 EVENT_ROW_VIEW = event_view("trackingType", "storeId", "userId", "timestamp", "appVersion",
                             "shoppingCartEvents.#", "finalReceipt.entities.#")
-HEADER_VIEW = event_view("trackingType", "storeId", "userId", "timestamp",
-                         "shoppingTripStartedTimestamp", "shoppingTripEndedTimestamp",
-                         "finalReceipt.totalAmount", "finalReceipt.totalDiscount",
-                         "finalReceipt.entities.amount", "shoppingCartEvents.timestamp")
 SCREEN_VIEW = event_view("trackingType", "storeId", "userId", "timestamp", "screenName",
                          "navigationType", "items", "appVersion")
 SOLD_LINES_VIEW = event_view("trackingType", "storeId", "timestamp", "finalReceipt.entities")
@@ -133,3 +129,8 @@ RECEIPT_HEADER_VIEW = event_view("trackingType", "storeId", "userId", "timestamp
                                  "shoppingTripStartedTimestamp", "shoppingTripEndedTimestamp",
                                  "finalReceipt.totalAmount", "finalReceipt.totalDiscount",
                                  "finalReceipt.entities.amount", "shoppingCartEvents.#")
+ACTIVITY_VIEW = event_view("userId", "trackingType", "appVersion", "timestamp")
+SCAN_TIMES_VIEW = event_view("storeId", "shoppingCartEvents.timestamp")
+CHECKOUT_VIEW = event_view("trackingType", "storeId", "shoppingTripEndedTimestamp",
+                           "shoppingCartEvents.timestamp")
+SALES_VIEW = event_view("trackingType", "storeId", "timestamp", "finalReceipt.entities.amount")

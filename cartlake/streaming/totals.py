@@ -19,7 +19,7 @@ from cartlake.operators.receipts import _sum_valid
 def receipt_sales(messages: DataFrame) -> DataFrame:
     """Per event with receipt lines: store, receipt time (FinalReceipt only), value and lines."""
     ev = E.explode_events(E.with_events(messages.select("message_id", "value"),
-                                        event_schema=S.HEADER_VIEW))
+                                        event_schema=S.SALES_VIEW))
     p = F.col("p")
     entities = p["finalReceipt"]["entities"]
     return ev.where(F.size(entities) > 0).select(
