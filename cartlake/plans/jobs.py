@@ -100,8 +100,11 @@ def rejected_messages(spark, d):
 
 def parse_with_schema(spark, d, schema_id: int = 3):
     schema = load_event_schema(read_table(spark, d, "event_schemas"), schema_id)
-    ev = E.explode_events(E.with_events(messages(spark, d), event_schema=schema))
+    wanted = ["trackingType", "paymentType", "loyaltyId", "deviceId", "batteryLevel"]
     fields = set(schema["properties"].dataType.fieldNames())
+    # Parse only the output fields the chosen schema declares, with its types.
+    view = S.prune(schema, [f"properties.{n}" for n in wanted if n in fields])
+    ev = E.explode_events(E.with_events(messages(spark, d), event_schema=view))
 
     def pick(name):
         return F.col(f"p.{name}").cast("string") if name in fields else F.lit(None).cast("string")
