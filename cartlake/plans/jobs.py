@@ -79,14 +79,17 @@ def _headers(spark, d):
 # ---- sources -------------------------------------------------------------
 
 def decode_messages(spark, d):
+    """Broker records of both scan topics as messages: id from coordinates, key and payload text."""
     return messages(spark, d)
 
 
 def ingest_payloads(spark, d):
+    """Uploaded payload files as messages, one per file, text unchanged."""
     return L.payloads_from_table(read_table(spark, d, "landing_payloads"))
 
 
 def parse_events(spark, d):
+    """One row per event of every readable payload, with its position and main raw fields."""
     return E.parse_events(messages(spark, d))
 
 
@@ -114,22 +117,27 @@ def parse_with_schema(spark, d, schema_id: int = 3):
 
 
 def cart_events(spark, d):
+    """One row per cart scan of every event, leaves kept as raw text."""
     return E.cart_events(messages(spark, d))
 
 
 def receipt_lines(spark, d):
+    """One row per receipt line of every event, leaves kept as raw text."""
     return E.receipt_lines(messages(spark, d))
 
 
 def screen_views(spark, d):
+    """Screen-view events with screen, navigation type and item count."""
     return RC.screen_views(messages(spark, d))
 
 
 def receipt_headers(spark, d):
+    """One row per final receipt with store, shopper, trip times, stated totals and counts."""
     return _headers(spark, d)
 
 
 def schema_drift_fields(spark, d):
+    """Property names the registered version-1 schema does not declare, with counts and times."""
     known = load_event_schema(read_table(spark, d, "event_schemas"), 1)
     return A.schema_drift_fields(messages(spark, d), known)
 
@@ -137,14 +145,17 @@ def schema_drift_fields(spark, d):
 # ---- validation ----------------------------------------------------------
 
 def validated_scans(spark, d):
+    """Every cart scan typed and validated into the scan table's columns."""
     return _scans(spark, d)
 
 
 def validated_transactions(spark, d):
+    """Every receipt line typed and validated into the transaction table's columns."""
     return _lines(spark, d)
 
 
 def past_timestamps(spark, d, as_of: dt.datetime = AS_OF):
+    """Each scan time checked for being valid epoch milliseconds before ``as_of``."""
     c = E.cart_events(messages(spark, d))
     ms = R.past_epoch_ms(F.col("ts_raw"), F.lit(as_of))
     return c.select("message_id", "event_pos", "ts_raw", ms.alias("scan_ms")) \
@@ -152,16 +163,19 @@ def past_timestamps(spark, d, as_of: dt.datetime = AS_OF):
 
 
 def format_timestamps(spark, d, as_of: dt.datetime = AS_OF):
+    """Scan times that pass the past-time check, as day-first UTC text."""
     p = past_timestamps(spark, d, as_of).where("is_past")
     return p.select("message_id", "event_pos", "scan_ms",
                     R.day_first_text(F.col("scan_ms")).alias("scan_text"))
 
 
 def scan_validation_report(spark, d):
+    """Per store and column: scans, values validation nulled, values missing."""
     return V.scan_validation_report(E.cart_events(messages(spark, d)))
 
 
 def quarantine_invalid_scans(spark, d):
+    """Scans with a present value that failed validation, written to their own table."""
     q = V.quarantine_invalid_scans(E.cart_events(messages(spark, d)))
     path = new_work_dir(spark, "quarantine-scans")
     TB.append_rows(q, path)
@@ -169,6 +183,7 @@ def quarantine_invalid_scans(spark, d):
 
 
 def quarantine_invalid_lines(spark, d):
+    """Receipt lines with a present value that failed validation, written to their own table."""
     q = V.quarantine_invalid_lines(E.receipt_lines(messages(spark, d)))
     path = new_work_dir(spark, "quarantine-lines")
     TB.append_rows(q, path)
@@ -178,22 +193,27 @@ def quarantine_invalid_lines(spark, d):
 # ---- matching and totals -------------------------------------------------
 
 def scan_receipt_join(spark, d):
+    """Each message's scans matched to its receipt lines by barcode (full outer)."""
     return _joined(spark, d)
 
 
 def total_by_store(spark, d):
+    """Matched value per scan-side store; a line counts once per matching scan."""
     return M.total_by_store(_joined(spark, d))
 
 
 def total_by_product(spark, d):
+    """Matched value per barcode; a line counts once per matching scan."""
     return M.total_by_product(_joined(spark, d))
 
 
 def total_by_hour(spark, d):
+    """Matched value per UTC hour of the scan; a line counts once per matching scan."""
     return M.total_by_hour(_joined(spark, d))
 
 
 def totals_per_message(spark, d):
+    """The store, product and hour totals of each message on its own."""
     return M.totals_per_message(_joined(spark, d))
 
 
@@ -209,26 +229,32 @@ def consumer_summary_report(spark, d):
 
 
 def unmatched_scans(spark, d):
+    """Scans whose barcode has no receipt line in the same message."""
     return M.unmatched_scans(_frame(spark, d))
 
 
 def unmatched_receipt_lines(spark, d):
+    """Receipt lines whose barcode was never scanned in the same message."""
     return M.unmatched_receipt_lines(_frame(spark, d))
 
 
 def receipt_total_by_store(spark, d):
+    """Count-once sales value per store of the receipt."""
     return M.receipt_total_by(_lines(spark, d), "store_id")
 
 
 def receipt_total_by_product(spark, d):
+    """Count-once sales value per barcode."""
     return M.receipt_total_by(_lines(spark, d), "ean")
 
 
 def receipt_total_by_hour(spark, d):
+    """Count-once sales value per hour of the product's first added scan."""
     return M.receipt_total_by(M.lines_with_first_scan_hour(_frame(spark, d)), "hour")
 
 
 def store_hour_totals(spark, d):
+    """Count-once value and line count per store and first-scan hour."""
     return M.store_hour_totals(M.lines_with_first_scan_hour(_frame(spark, d)))
 
 
@@ -260,68 +286,84 @@ def rejoin_stored_tables(spark, d):
 # ---- receipts ------------------------------------------------------------
 
 def daily_store_totals(spark, d):
+    """Count-once value and receipt count per store and UTC day of the receipt."""
     return RC.daily_store_totals(_headers(spark, d))
 
 
 def rolling_7day_store_sales(spark, d):
+    """Each store-day's value and the value of the trailing seven days."""
     return RC.rolling_7day_store_sales(daily_store_totals(spark, d))
 
 
 def store_daily_rank(spark, d):
+    """Stores ranked by count-once value on each day."""
     return RC.store_daily_rank(daily_store_totals(spark, d))
 
 
 def top_products_per_store(spark, d):
+    """The ten products with the highest count-once value per store."""
     return RC.top_products_per_store(_lines(spark, d))
 
 
 def receipt_total_check(spark, d):
+    """Receipts whose stated total differs from line amounts minus discount."""
     return RC.receipt_total_check(messages(spark, d))
 
 
 def trip_durations_by_store(spark, d):
+    """Trips, mean and median trip minutes per store."""
     return RC.trip_durations_by_store(_headers(spark, d))
 
 
 def checkout_latency(spark, d):
+    """Seconds from a trip's last scan to its end, per store (median, 90th percentile)."""
     return RC.checkout_latency(messages(spark, d))
 
 
 def shopper_visits(spark, d):
+    """Per shopper: receipts, stores, first and last visit, total value."""
     return RC.shopper_visits(_headers(spark, d))
 
 
 def discount_share_by_store(spark, d):
+    """Share of gross line value given away as discounts, per store."""
     return RC.discount_share_by_store(_headers(spark, d))
 
 
 def basket_size_by_store(spark, d):
+    """Lines and units per receipt, per store."""
     return RC.basket_size_by_store(messages(spark, d))
 
 
 def unit_price_changes(spark, d):
+    """Every change of a product's unit price in a store over time."""
     return RC.unit_price_changes(RC.sold_lines(messages(spark, d)))
 
 
 # ---- carts ---------------------------------------------------------------
 
 def net_cart_quantities(spark, d):
+    """Units added, removed and net per event and barcode."""
     return C.net_cart_quantities(_scans(spark, d))
 
 
 def scan_receipt_reconciliation(spark, d):
+    """Net scanned units against billed quantity per receipt event and barcode."""
     return C.reconcile_in_messages(_frame(spark, d))
 
 
 def removal_rates_by_product(spark, d):
+    """Per barcode: added and removed scans, removal rate, usual name."""
     return C.removal_rates_by_product(_scans(spark, d))
 
 
 def scan_intervals_by_store(spark, d):
+    """Median and greatest gap between consecutive scans of a trip, per store."""
     return C.scan_intervals_by_store(messages(spark, d))
 
 
 def product_name_catalog(spark, d):
+    """One display name per barcode from stored and new scans."""
     stored = read_table(spark, d, "scan_history").select(*S.SCAN_COLUMNS)
     return C.product_name_catalog(stored.unionByName(_scans(spark, d)))
 
@@ -329,36 +371,44 @@ def product_name_catalog(spark, d):
 # ---- broker and consumer health -----------------------------------------
 
 def consumer_restart_resume(spark, d, group: str = CONSUMER_GROUP):
+    """Records the consumer group reads on restart, from its committed positions on."""
     return O.resume_records(read_table(spark, d, "scan_messages"),
                             read_table(spark, d, "offset_commits"), group)
 
 
 def consumer_lag(spark, d, group: str = CONSUMER_GROUP):
+    """Per partition: end offset, group position, unread records, oldest unread time."""
     return O.consumer_lag(read_table(spark, d, "scan_messages"),
                           read_table(spark, d, "offset_commits"), group)
 
 
 def commit_regressions(spark, d):
+    """Commits that moved a group's position backwards."""
     return O.commit_regressions(read_table(spark, d, "offset_commits"))
 
 
 def messages_per_key(spark, d):
+    """Records per topic, partition and key, with their share of the topic."""
     return O.messages_per_key(read_table(spark, d, "scan_messages"))
 
 
 def late_messages(spark, d, max_delay_seconds: int = MAX_DELAY_SECONDS):
+    """Messages published more than ``max_delay_seconds`` after their latest event."""
     return A.late_messages(messages(spark, d), max_delay_seconds)
 
 
 def duplicate_payloads(spark, d):
+    """Readable payload texts published more than once."""
     return A.duplicate_payloads(read_table(spark, d, "scan_messages"))
 
 
 def app_version_usage(spark, d):
+    """Daily events, shoppers and receipts per app version."""
     return A.app_version_usage(A.event_rows(messages(spark, d)))
 
 
 def shopper_sessions(spark, d):
+    """Each shopper's events grouped into sessions split by 30 idle minutes."""
     return A.shopper_sessions(A.event_rows(messages(spark, d)))
 
 
@@ -383,14 +433,17 @@ def scan_entry_publisher(spark, d):
 # ---- approximate ---------------------------------------------------------
 
 def approx_distinct_shoppers_by_store(spark, d):
+    """Receipts and estimated distinct shoppers per store and day."""
     return AP.approx_distinct_shoppers(_headers(spark, d))
 
 
 def approx_basket_value_quantiles(spark, d):
+    """Approximate median and 90th percentile of receipt value per store."""
     return AP.approx_basket_value_quantiles(_headers(spark, d))
 
 
 def approx_heavy_hitter_products(spark, d):
+    """Barcodes with at least 1% of added scans, estimated in one pass."""
     return AP.approx_heavy_hitters(_scans(spark, d))
 
 
@@ -403,22 +456,26 @@ def _basket_items(spark, d):
 
 
 def frequent_product_pairs(spark, d):
+    """Barcode pairs bought together on at least 0.5% of receipts."""
     items, n = _basket_items(spark, d)
     return BK.frequent_pairs(items, BK.min_support(n, 0.005), n)
 
 
 def frequent_itemsets(spark, d):
+    """All barcode sets bought together on at least 1% of receipts."""
     items, n = _basket_items(spark, d)
     return BK.frequent_itemsets(items, BK.min_support(n, 0.01))
 
 
 def association_rules(spark, d):
+    """Rules 'these products imply that one' with confidence of at least 0.2."""
     items, n = _basket_items(spark, d)
     sets = BK.frequent_itemsets(items, BK.min_support(n, 0.01))
     return BK.association_rules(sets, n, 0.2)
 
 
 def co_purchase_components(spark, d):
+    """Products clustered by frequent co-purchase (connected components)."""
     return BK.connected_components(frequent_product_pairs(spark, d))
 
 
@@ -450,6 +507,7 @@ def store_demand_forecast(spark, d):
 
 
 def scan_anomaly_scores(spark, d):
+    """Trips scored for unusual removals and unbilled or unscanned units."""
     rec = C.reconcile_in_messages(_frame(spark, d))
     per_trip_units = rec.groupBy("message_id", "event_pos").agg(
         F.sum(F.greatest(F.col("net_units") - F.col("billed_units"), F.lit(0))).alias("unbilled_units"),
@@ -472,12 +530,14 @@ def _history_table(spark, d, source: str, columns: list[str], name: str):
 
 
 def append_scan_table(spark, d):
+    """The stored scan table after appending the new validated scans."""
     table = _history_table(spark, d, "scan_history", S.SCAN_COLUMNS, "product_scans")
     TB.append_table(_scans(spark, d), table)
     return spark.table(table)
 
 
 def append_transaction_table(spark, d):
+    """The stored transaction table after appending the new validated lines."""
     table = _history_table(spark, d, "receipt_history", S.TRANSACTION_COLUMNS,
                            "product_transactions")
     TB.append_table(_lines(spark, d), table)
@@ -502,6 +562,7 @@ def merge_transactions_into_history(spark, d):
 
 
 def scan_table_by_date(spark, d):
+    """Validated scans written partitioned by UTC scan date, read back."""
     path = new_work_dir(spark, "scans-by-date")
     TB.write_by_scan_date(_scans(spark, d), path)
     return spark.read.parquet(path).select(*S.SCAN_COLUMNS, "scan_date")
@@ -568,6 +629,7 @@ def scan_entry_consumer(spark, d):
 
 
 def consumer_transaction_table(spark, d):
+    """The transaction table the streaming consumer writes."""
     cons = _run_consumer(spark, d, "consumer")
     return CS.read_transaction_table(spark, cons.transaction_path)
 
@@ -660,23 +722,27 @@ def _stream_to_table(spark, df, name, mode, keys=None):
 
 
 def running_totals_by_store(spark, d):
+    """Running count-once total per store, kept as streaming state."""
     sales = ST.receipt_sales(B.decode_stored(record_stream(spark, d)))
     return _stream_to_table(spark, ST.running_totals(sales), "running-totals", "update",
                             ["store_id"])
 
 
 def event_time_hourly_totals(spark, d):
+    """Count-once value per store and event-time hour, late data included."""
     sales = ST.receipt_sales(B.decode_stored(record_stream(spark, d)))
     return _stream_to_table(spark, ST.hourly_windows(sales), "hourly", "update",
                             ["store_id", "window_start"])
 
 
 def watermarked_hourly_totals(spark, d):
+    """Hourly store totals with a two-hour watermark; later records dropped."""
     sales = ST.receipt_sales(B.decode_stored(record_stream(spark, d)))
     return _stream_to_table(spark, ST.hourly_windows(sales, "2 hours"), "hourly-wm", "append")
 
 
 def streaming_payload_dedup(spark, d):
+    """Messages that are not re-sends of a payload seen in the hour before."""
     m = B.decode_stored(record_stream(spark, d))
     readable = E.readable_messages(m)
     return _stream_to_table(spark, DD.drop_resent(readable), "dedup", "append")
