@@ -13,7 +13,7 @@ TEXT = st.lists(
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=TEXT)
 def test_rules_match_model(spark, ansi, values):
     spark.conf.set("spark.sql.ansi.enabled", ansi)
