@@ -33,8 +33,9 @@ def parse_payload(value: Column, event_schema: T.StructType = S.EVENT) -> Column
 
     ``from_json`` with an array schema also reads a bare object as a
     one-element array, and ignores text after a complete document, so the
-    trimmed text must also end with the bracket it starts with. An array
-    holding a non-object element is unreadable as a whole.
+    trimmed text must also end with the bracket it starts with and hold a
+    single document. An array holding a non-object element is unreadable as
+    a whole.
     """
     text = clean_payload(value)
     parsed = F.from_json(text, T.ArrayType(event_schema, True))
@@ -44,7 +45,25 @@ def parse_payload(value: Column, event_schema: T.StructType = S.EVENT) -> Column
         | (trimmed.startswith("[") & trimmed.endswith("]"))
     )
     objects_only = ~F.exists(parsed, lambda e: e.isNull())
-    return F.when(parsed.isNotNull() & whole_document & objects_only, parsed)
+    return F.when(parsed.isNotNull() & whole_document & objects_only & _single_document(text),
+                  parsed)
+
+
+# In valid JSON a closing bracket is followed only by white space, a comma or
+# another closing bracket; anything else means a second document, trailing
+# junk, or such a character inside a string value.
+_AFTER_CLOSE = r"[\]}]\s*[^\s,\]}]"
+
+
+def _single_document(text: Column) -> Column:
+    """True unless the text holds more than one JSON document.
+
+    Payloads where the cheap pattern finds nothing suspicious pass at once;
+    only the rest are checked strictly, by parsing them wrapped as the value
+    of one object, which fails unless the whole text is one document.
+    """
+    strict = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
+    return F.when(text.rlike(_AFTER_CLOSE), strict).otherwise(F.lit(True))
 
 
 def with_events(messages: DataFrame, value_col: str = "value",
