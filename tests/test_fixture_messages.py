@@ -39,7 +39,7 @@ MESSAGES = [
     ("m3", json.dumps([view()])),
     ("m4", json.dumps(event("000042", [], []))),
     ("m5", "{bad"),
-    ("m6", "﻿" + json.dumps(event("000044", [], [("555", "1", "1")])).replace(",", ",\r\n")),
+    ("m6", "\ufeff" + json.dumps(event("000044", [], [("555", "1", "1")])).replace(",", ",\r\n")),
     ("m7", json.dumps([event("000042")]) + ","),
     ("m8", "[]"),
     ("m9", "null"),

@@ -23,7 +23,7 @@ DAMAGE = st.sampled_from(["none", "truncate", "comma", "junk", "bom", "space", "
 
 def damage(text, how, cut):
     return {"none": text, "truncate": text[: max(0, len(text) - cut)], "comma": text + ",",
-            "junk": text + " x", "bom": "﻿" + text, "space": "\t\r\n " + text + " \n",
+            "junk": text + " x", "bom": "\ufeff" + text, "space": "\t\r\n " + text + " \n",
             "twice": text + text}[how]
 
 

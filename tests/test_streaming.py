@@ -92,7 +92,7 @@ def test_landing_folder_stream(spark):
                          "finalReceipt": {"entities": [{"ean": "111", "amount": "1.00", "quantity": "1"}]}}}
     os.makedirs(os.path.join(folder, "date=2026-01-01", "dev1"))
     with open(os.path.join(folder, "date=2026-01-01", "dev1", "a.json"), "w", newline="") as f:
-        f.write("﻿" + json.dumps([ev], indent="\t").replace("\n", "\r\n"))
+        f.write("\ufeff" + json.dumps([ev], indent="\t").replace("\n", "\r\n"))
     with open(os.path.join(folder, "date=2026-01-01", "dev1", "b.json"), "w") as f:
         f.write("<html>502</html>")
     batch = L.read_payload_files(spark, folder)
