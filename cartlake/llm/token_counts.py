@@ -1,10 +1,10 @@
-"""Token counts under a unigram vocabulary, with one trie of pre-tokens per worker.
+"""Token counts under a unigram vocabulary, scored over a trie of distinct pre-tokens.
 
 A text's pre-tokens are its words, each with the vocabulary's word-start mark. The
-tokens of a pre-token are its best-scored split into vocabulary pieces. Distinct
-pre-tokens are put into a trie whose nodes keep the best score and token count of
-their prefix, so a prefix shared by many words is scored once; the count at a word's
-last node is the word's count.
+tokens of a pre-token are its best-scored split into vocabulary pieces. The distinct
+pre-tokens of a batch are put into a trie whose nodes keep the best score and token
+count of their prefix, so a prefix shared by many words is scored once; the count at a
+word's last node is the word's count.
 
 Pieces come from a SentencePiece file. A piece's log-probability is taken from its
 rank r in the file as -ln(r + 2) (Zipf's law). A character that no piece covers costs
@@ -28,7 +28,6 @@ from cartlake.llm.token_ids import tokenizer_path
 
 WORD_START = "▁"
 BYTE_SCORE = -20.0
-CACHED_NODES = 600_000
 
 
 def piece_scores(path: str) -> dict[str, float]:
@@ -40,71 +39,89 @@ def piece_scores(path: str) -> dict[str, float]:
     return {model.id_to_piece(i): -math.log(rank + 2) for rank, i in enumerate(plain)}
 
 
-class PrefixTrie:
-    """Forward scores and token counts of all prefixes met so far."""
+def _hash_step(codes: np.ndarray, back: int) -> np.ndarray:
+    """Share of the character ``back`` places before the end in a piece's hash."""
+    return (codes.astype(np.uint64) + np.uint64(1)) * hashing.powers(hashing.BASE, back + 1)[back]
+
+
+class PieceTable:
+    """Scores of pieces in a sorted array of hashes."""
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
-        self.clear()
-
-    def clear(self) -> None:
-        self.children: dict[tuple[int, str], int] = {}
-        self.best, self.counts = [0.0], [0]
-        self.terminals: dict[int, int] = {}
-
-    def count(self, word: str) -> int:
-        """Tokens in the best split of a pre-token; of equal scores, the fewest tokens."""
-        path, node, children = [0], 0, self.children
-        for end, char in enumerate(word, 1):
-            found = children.get((node, char))
-            if found is None:
-                found = children[node, char] = self._add(word, end, path)
-            node = found
-            path.append(node)
-        return self.counts[node]
-
-    def _add(self, word: str, end: int, path: list[int]) -> int:
-        size = len(word[end - 1].encode())
-        top = self.best[path[-1]] + size * BYTE_SCORE
-        tokens = self.counts[path[-1]] + size
-        for start in range(max(0, end - self.longest), end):
-            score = self.scores.get(word[start:end])
-            if score is not None:
-                score += self.best[path[start]]
-                count = self.counts[path[start]] + 1
-                if score > top or score == top and count < tokens:
-                    top, tokens = score, count
-        self.best.append(top)
-        self.counts.append(tokens)
-        return len(self.best) - 1
+        hashes = np.zeros(len(scores), np.uint64)
+        for i, piece in enumerate(scores):
+            codes = np.frombuffer(piece[::-1].encode("utf-32-le"), "<u4")
+            factors = hashing.powers(hashing.BASE, len(codes))
+            hashes[i] = np.sum((codes.astype(np.uint64) + np.uint64(1)) * factors, dtype=np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.scores = np.array(list(scores.values()))[order]
+        self.longest = max(map(len, scores))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Score of each hash, minus infinity if it is no piece."""
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.scores[at], -np.inf)
+
+    def count(self, words: list[str]) -> np.ndarray:
+        """Tokens in the best split of each word; of equal scores, the fewest.
+
+        Builds the words' trie level by level. A level's nodes are its distinct (parent,
+        character) pairs, and each is scored once from the levels above it.
+        """
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        sizes = np.array([len(w) for w in words], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        out = np.zeros(len(words), np.int64)
+        active = np.flatnonzero(sizes > 0)
+        # Per level above: the node of each active word, and the nodes' scores and counts.
+        above = [(np.zeros(len(active), np.int64), np.zeros(1), np.zeros(1, np.int64))]
+        depth = 0
+        while len(active):
+            parent, best, counts = above[-1]
+            key = parent << 21 | codes[starts[active] + depth].astype(np.int64)
+            _, first, place = np.unique(key, return_index=True, return_inverse=True)
+            end = starts[active[first]] + depth
+            size = 1 + (codes[end] > 0x7F) + (codes[end] > 0x7FF) + (codes[end] > 0xFFFF)
+            top = best[parent[first]] + size * BYTE_SCORE
+            tokens = counts[parent[first]] + size
+            hashes = np.zeros(len(first), np.uint64)
+            for back, (nodes, best, counts) in enumerate(reversed(above)):
+                hashes += _hash_step(codes[end - back], back)
+                score = self.find(hashes) + best[nodes[first]]
+                count = counts[nodes[first]] + 1
+                better = (score > top) | (score == top) & (count < tokens)
+                top, tokens = np.where(better, score, top), np.where(better, count, tokens)
+            above = [*above[-self.longest + 1:], (place, top, tokens)]
+            depth += 1
+            going = sizes[active] > depth
+            if not going.all():
+                out[active[~going]] = tokens[place[~going]]
+                active = active[going]
+                above = [(nodes[going], best, counts) for nodes, best, counts in above]
+        return out
 
 
 @functools.lru_cache(maxsize=1)
-def _trie(path: str) -> PrefixTrie:
-    return PrefixTrie(piece_scores(path))
+def _table(path: str) -> PieceTable:
+    return PieceTable(piece_scores(path))
 
 
 def _counts(path: str):
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = _trie(path)
-        for batch in hashing.slices(batches):
+        table = _table(path)
+        for batch in hashing.slices(batches, limit=16 << 20):
             data, offsets = hashing.text_bytes(batch.column("text"))
             starts, ends = hashing.runs(data, offsets, hashing.SPACES)
-            keys, first, where = np.unique(hashing.substring_hashes(data, starts, ends),
-                                           return_index=True, return_inverse=True)
-            if len(trie.best) > CACHED_NODES:
-                trie.clear()
-            whole, known = data.tobytes(), trie.terminals
-            keys = keys.tolist()
-            for key, a, b in zip(keys, starts[first].tolist(), ends[first].tolist()):
-                if key not in known:
-                    known[key] = trie.count(WORD_START + whole[a:b].decode())
-            tokens = np.fromiter((known[k] for k in keys), np.int64, len(keys))[where]
-            sums = np.concatenate(([0], np.cumsum(tokens)))[np.searchsorted(starts, offsets)]
-            words = np.diff(np.searchsorted(starts, offsets))
+            _, first, where = np.unique(hashing.substring_hashes(data, starts, ends),
+                                        return_index=True, return_inverse=True)
+            whole = data.tobytes()
+            tokens = table.count([WORD_START + whole[a:b].decode() for a, b in
+                                  zip(starts[first].tolist(), ends[first].tolist())])[where]
+            edges = np.searchsorted(starts, offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(words), pa.array(np.diff(sums))],
+                [batch.column("doc_id"), pa.array(np.diff(edges)),
+                 pa.array(np.diff(np.concatenate(([0], np.cumsum(tokens)))[edges]))],
                 ["doc_id", "n_words", "n_tokens"])
     return counts
 
