@@ -246,6 +246,19 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
         _predictions(models), "doc_id long, lang_pred string, score double, accepted boolean")
 
 
+def _accepted_rows(models: LanguageModels):
+    def accepted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in hashing.slices(batches, limit=1 << 20):
+            texts = batch.column("text").fill_null("").to_pylist()
+            yield batch.filter(pa.array(models.predict(texts)[2]))
+    return accepted_rows
+
+
+def keep_identified(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """The input rows, all columns unchanged, whose text is accepted as one of the languages."""
+    return docs.mapInArrow(_accepted_rows(models), docs.schema)
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """Remainder of the CRC-32 of an id's decimal text, which splits rows into fixed folds."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))
