@@ -14,9 +14,9 @@ duplicate group is a connected component of these links.
    than ``SIGMAS`` standard errors below the threshold.
 4. The full shingle sets of the pairs left are intersected.
 
-A list of n similar documents is not expanded into n*n pairs: every member is
-first compared with the list's least and greatest id, and only members still in
-different components are compared with each other.
+A list of n similar documents is not expanded into n*n pairs: in several turns, its
+members are compared with one pivot of another group, and the groups found are joined.
+Only members still in different groups after that are compared with each other.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from cartlake.session import checkpoint_root
 SHINGLE_WORDS = 5
 SKETCH = 32
 SIGMAS = 4.5
+PIVOT_TURNS = 5
 
 
 def shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -197,41 +198,46 @@ def _links(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         classes.select("sketch").mapInArrow(_bucket_counts, "bucket long, n long"))
     lists = classes.select("doc_id", "n_shingles", "sketch").mapInArrow(
         _prefixes(counts, least), "value long, doc_id long, n long")
-    ends = (lists.groupBy("value").agg(F.min(F.struct("doc_id", "n")).alias("low"),
-                                       F.max(F.struct("doc_id", "n")).alias("high"))
-            .where("low.doc_id < high.doc_id"))
-    lists = lists.join(ends, "value").checkpoint()
+    shared = lists.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    lists = lists.join(shared.select("value"), "value", "left_semi").checkpoint()
+    wanted = bit_table.build(lists.select("doc_id"))
+    sets = texts.where("doc_id is not null").mapInArrow(
+        _full_sets(wanted), "doc_id long, shingles array<long>").checkpoint()
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return _verified(_similar_sketches(pairs.distinct(), classes, least), sets, percent)
 
     def sized(m: str, n: str) -> Column:
         return 100 * F.least(m, n) >= percent * F.greatest(m, n)
 
-    with_low = lists.where((F.col("doc_id") > F.col("low.doc_id")) & sized("n", "low.n")).select(
-        F.col("low.doc_id").alias("a"), F.col("doc_id").alias("b"))
-    with_high = lists.where((F.col("doc_id") < F.col("high.doc_id")) & sized("n", "high.n")).select(
-        F.col("doc_id").alias("a"), F.col("high.doc_id").alias("b"))
-    candidates = bit_table.build(lists.select("doc_id"))
-    sets = texts.where("doc_id is not null").mapInArrow(
-        _full_sets(candidates), "doc_id long, shingles array<long>")
-    sets = sets.join(lists.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
-    first = _verified(_similar_sketches(with_low.unionByName(with_high).distinct(), classes, least),
-                      sets, percent).checkpoint()
-    groups = connected_components(first)
-    placed = (lists.select("value", "doc_id", "n")
-              .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .withColumn("group", F.coalesce("component_id", "doc_id")))
-    open_lists = (placed.groupBy("value").agg(F.min("group").alias("x"), F.max("group").alias("y"),
-                                              F.count(F.lit(1)).alias("members"))
-                  .where("x < y and members > 2").select("value"))
-    placed = placed.join(open_lists, "value", "left_semi")
-    left = placed.select("value", F.col("doc_id").alias("a"), F.col("n").alias("na"),
-                         F.col("group").alias("ga"))
-    right = placed.select("value", F.col("doc_id").alias("b"), F.col("n").alias("nb"),
-                          F.col("group").alias("gb"))
+    links = texts.sparkSession.createDataFrame([], "a long, b long")
+    for turn in range(PIVOT_TURNS):
+        members = _open_lists(lists, links)
+        order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+        pivots = members.groupBy("value").agg(
+            F.min(F.struct(order.alias("order"), "doc_id", "n", "group")).alias("pivot"))
+        pairs = (members.join(pivots, "value")
+                 .where((F.col("group") != F.col("pivot.group")) & sized("n", "pivot.n"))
+                 .select(F.least("doc_id", "pivot.doc_id").alias("a"),
+                         F.greatest("doc_id", "pivot.doc_id").alias("b")))
+        links = links.unionByName(verified(pairs)).checkpoint()
+    members = _open_lists(lists, links)
+    left, right = (members.select("value", F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"),
+                                  F.col("group").alias(f"g{x}")) for x in ("a", "b"))
     rest = (left.join(right, "value")
             .where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & sized("na", "nb"))
-            .select("a", "b").distinct())
-    more = _verified(_similar_sketches(rest, classes, least), sets, percent)
-    return first.unionByName(more)
+            .select("a", "b"))
+    return links.unionByName(verified(rest))
+
+
+def _open_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the lists that still span several groups, with each member's group."""
+    groups = connected_components(links).withColumnRenamed("id", "doc_id")
+    placed = lists.join(groups, "doc_id", "left").select(
+        "value", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("group"))
+    split = (placed.groupBy("value").agg(F.min("group").alias("x"), F.max("group").alias("y"))
+             .where("x < y").select("value"))
+    return placed.join(split, "value", "left_semi").checkpoint()
 
 
 def deduplicate(docs: DataFrame, percent: int = 85) -> DataFrame:
