@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cartlake.llm import bit_table, hashing, rarity
-from cartlake.session import checkpoint_root
+from cartlake.session import checkpoint_root, new_work_dir
 
 MIN_WORDS = 5
+#: Stands for a word that occurs once in all texts and so cannot be shared.
+UNSHARED = np.uint64(0)
 NEWLINE = np.arange(256) == 10
 
 
@@ -89,6 +91,7 @@ def _prefixes(counts: np.ndarray, percent: int):
             ordered = lines.values[rarity.rare_first(counts, lines.values, owner)]
             length = lines.sizes - -(-percent * lines.sizes // 100) + 1
             at = np.arange(len(ordered)) - lines.starts[owner]
+            ordered = np.where(counts[rarity.bucket_of(ordered)] > 1, ordered, UNSHARED)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate(([0], np.cumsum(length))).astype(np.int32)),
                 pa.array(ordered[at < length[owner]].view(np.int64)))
@@ -150,12 +153,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = (lines.groupBy("digest_a", "digest_b")
                .agg(F.min(_at("doc_id", "line")).alias("at"), F.first("n").alias("n"),
                     F.first("prefix").alias("prefix")))
-    listed = (classes.select("at", "n", F.posexplode("prefix").alias("place", "word"))
-              .select("word", "at", "n", "place"))
-    heads = (listed.groupBy("word").agg(F.min(F.struct("at", "n", "place")).alias("head"),
-                                        F.count(F.lit(1)).alias("members"))
-             .where("members > 1"))
-    listed = listed.join(heads, "word").checkpoint()
+    listed = (classes.select(F.posexplode("prefix").alias("place", "word"), "at", "n")
+              .where(F.col("word") != int(UNSHARED)).repartition("word"))
+    shared = listed.groupBy("word").agg(F.min("at").alias("head"), F.count(F.lit(1)).alias("members"))
+    folder = new_work_dir(docs.sparkSession, "line-lists")
+    # Written as columns: these lists are the largest intermediate data.
+    (listed.join(shared.where("members > 1").select("word", F.col("members") > 2, "head")
+                 .toDF("word", "more", "head"), "word")
+     .withColumn("is_head", F.col("at") == F.col("head")).drop("head").write.parquet(folder))
+    listed = docs.sparkSession.read.parquet(folder)
 
     def passes(n: str, place: str, other_n: str, other_place: str) -> Column:
         """Length filter, then positional filter: the words still ahead must suffice."""
@@ -165,20 +171,22 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return ((100 * F.least(a, b) >= percent * F.greatest(a, b))
                 & ((100 + percent) * (ahead + before) >= percent * (a + b)))
 
-    pairs = (listed.where((F.col("at") > F.col("head.at"))
-                          & passes("n", "place", "head.n", "head.place"))
-             .select(F.col("at").alias("later"), F.col("head.at").alias("earlier")).distinct())
-    wanted = bit_table.build(listed.select("at.doc_id", F.col("at.line").cast("long").alias("line")))
-    sets = texts.mapInArrow(_word_sets(wanted), "doc_id long, line int, words array<long>")
-    similar = _verified(pairs, sets, percent).checkpoint()
-    undecided = (listed.where((F.col("members") > 2) & (F.col("at") > F.col("head.at")))
-                 .join(similar, F.col("at") == F.col("later"), "left_anti"))
-    others = listed.where((F.col("members") > 2) & (F.col("at") > F.col("head.at"))).select(
-        "word", F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("place").alias("spot"))
-    rest = (undecided.select("word", F.col("at").alias("later"), "n", "place").join(others, "word")
-            .where((F.col("earlier") < F.col("later")) & passes("n", "place", "m", "spot"))
-            .select("later", "earlier").distinct())
-    similar = similar.unionByName(_verified(rest, sets, percent)).distinct()
+    def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Later lines that are similar to an earlier one in the same list."""
+        earlier = earlier.select("word", F.col("at").alias("earlier"), F.col("n").alias("m"),
+                                 F.col("place").alias("spot"))
+        pairs = (later.select("word", F.col("at").alias("later"), "n", "place").join(earlier, "word")
+                 .where((F.col("earlier") < F.col("later")) & passes("n", "place", "m", "spot"))
+                 .select("later", "earlier").distinct().checkpoint())
+        ends = pairs.select(F.explode(F.array("later", "earlier")).alias("at"))
+        wanted = bit_table.build(ends.select("at.doc_id", F.col("at.line").cast("long").alias("line")))
+        sets = texts.mapInArrow(_word_sets(wanted), "doc_id long, line int, words array<long>")
+        return _verified(pairs, sets.checkpoint(), percent).checkpoint()
+
+    similar = matched(listed.where("not is_head"), listed.where("is_head"))
+    others = listed.where("more and not is_head")
+    undecided = others.join(similar, F.col("at") == F.col("later"), "left_anti")
+    similar = similar.unionByName(matched(undecided, others)).distinct()
     firsts = (classes.select("digest_a", "digest_b", "at")
               .join(similar.withColumn("similar", F.lit(True)), F.col("at") == F.col("later"), "left"))
     return (lines.select("doc_id", "line", "digest_a", "digest_b")
