@@ -111,7 +111,8 @@ def hour_of_day(ts: Column | str) -> Column:
 
 
 def store_code(store_id: Column) -> Column:
-    """Six-digit zero-padded store code, as scanners send it (2740 gives '002740')."""
-    return F.when(store_id.isNotNull(),
-                  F.when(store_id >= 0, F.lpad(store_id.cast("string"), 6, "0"))
-                  .otherwise(F.concat(F.lit("-"), F.lpad((-store_id).cast("string"), 5, "0"))))
+    """Zero-padded store code of at least six characters, as scanners send it (2740 gives '002740')."""
+    sign = F.when(store_id < 0, F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(store_id.cast("string"), "^-", "")
+    width = F.greatest(F.length(digits), F.lit(6) - F.length(sign))
+    return F.when(store_id.isNotNull(), F.concat(sign, F.lpad(digits, width, F.lit("0"))))

@@ -25,7 +25,7 @@ JSON_SPACE = " \t\r\n"
 def clean_payload(value: Column) -> Column:
     # A leading byte-order mark is not part of the JSON text. Only payloads
     # that carry one are copied.
-    return F.when(value.startswith("\ufeff"), F.substring(value, 2, 1 << 30)).otherwise(value)
+    return F.when(value.startswith("\ufeff"), F.substr(value, F.lit(2))).otherwise(value)
 
 
 def parse_payload(value: Column, event_schema: T.StructType = S.EVENT) -> Column:
@@ -49,21 +49,16 @@ def parse_payload(value: Column, event_schema: T.StructType = S.EVENT) -> Column
                   parsed)
 
 
-# In valid JSON a closing bracket is followed only by white space, a comma or
-# another closing bracket; anything else means a second document, trailing
-# junk, or such a character inside a string value.
-_AFTER_CLOSE = r"[\]}]\s*[^\s,\]}]"
-
-
 def _single_document(text: Column) -> Column:
-    """True unless the text holds more than one JSON document.
+    """True when the whole text is exactly one valid JSON document.
 
-    Payloads where the cheap pattern finds nothing suspicious pass at once;
-    only the rest are checked strictly, by parsing them wrapped as the value
-    of one object, which fails unless the whole text is one document.
+    The parser stops after a complete document, so the text is parsed once as
+    the value of an object and once as the element of an array: extra closing
+    brackets or further documents break at least one of the two.
     """
-    strict = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
-    return F.when(text.rlike(_AFTER_CLOSE), strict).otherwise(F.lit(True))
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return in_object.isNotNull() & in_array.isNotNull()
 
 
 def with_events(messages: DataFrame, value_col: str = "value",

@@ -16,8 +16,10 @@ import datetime as dt
 import os
 import time
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlake import schema as S
 from cartlake.functions import rules as R
@@ -32,7 +34,7 @@ from cartlake.operators import offsets as O
 from cartlake.operators import receipts as RC
 from cartlake.operators import repair as RP
 from cartlake.operators import validate as V
-from cartlake.session import new_work_dir, spread, use_utc
+from cartlake.session import checkpoint_root, new_work_dir, spread, use_utc
 from cartlake.sinks import tables as TB
 from cartlake.sources import broker as B
 from cartlake.sources import landing as L
@@ -450,6 +452,7 @@ def approx_heavy_hitter_products(spark, d):
 # ---- baskets -------------------------------------------------------------
 
 def _basket_items(spark, d):
+    checkpoint_root(spark)
     items = BK.baskets(_lines(spark, d)).checkpoint()
     n = items.select("basket_id").distinct().count()
     return items, n
@@ -482,7 +485,9 @@ def co_purchase_components(spark, d):
 # ---- models --------------------------------------------------------------
 
 def shopper_segments(spark, d):
+    """Shoppers clustered by visit frequency, recency and basket value."""
     # The model reads its input several times: cut the lineage once.
+    checkpoint_root(spark)
     return ML.shopper_segments(RC.shopper_visits(_headers(spark, d)).checkpoint())
 
 
@@ -517,6 +522,7 @@ def scan_anomaly_scores(spark, d):
         F.count_if(~F.col("added")).alias("n_removed"))
     trips = scans.join(per_trip_units, ["message_id", "event_pos"], "left").fillna(
         0, ["unbilled_units", "unscanned_units"])
+    checkpoint_root(spark)
     return ML.scan_anomaly_scores(trips.checkpoint())
 
 
@@ -565,7 +571,8 @@ def scan_table_by_date(spark, d):
     """Validated scans written partitioned by UTC scan date, read back."""
     path = new_work_dir(spark, "scans-by-date")
     TB.write_by_scan_date(_scans(spark, d), path)
-    return spark.read.parquet(path).select(*S.SCAN_COLUMNS, "scan_date")
+    stored = T.StructType([*S.SCAN_TABLE.fields, T.StructField("scan_date", T.DateType())])
+    return spark.read.schema(stored).parquet(path)
 
 
 def repair_replayed_appends(spark, d):
@@ -593,10 +600,11 @@ def record_stream(spark: SparkSession, tables_dir: str, table: str = "scan_messa
     """A stored copy of the topic read as a stream of new files."""
     use_utc(spark)
     schema = spark.read.parquet(os.path.join(tables_dir, f"{table}.parquet")).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    r = spark.readStream.schema(schema)
     for k, v in options.items():
         r = r.option(k, v)
-    return r.parquet(tables_dir)
+    # A pattern, since a stream takes the path of one file only that way; it also matches a folder.
+    return r.parquet(os.path.join(tables_dir, f"{table}.parque[t]"))
 
 
 def _consumer(spark, name):
@@ -646,14 +654,18 @@ def restart_between_writes(spark, d) -> CS.ScanEntryConsumer:
     cons, ckpt = _consumer(spark, "restart")
     stream = B.decode_stored(record_stream(spark, d))
 
+    stops = []
+
     def stop_once(batch_id):
+        stops.append(batch_id)
         raise _StopBetweenWrites(f"stopped after the scan write of batch {batch_id}")
     cons.after_scans_written = stop_once
     q = cons.start(stream, ckpt, trigger={"availableNow": True})
     try:
         q.awaitTermination()
-    except Exception:
-        pass
+    except StreamingQueryException as stopped:
+        if not stops or _StopBetweenWrites.__name__ not in str(stopped):
+            raise
     cons.after_scans_written = None
     q = cons.start(B.decode_stored(record_stream(spark, d)), ckpt, trigger={"availableNow": True})
     q.awaitTermination()
@@ -675,10 +687,9 @@ def payload_upload_ingest(spark, d):
     return CS.read_scan_table(spark, cons.scan_path)
 
 
-def _stop_after_first_batch(query, timeout_seconds: float = 600.0) -> None:
-    """Stop a query once its first micro-batch has completed (the next is 30 minutes away)."""
-    deadline = time.monotonic() + timeout_seconds
-    while not query.recentProgress and query.isActive and time.monotonic() < deadline:
+def _stop_after_first_batch(query) -> None:
+    """Stop a query once its first micro-batch has completed, however long it takes."""
+    while not query.recentProgress and query.isActive:
         time.sleep(0.2)
     query.stop()
     if query.exception() is not None:
@@ -691,9 +702,10 @@ def timed_micro_batches(spark, d):
     stream = B.decode_stored(record_stream(spark, d))
     q = cons.start(stream, ckpt)  # every 30 minutes; the first batch starts at once
     _stop_after_first_batch(q)
-    scans = spark.read.parquet(cons.scan_path).groupBy("batch_id").agg(
+    batch = "batch_id long"
+    scans = spark.read.schema(batch).parquet(cons.scan_path).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_scans"))
-    lines = spark.read.parquet(cons.transaction_path).groupBy("batch_id").agg(
+    lines = spark.read.schema(batch).parquet(cons.transaction_path).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_lines"))
     return (scans.join(lines, "batch_id", "full")
             .select("batch_id", F.lit(CS.CONSUMER_TRIGGER).alias("trigger_interval"),
@@ -743,6 +755,6 @@ def watermarked_hourly_totals(spark, d):
 
 def streaming_payload_dedup(spark, d):
     """Messages that are not re-sends of a payload seen in the hour before."""
-    m = B.decode_stored(record_stream(spark, d))
-    readable = E.readable_messages(m)
-    return _stream_to_table(spark, DD.drop_resent(readable), "dedup", "append")
+    readable = E.readable_messages(B.decode_stored(record_stream(spark, d)))
+    return DD.first_publications(
+        _stream_to_table(spark, DD.payload_digests(readable), "dedup", "append"))

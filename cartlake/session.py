@@ -70,16 +70,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when a scan yields fewer partitions than cores.
+    """Deal rows out to as many partitions as ``spark.cartlake.parsePartitions`` says.
 
-    Payload parsing is the costly step and runs where the rows are; a table
-    stored as a few large row groups would otherwise be parsed by a few tasks.
-    Large inputs already have many splits and are left as they are.
+    Payloads are parsed where their rows are read. The setting helps when a table is
+    stored as very few row groups, which few tasks would parse; it costs a shuffle of the
+    payloads, so without it rows stay where they are.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's splits.
-        return df
-    return df.repartition(target) if current < target else df
+    partitions = df.sparkSession.conf.get("spark.cartlake.parsePartitions", None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -70,8 +70,9 @@ def replace_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
 # Offsets per message block: a block holds the rows of one partition's
 # consecutive records, so re-written (recent) messages touch few blocks.
 OFFSETS_PER_BLOCK = 1_000_000
-# Buckets for message ids that are not broker coordinates (file paths).
+# Buckets for message ids that are neither broker coordinates nor dated paths.
 HASH_BUCKETS = 1024
+_UPLOAD_DATE = r"(?:^|/)date=(\d{4}-\d{2}-\d{2})/"
 BLOCK = "message_block"
 _COORDINATES = r"^(.+)-(\d+)-(\d+)$"
 
@@ -79,8 +80,8 @@ _COORDINATES = r"^(.+)-(\d+)-(\d+)$"
 def message_block(message_id: Column) -> Column:
     """Storage partition of a message: topic, partition and offset block of its id.
 
-    Ids that are not ``topic-partition-offset`` fall into one of
-    ``HASH_BUCKETS`` hash buckets.
+    Paths of uploaded files are stored by upload date, so a merge of new files
+    touches only their days. Other ids fall into one of ``HASH_BUCKETS`` buckets.
     """
     offset = F.regexp_extract(message_id, _COORDINATES, 3)
     by_offset = F.concat_ws(
@@ -88,7 +89,8 @@ def message_block(message_id: Column) -> Column:
         F.regexp_extract(message_id, _COORDINATES, 2),
         F.floor(offset.cast("decimal(20,0)") / OFFSETS_PER_BLOCK).cast("string"))
     by_hash = F.concat(F.lit("h"), F.pmod(F.xxhash64(message_id), F.lit(HASH_BUCKETS)).cast("string"))
-    return F.when(offset != "", by_offset).otherwise(by_hash)
+    date = F.regexp_extract(message_id, _UPLOAD_DATE, 1)
+    return F.when(offset != "", by_offset).when(date != "", date).otherwise(by_hash)
 
 
 def write_by_message_block(rows: DataFrame, path: str) -> None:

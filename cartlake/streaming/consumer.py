@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from cartlake import schema as S
@@ -36,6 +37,8 @@ from cartlake.session import spread
 
 CONSUMER_TRIGGER = "30 minutes"
 PARTITIONS = ["stream_id", "batch_id"]
+SUMMARY_TABLE = T.StructType().add("summary", "string").add("group_value", "string").add(
+    "total_amount", S.MONEY_SUM)
 
 
 def stream_id_of(checkpoint: str) -> str:
@@ -118,28 +121,23 @@ class ScanEntryConsumer:
 
         With ``summary_path`` they are stored per batch (each message lies in
         one batch, so summing the stored rows per group gives whole-input
-        totals) and shown from the stored partition; otherwise computed and
-        shown directly.
+        totals).
         """
-        summary = M.summary_report(M.scan_receipt_join(frame))
-        if self.summary_path:
-            _replace_batch(summary.select("*", *tag), self.summary_path)
-            summary = (frame.sparkSession.read.parquet(self.summary_path)
-                       .where((F.col("stream_id") == self.stream_id) & (F.col("batch_id") == batch_id))
-                       .select("summary", "group_value", "total_amount"))
-        if self.show_summaries:
-            self.show(summary)
-
-    def show(self, summary: DataFrame) -> None:
-        """Print each value summary, at most ``summary_rows`` rows, cells untruncated."""
-        summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+        summary = M.summary_report(M.scan_receipt_join(frame)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for kind in ("store", "product", "hour"):
-                (summary.where(F.col("summary") == kind).select("group_value", "total_amount")
-                 .show(self.summary_rows, truncate=False))
+            if self.summary_path:
+                _replace_batch(summary.select("*", *tag), self.summary_path)
+            if self.show_summaries:
+                self.show(summary)
         finally:
             summary.unpersist()
 
+    def show(self, summary: DataFrame) -> None:
+        """Print each value summary, at most ``summary_rows`` rows, cells untruncated."""
+        for kind in ("store", "product", "hour"):
+            (summary.where(F.col("summary") == kind).select("group_value", "total_amount")
+             .show(self.summary_rows, truncate=False))
+
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the streaming query; ``trigger`` defaults to every 30 minutes."""
         trigger = trigger or {"processingTime": CONSUMER_TRIGGER}
@@ -148,17 +146,17 @@ class ScanEntryConsumer:
                 .trigger(**trigger).start())
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A consumer table without its batch partition columns."""
-    return spark.read.parquet(path).select(*columns)
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A consumer table without its batch partition columns; empty if no batch had rows for it."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_scan_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, S.SCAN_COLUMNS)
+    return read_table(spark, path, S.SCAN_TABLE)
 
 
 def read_transaction_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, S.TRANSACTION_COLUMNS)
+    return read_table(spark, path, S.TRANSACTION_TABLE)
 
 
 def summary_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -167,5 +165,5 @@ def summary_totals(spark: SparkSession, path: str) -> DataFrame:
     A message lies in exactly one batch and every summary is a sum, so the sum
     over batches equals the summary of all messages.
     """
-    return (spark.read.parquet(path).groupBy("summary", "group_value")
+    return (read_table(spark, path, SUMMARY_TABLE).groupBy("summary", "group_value")
             .agg(F.sum("total_amount").cast(S.MONEY_SUM).alias("total_amount")))

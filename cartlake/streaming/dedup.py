@@ -1,66 +1,37 @@
-"""Drop re-sent payloads from a stream, with state bounded by a time horizon.
+"""Find re-sent payloads in a stream, whatever order and batches they arrive in.
 
-A message is a re-send when an earlier message (kept or not) had exactly the
-same payload and was published at most ``horizon`` before it. Spark's
-``dropDuplicatesWithinWatermark`` forgets a payload a fixed time after its
-first copy, so a chain of re-sends each within the horizon of the previous
-one would slip through; this operator instead remembers, per payload digest,
-the latest time it was seen, and drops the state once the watermark passes
-that time plus the horizon.
+A message is a re-send when an identical payload was published at most ``horizon``
+before it. The stream only appends a digest per message; which messages are first
+publications follows from the digests' publish times, so the answer does not depend on
+arrival order, and no state has to be kept or expired.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartlake.functions.text import sha256_hex
 
-OUTPUT_SCHEMA = "message_id string, published_at timestamp"
-STATE_SCHEMA = "last_seen_us long"
-
 
-def _dedup(horizon_us: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values(["published_us", "message_id"], kind="mergesort")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for ts in pdf["published_us"].tolist():
-            keep.append(last is None or ts - last > horizon_us)
-            last = ts if last is None else max(last, ts)
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last // 1000) + horizon_us // 1000 + 1)
-        out = pdf.loc[keep, ["message_id", "published_at"]]
-        if len(out):
-            yield out
-    return step
+def payload_digests(messages: DataFrame) -> DataFrame:
+    """Id, publish time and payload digest of each message (``value`` holds the payload)."""
+    return messages.select("message_id", "published_at", sha256_hex(F.col("value")).alias("digest"))
 
 
-def drop_resent(messages: DataFrame, horizon_seconds: int = 3600,
-                watermark: str = "1 hour") -> DataFrame:
-    """Messages that are not re-sends within ``horizon_seconds`` of an identical payload.
+def first_publications(digests: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+    """Messages without an identical payload in the ``horizon_seconds`` before them.
 
-    ``messages`` has ``message_id``, ``published_at`` and ``value`` (readable
-    payloads). Grouped by a SHA-256 digest of the payload so state keys stay
-    small whatever the payload size. Within a micro-batch copies are taken in
-    (published_at, message_id) order; across batches in arrival order, which
-    is publish order for copies on one partition.
+    Of copies published at the same time, the least message id counts as the earlier.
+    Copies are ordered within slots as long as the horizon and compared with the last
+    copy of the slot before, so a payload sent very often is spread over its slots.
     """
-    m = (messages.select("message_id", "published_at",
-                         sha256_hex(F.col("value")).alias("digest"),
-                         F.unix_micros("published_at").alias("published_us"))
-         .withWatermark("published_at", watermark))
-    return m.groupBy("digest").applyInPandasWithState(
-        _dedup(horizon_seconds * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    published, horizon = F.unix_micros("published_at"), horizon_seconds * 1_000_000
+    seen = digests.withColumn("slot", F.floor(published / horizon))
+    last = seen.groupBy("digest", (F.col("slot") + 1).alias("slot")).agg(
+        F.max("published_at").alias("slot_before"))
+    order = Window.partitionBy("digest", "slot").orderBy("published_at", "message_id")
+    before = F.coalesce(F.lag("published_at").over(order), "slot_before")
+    return (seen.join(last, ["digest", "slot"], "left").withColumn("before", before)
+            .where(F.col("before").isNull() | (published - F.unix_micros("before") > horizon))
+            .select("message_id", "published_at"))
