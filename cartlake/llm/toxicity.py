@@ -128,9 +128,10 @@ def train(labelled: DataFrame) -> CompressionModel:
     most = max([1, *sizes.values()])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     size = F.when(F.col("toxic") == 1, float(sizes.get(1, 1))).otherwise(float(sizes.get(0, 1)))
-    rows = (usable.where(drawn * size < DOCS_PER_CLASS).select("doc_id", "text", "toxic")
+    rows = (usable.where(drawn * size < DOCS_PER_CLASS).select(
+        "doc_id", "text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("part"))
             .orderBy("doc_id", "text").toPandas())
-    part = np.arange(len(rows)) % 3 == 0
+    part = rows["part"].to_numpy(bool)
     toxic = rows["toxic"].to_numpy(float)
     texts = rows["text"].to_numpy(object)
     model = CompressionModel(texts[~part & (toxic == 1)].tolist(), texts[~part & (toxic == 0)].tolist())
