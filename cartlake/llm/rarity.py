@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 20
+BUCKETS = 1 << 18
 
 
 def bucket_of(values: np.ndarray) -> np.ndarray:
@@ -21,7 +21,7 @@ def bucket_of(values: np.ndarray) -> np.ndarray:
 
 
 def collect_counts(partial: DataFrame) -> np.ndarray:
-    """Sum (bucket, n) rows into an array of BUCKETS counts on the driver (4 MB)."""
+    """Sum (bucket, n) rows into an array of BUCKETS counts on the driver (1 MB)."""
     rows = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(BUCKETS, np.uint32)
     counts[rows["bucket"].to_numpy(np.int64)] = np.minimum(rows["n"].to_numpy(np.int64), 0xFFFFFFFF)
