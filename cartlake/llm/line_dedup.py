@@ -10,9 +10,13 @@ Words are ordered from rare to common. Two similar lines share one of the first
 room for enough common words (positional filter), and have similar sizes (length
 filter). Pairs that pass are verified on their whole word sets.
 
-Equal word sets are collapsed to their earliest line before the join. In the
-join, a line is first compared with the earliest line of each inverted list;
-only lines that found no match there meet the other earlier lines of the list.
+Equal word sets are collapsed to their earliest line before the join. Each line
+carries 128 parity bits of its words: sets that differ in d words differ in at most
+d bits, which rules out most pairs in the join without loss (bitmap filter).
+
+Where more than ``LONG_LIST`` lines share a rare word, they are first compared with
+the earliest of them. Lines removed by that need no other partner, so large groups
+of near copies never expand into all their pairs.
 """
 
 from __future__ import annotations
@@ -30,8 +34,11 @@ from cartlake.llm import bit_table, hashing, rarity
 from cartlake.session import checkpoint_root, new_work_dir
 
 MIN_WORDS = 5
+LONG_LIST = 256
+#: Rarest words of a line under which long lists are looked for.
+LEADING_WORDS = 3
 #: Stands for a word that occurs once in all texts and so cannot be shared.
-UNSHARED = np.uint64(0)
+UNSHARED = 0
 NEWLINE = np.arange(256) == 10
 
 
@@ -65,10 +72,18 @@ class _Lines:
         self.rows = rows[first[enough]]
         self.numbers = line[first[enough]] - before[self.rows]
 
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values, out=total[1:])
-        return (total[self.ends] - total[self.starts]).view(np.int64)
+    def sums(self) -> pa.Array:
+        total = np.zeros(len(self.values) + 1, np.uint64)
+        np.cumsum(self.values, out=total[1:])
+        return pa.array((total[self.ends] - total[self.starts]).view(np.int64))
+
+    def parities(self, half: int) -> pa.Array:
+        """Parity of the number of words that fall on each of 64 of the 128 bits."""
+        place = self.values >> np.uint64(57)
+        bits = np.where(place >> np.uint64(6) == half,
+                        np.uint64(1) << (place & np.uint64(63)), np.uint64(0))
+        found = np.bitwise_xor.reduceat(bits, self.starts) if len(self.starts) else bits
+        return pa.array(found.view(np.int64))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +98,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefixes(counts: np.ndarray, percent: int):
-    """Digest, size and rarest words of each line."""
+    """Size, digest, parity bits and rarest words (as 32-bit hashes) of each line."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
             lines = _Lines(batch)
@@ -91,16 +106,16 @@ def _prefixes(counts: np.ndarray, percent: int):
             ordered = lines.values[rarity.rare_first(counts, lines.values, owner)]
             length = lines.sizes - -(-percent * lines.sizes // 100) + 1
             at = np.arange(len(ordered)) - lines.starts[owner]
-            ordered = np.where(counts[rarity.bucket_of(ordered)] > 1, ordered, UNSHARED)
+            short = (ordered >> np.uint64(20)).astype(np.uint32).view(np.int32)
+            short = np.where(counts[rarity.bucket_of(ordered)] > 1, short, np.int32(UNSHARED))
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate(([0], np.cumsum(length))).astype(np.int32)),
-                pa.array(ordered[at < length[owner]].view(np.int64)))
+                pa.array(short[at < length[owner]]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(lines.rows)),
                  pa.array(lines.numbers.astype(np.int32)), pa.array(lines.sizes.astype(np.int32)),
-                 pa.array(lines.sums(lines.values)),
-                 pa.array(lines.sums(hashing.mix(lines.values ^ np.uint64(hashing.BASE)))), lists],
-                ["doc_id", "line", "n", "digest_a", "digest_b", "prefix"])
+                 lines.sums(), lines.parities(0), lines.parities(1), lists],
+                ["doc_id", "line", "n", "digest", "low", "high", "prefix"])
     return prefixes
 
 
@@ -123,21 +138,65 @@ def _word_sets(wanted: np.ndarray):
     return sets
 
 
-def _at(doc: str, line: str) -> Column:
-    return F.struct(F.col(doc).alias("doc_id"), F.col(line).alias("line"))
-
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written as columns to the shared folder and read back."""
+    folder = new_work_dir(rows.sparkSession, "lines")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def _earlier(rows: DataFrame) -> DataFrame:
+    """The same columns under names for the earlier line of a pair."""
+    return rows.toDF(*(c if c == "word" else f"earlier_{c}" for c in rows.columns))
+
+
+def _may_match(percent: int) -> Column:
+    """Order, length filter and bitmap filter. A negative ``n`` matches nothing."""
+    n, m = F.col("n"), F.abs("earlier_n")
+    differing = (F.bit_count(F.col("low").bitwiseXOR(F.col("earlier_low")))
+                 + F.bit_count(F.col("high").bitwiseXOR(F.col("earlier_high"))))
+    return (((F.col("earlier_doc_id") < F.col("doc_id"))
+             | ((F.col("earlier_doc_id") == F.col("doc_id")) & (F.col("earlier_line") < F.col("line"))))
+            & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+            & ((100 + percent) * differing <= (100 - percent) * (n + m)))
+
+
+def _room(percent: int) -> Column:
+    """Positional filter: the words from the shared one on, and those before it, must suffice."""
+    n, m = F.col("n"), F.abs("earlier_n")
+    ahead = F.least(n - F.col("place"), m - F.col("earlier_place"))
+    before = F.least("place", "earlier_place")
+    return (100 + percent) * (ahead + before) >= percent * (n + m)
+
+
+def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, line) of the later lines that are similar enough to their partner."""
+    pairs = pairs.select("doc_id", "line", "earlier_doc_id", "earlier_line").distinct().checkpoint()
+    if pairs.isEmpty():
+        return pairs.select("doc_id", "line")
+    ends = pairs.select("doc_id", "line").unionByName(
+        pairs.select(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line").alias("line")))
+    wanted = bit_table.build(ends.withColumn("line", F.col("line").cast("long")))
+    sets = _stored(texts.mapInArrow(_word_sets(wanted), "doc_id long, line int, words array<long>"))
+    common = F.size(F.array_intersect("words", "earlier_words"))
+    return (pairs.join(sets, ["doc_id", "line"])
+            .join(_earlier(sets), ["earlier_doc_id", "earlier_line"])
+            .withColumn("common", common)
+            .where(100 * F.col("common")
+                   >= percent * (F.size("words") + F.size("earlier_words") - F.col("common")))
+            .select("doc_id", "line").distinct().checkpoint())
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Later lines of the pairs that are similar enough."""
-    def side(x: str) -> DataFrame:
-        return sets.select(_at("doc_id", "line").alias(x), F.col("words").alias(f"{x}_words"))
 
-    common = F.size(F.array_intersect("later_words", "earlier_words"))
-    return (pairs.join(side("later"), "later").join(side("earlier"), "earlier")
-            .withColumn("common", common)
-            .where(100 * F.col("common") >= percent
-                   * (F.size("later_words") + F.size("earlier_words") - F.col("common")))
-            .select("later").distinct())
+def _near_list_heads(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Lines of long lists that are similar to the earliest line of their list."""
+    leading = classes.select(F.explode(F.slice("prefix", 1, LEADING_WORDS)).alias("word"),
+                             "doc_id", "line", "n", "low", "high").where(F.col("word") != UNSHARED)
+    long = (leading.groupBy("word").agg(F.count(F.lit(1)).alias("members"))
+            .where(F.col("members") > LONG_LIST).select("word").checkpoint())
+    members = leading.join(long, "word", "left_semi")
+    heads = (members.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "low", "high")).alias("h"))
+             .select("word", "h.*").checkpoint())
+    return _verified(texts, leading.join(_earlier(heads), "word").where(_may_match(percent)), percent)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -147,51 +206,27 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                                                     F.col("text").cast("string").alias("text"))
     counts = rarity.collect_counts(
         texts.select("text").mapInArrow(_word_counts, "bucket long, n long"))
-    lines = texts.mapInArrow(
-        _prefixes(counts, percent), "doc_id long, line int, n int, digest_a long, digest_b long, "
-                                    "prefix array<long>").checkpoint()
-    classes = (lines.groupBy("digest_a", "digest_b")
-               .agg(F.min(_at("doc_id", "line")).alias("at"), F.first("n").alias("n"),
-                    F.first("prefix").alias("prefix")))
-    listed = (classes.select(F.posexplode("prefix").alias("place", "word"), "at", "n")
-              .where(F.col("word") != int(UNSHARED)).repartition("word"))
-    shared = listed.groupBy("word").agg(F.min("at").alias("head"), F.count(F.lit(1)).alias("members"))
-    folder = new_work_dir(docs.sparkSession, "line-lists")
-    # Written as columns: these lists are the largest intermediate data.
-    (listed.join(shared.where("members > 1").select("word", F.col("members") > 2, "head")
-                 .toDF("word", "more", "head"), "word")
-     .withColumn("is_head", F.col("at") == F.col("head")).drop("head").write.parquet(folder))
-    listed = docs.sparkSession.read.parquet(folder)
-
-    def passes(n: str, place: str, other_n: str, other_place: str) -> Column:
-        """Length filter, then positional filter: the words still ahead must suffice."""
-        a, b = F.col(n), F.col(other_n)
-        ahead = F.least(a - F.col(place), b - F.col(other_place))
-        before = F.least(F.col(place), F.col(other_place))
-        return ((100 * F.least(a, b) >= percent * F.greatest(a, b))
-                & ((100 + percent) * (ahead + before) >= percent * (a + b)))
-
-    def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Later lines that are similar to an earlier one in the same list."""
-        earlier = earlier.select("word", F.col("at").alias("earlier"), F.col("n").alias("m"),
-                                 F.col("place").alias("spot"))
-        pairs = (later.select("word", F.col("at").alias("later"), "n", "place").join(earlier, "word")
-                 .where((F.col("earlier") < F.col("later")) & passes("n", "place", "m", "spot"))
-                 .select("later", "earlier").distinct().checkpoint())
-        ends = pairs.select(F.explode(F.array("later", "earlier")).alias("at"))
-        wanted = bit_table.build(ends.select("at.doc_id", F.col("at.line").cast("long").alias("line")))
-        sets = texts.mapInArrow(_word_sets(wanted), "doc_id long, line int, words array<long>")
-        return _verified(pairs, sets.checkpoint(), percent).checkpoint()
-
-    similar = matched(listed.where("not is_head"), listed.where("is_head"))
-    others = listed.where("more and not is_head")
-    undecided = others.join(similar, F.col("at") == F.col("later"), "left_anti")
-    similar = similar.unionByName(matched(undecided, others)).distinct()
-    firsts = (classes.select("digest_a", "digest_b", "at")
-              .join(similar.withColumn("similar", F.lit(True)), F.col("at") == F.col("later"), "left"))
-    return (lines.select("doc_id", "line", "digest_a", "digest_b")
-            .join(firsts, ["digest_a", "digest_b"])
-            .where(F.col("similar") | (_at("doc_id", "line") != F.col("at")))
+    lines = _stored(texts.mapInArrow(
+        _prefixes(counts, percent), "doc_id long, line int, n int, digest long, low long, high long, "
+                                    "prefix array<int>"))
+    same_words = ["digest", "low", "high"]
+    classes = _stored(lines.groupBy(*same_words)
+                      .agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("n").alias("n"),
+                           F.first("prefix").alias("prefix"))
+                      .select("at.*", "n", *same_words, "prefix"))
+    similar = _near_list_heads(texts, classes, percent)
+    # A line that is to be removed gets a negative size: it can still be the earlier one of a
+    # pair. So both sides of the join read the same rows, which are shuffled once.
+    listed = (classes.join(similar.withColumn("found", F.lit(True)), ["doc_id", "line"], "left")
+              .select("doc_id", "line", F.when(F.col("found"), -F.col("n")).otherwise(F.col("n")).alias("n"),
+                      "low", "high", F.posexplode("prefix").alias("place", "word"))
+              .where(F.col("word") != UNSHARED))
+    pairs = listed.join(_earlier(listed), "word").where(_may_match(percent) & _room(percent))
+    similar = similar.unionByName(_verified(texts, pairs, percent)).withColumn("found", F.lit(True))
+    firsts = (classes.select(*same_words, F.struct("doc_id", "line").alias("at"))
+              .join(similar.select(F.struct("doc_id", "line").alias("at"), "found"), "at", "left"))
+    return (lines.select("doc_id", "line", *same_words).join(firsts, same_words)
+            .where(F.col("found") | (F.struct("doc_id", "line") != F.col("at")))
             .select("doc_id", "line"))
 
 
