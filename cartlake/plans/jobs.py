@@ -427,9 +427,8 @@ def rekey_messages_by_store(spark, d):
 def scan_entry_publisher(spark, d):
     """Records for the scan topic: one per uploaded file, constant key, body unchanged."""
     landing = read_table(spark, d, "landing_payloads")
-    return landing.select(F.col("file_path").alias("source_path"),
-                          F.lit(B.DEFAULT_TOPIC).alias("topic"),
-                          F.lit(B.LEGACY_KEY).alias("key"), F.col("body").alias("value"))
+    return B.encode(landing.withColumn("key", F.lit(B.LEGACY_KEY)), "key", "body", B.DEFAULT_TOPIC,
+                    keep={"file_path": "source_path"}).select("source_path", "topic", "key", "value")
 
 
 # ---- approximate ---------------------------------------------------------
@@ -586,8 +585,8 @@ def repair_replayed_appends(spark, d):
                                 "product_transactions")
     scans, lines = spark.table(scan_table), spark.table(line_table)
     report_path = new_work_dir(spark, "repair-report")
-    RP.repair_report(scans, lines).write.parquet(report_path)
     fixed_scans, fixed_lines = RP.repair(scans, lines)
+    RP.repair_report(scans, lines, fixed_scans, fixed_lines).write.parquet(report_path)
     TB.replace_table(spark, scan_table, fixed_scans)
     TB.replace_table(spark, line_table, fixed_lines)
     return spark.read.parquet(report_path)

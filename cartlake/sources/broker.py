@@ -62,13 +62,18 @@ def decode_stored(records: DataFrame) -> DataFrame:
                   key="msg_key", value="msg_value", timestamp="published_at")
 
 
-def encode(df: DataFrame, key: str | None, value: str, topic: str | None = None) -> DataFrame:
-    """Kafka sink rows: ``key`` and ``value`` as text, optional ``topic`` column."""
+def encode(df: DataFrame, key: str | None, value: str, topic: str | None = None,
+           keep: dict[str, str] | None = None) -> DataFrame:
+    """Records for ``publish``: ``key`` and ``value`` as text, optional ``topic`` column.
+
+    ``keep`` names further columns to carry along, with their new names; the Kafka sink
+    ignores them.
+    """
     cols = [F.col(key).cast("string").alias("key") if key else F.lit(None).cast("string").alias("key"),
             F.col(value).cast("string").alias("value")]
     if topic:
         cols.append(F.lit(topic).alias("topic"))
-    return df.select(*cols)
+    return df.select(*(F.col(c).alias(name) for c, name in (keep or {}).items()), *cols)
 
 
 def publish(records: DataFrame, bootstrap_servers: str, topic: str | None = None) -> None:

@@ -84,6 +84,30 @@ def test_repair_halves_only_replayed_messages(spark):
     assert Counter(r.message_id for r in fixed_l.collect()) == {"a": 1, "b": 2}
 
 
+def test_repair_pairs_copies_that_differ_by_a_null(spark):
+    cols = ("message_id string, event_pos int, store_id int, added boolean, ean bigint, "
+            "product_name string, scanned_at timestamp")
+    t = dt.datetime(2026, 1, 1)
+    full, thin = ("a", 0, 1, True, 5, "v", t), ("a", 0, 1, True, None, "v", t)
+    twice = [("a", 0, 1, True, n, "x", t) for n in (1, 2)] * 2
+    # In "b" one scan lacks its barcode, but nothing else is stored twice.
+    other = [("b", 0, 1, True, 5, "v", t), ("b", 0, 1, True, None, "v", t)]
+    scans = spark.createDataFrame([full, thin, *twice, *other], cols)
+    lines = spark.createDataFrame([("a", 0, 1, 5, None, 1)] * 3,
+                                  "message_id string, event_pos int, store_id int, ean bigint, "
+                                  "amount decimal(18,2), quantity int")
+    fixed_scans, fixed_lines = repair.repair(scans, lines)
+    assert Counter(tuple(r) for r in fixed_scans.select(*scans.columns).collect()) == Counter(
+        [full, *twice[:2], *other])
+    assert fixed_lines.count() == 3
+
+
+def test_repair_job_reports_halved_messages(spark, sf01):
+    report = jobs.repair_replayed_appends(spark, sf01).collect()
+    assert all(r.rows_before == 2 * r.rows_after for r in report)
+    assert report or sf01.endswith("odd")
+
+
 def test_parse_with_schema(spark, sf01, m):
     model, _pdf = m
     got = jobs.parse_with_schema(spark, sf01, 3).collect()
