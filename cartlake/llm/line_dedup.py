@@ -150,15 +150,18 @@ def _earlier(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(c if c == "word" else f"earlier_{c}" for c in rows.columns))
 
 
+def _differing_bits() -> Column:
+    return (F.bit_count(F.col("low").bitwiseXOR(F.col("earlier_low")))
+            + F.bit_count(F.col("high").bitwiseXOR(F.col("earlier_high"))))
+
+
 def _may_match(percent: int) -> Column:
     """Order, length filter and bitmap filter. A negative ``n`` matches nothing."""
     n, m = F.col("n"), F.abs("earlier_n")
-    differing = (F.bit_count(F.col("low").bitwiseXOR(F.col("earlier_low")))
-                 + F.bit_count(F.col("high").bitwiseXOR(F.col("earlier_high"))))
     return (((F.col("earlier_doc_id") < F.col("doc_id"))
              | ((F.col("earlier_doc_id") == F.col("doc_id")) & (F.col("earlier_line") < F.col("line"))))
             & (100 * F.least(n, m) >= percent * F.greatest(n, m))
-            & ((100 + percent) * differing <= (100 - percent) * (n + m)))
+            & ((100 + percent) * _differing_bits() <= (100 - percent) * (n + m)))
 
 
 def _room(percent: int) -> Column:
@@ -170,21 +173,31 @@ def _room(percent: int) -> Column:
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, line) of the later lines that are similar enough to their partner."""
-    pairs = pairs.select("doc_id", "line", "earlier_doc_id", "earlier_line").distinct().checkpoint()
+    """(doc_id, line) of the later lines that are similar enough to an earlier one.
+
+    Each line is compared with the partner whose parity bits are closest; only lines
+    that this does not settle are compared with their other partners.
+    """
+    later, earlier = ["doc_id", "line"], ["earlier_doc_id", "earlier_line"]
+    pairs = pairs.select(*later, *earlier, _differing_bits().alias("bits")).distinct().checkpoint()
     if pairs.isEmpty():
-        return pairs.select("doc_id", "line")
-    ends = pairs.select("doc_id", "line").unionByName(
-        pairs.select(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line").alias("line")))
+        return pairs.select(later)
+    ends = pairs.select(later).unionByName(pairs.select(earlier).toDF(*later))
     wanted = bit_table.build(ends.withColumn("line", F.col("line").cast("long")))
     sets = _stored(texts.mapInArrow(_word_sets(wanted), "doc_id long, line int, words array<long>"))
-    common = F.size(F.array_intersect("words", "earlier_words"))
-    return (pairs.join(sets, ["doc_id", "line"])
-            .join(_earlier(sets), ["earlier_doc_id", "earlier_line"])
-            .withColumn("common", common)
-            .where(100 * F.col("common")
-                   >= percent * (F.size("words") + F.size("earlier_words") - F.col("common")))
-            .select("doc_id", "line").distinct().checkpoint())
+
+    def similar(compared: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("words", "earlier_words"))
+        return (compared.join(sets, later).join(_earlier(sets), earlier)
+                .withColumn("common", common)
+                .where(100 * F.col("common")
+                       >= percent * (F.size("words") + F.size("earlier_words") - F.col("common")))
+                .select(later).distinct().checkpoint())
+
+    closest = pairs.groupBy(later).agg(F.min(F.struct("bits", *earlier)).alias("to"))
+    settled = similar(closest.select(*later, "to.earlier_doc_id", "to.earlier_line"))
+    others = pairs.join(closest.select(*later, "to.*"), [*later, "bits", *earlier], "left_anti")
+    return settled.unionByName(similar(others.join(settled, later, "left_anti")))
 
 
 def _near_list_heads(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
