@@ -182,7 +182,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     pairs = pairs.select(*later, *earlier, _differing_bits().alias("bits")).distinct().checkpoint()
     if pairs.isEmpty():
         return pairs.select(later)
-    ends = pairs.select(later).unionByName(pairs.select(earlier).toDF(*later))
+    ends = pairs.select(later).unionByName(pairs.select(earlier).toDF(*later)).distinct()
     wanted = bit_table.build(ends.withColumn("line", F.col("line").cast("long")))
     sets = _stored(texts.mapInArrow(_word_sets(wanted), "doc_id long, line int, words array<long>"))
 
