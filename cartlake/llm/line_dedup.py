@@ -2,13 +2,13 @@
 
 A line is the set of its distinct lower-cased words. It is removed when an
 earlier line, by (doc_id, line number), has a Jaccard similarity of 0.8 or more,
-whether or not that earlier line stays. Lines with fewer than ``MIN_WORDS``
-distinct words (headings, markup, short answers) are never removed.
+whether or not that earlier line stays. Lines without words are never removed.
 
 Words are ordered from rare to common. Two similar lines share one of the first
 ``n - ceil(0.8 n) + 1`` words of each (prefix filter), at positions that leave
 room for enough common words (positional filter), and have similar sizes (length
-filter). Pairs that pass are verified on their whole word sets.
+filter). Pairs that pass are verified on their whole word sets. Lines so short that
+one word more or less makes them dissimilar repeat only equal sets and need no prefix.
 
 Equal word sets are collapsed to their earliest line before the join. Each line
 carries 128 parity bits of its words: sets that differ in d words differ in at most
@@ -33,7 +33,6 @@ from pyspark.sql.types import StringType
 from cartlake.llm import bit_table, hashing, rarity
 from cartlake.session import checkpoint_root, new_work_dir
 
-MIN_WORDS = 5
 LONG_LIST = 256
 #: Rarest words of a line under which long lists are looked for.
 LEADING_WORDS = 3
@@ -43,7 +42,7 @@ NEWLINE = np.arange(256) == 10
 
 
 class _Lines:
-    """Distinct word hashes of every line with enough words in a batch of texts."""
+    """Distinct word hashes of every line with words in a batch of texts."""
 
     def __init__(self, batch: pa.RecordBatch):
         data, offsets = hashing.text_bytes(batch.column("text"))
@@ -62,15 +61,11 @@ class _Lines:
         values, line, rows = values[new], line[new], rows[new]
         first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1]))) if len(line) \
             else np.empty(0, np.int64)
-        sizes = np.diff(np.concatenate((first, [len(line)])))
-        enough = sizes >= MIN_WORDS
-        keep = np.repeat(enough, sizes)
-        self.values = values[keep]
-        self.sizes = sizes[enough]
-        self.ends = np.cumsum(self.sizes)
-        self.starts = self.ends - self.sizes
-        self.rows = rows[first[enough]]
-        self.numbers = line[first[enough]] - before[self.rows]
+        self.values = values
+        self.starts, self.ends = first, np.concatenate((first[1:], [len(line)]))[:len(first)]
+        self.sizes = self.ends - self.starts
+        self.rows = rows[first]
+        self.numbers = line[first] - before[self.rows]
 
     def sums(self) -> pa.Array:
         total = np.zeros(len(self.values) + 1, np.uint64)
@@ -104,7 +99,8 @@ def _prefixes(counts: np.ndarray, percent: int):
             lines = _Lines(batch)
             owner = np.repeat(np.arange(len(lines.sizes)), lines.sizes)
             ordered = lines.values[rarity.rare_first(counts, lines.values, owner)]
-            length = lines.sizes - -(-percent * lines.sizes // 100) + 1
+            length = np.where(100 * lines.sizes < percent * (lines.sizes + 1), 0,
+                              lines.sizes - -(-percent * lines.sizes // 100) + 1)
             at = np.arange(len(ordered)) - lines.starts[owner]
             short = (ordered >> np.uint64(20)).astype(np.uint32).view(np.int32)
             short = np.where(counts[rarity.bucket_of(ordered)] > 1, short, np.int32(UNSHARED))

@@ -85,8 +85,8 @@ def test_repeated_lines_match_all_pairs(docs, empty):
         kept = []
         for line in (text or "").split("\n"):
             words = set(words_of(line))
-            gone = len(words) >= 5 and any(100 * len(words & s) >= 80 * len(words | s) for s in seen)
-            seen += [words] if len(words) >= 5 else []
+            gone = bool(words) and any(100 * len(words & s) >= 80 * len(words | s) for s in seen)
+            seen += [words] if words else []
             kept += [] if gone else [line]
         want[i] = None if text is None else "\n".join(kept)
     found = line_dedup.remove_repeated_lines(docs).collect()
@@ -95,6 +95,14 @@ def test_repeated_lines_match_all_pairs(docs, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_and_unspaced_lines_are_removed_too(spark):
+    rows = [(1, "Menu\n同じ行は一度だけ残す\na b c\n\np q r s"), (2, "menu\na b c d\n\np q r s t\nnew"),
+            (3, "同じ行は一度だけ残す\nc b a\nx y\n  \nq r s t")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found.collect()} == {
+        1: (rows[0][1], 0), 2: ("a b c d\n\nnew", 2), 3: ("x y\n  ", 3)}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(50)] + [(7, 7), (None, 1)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
