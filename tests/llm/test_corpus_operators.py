@@ -79,6 +79,14 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_dedup.deduplicate(docs).columns == docs.columns
 
 
+def test_pipeline_drops_copies_of_four_fifths_similarity(spark):
+    # Each change touches five of the 296 shingles: 266 of 326 (0.82) and 246 of 346 (0.71) stay common.
+    rows = [(1, BASE), (2, edited(BASE, range(20, 80, 10))), (3, edited(BASE, range(100, 200, 10)))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, texts, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
 def test_repeated_lines_match_all_pairs(docs, empty):
     seen, want = [], {}
     for i, text in enumerate(ODD_TEXTS):
