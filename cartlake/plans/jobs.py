@@ -13,6 +13,7 @@ folder below the cluster's checkpoint root and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import time
 
@@ -747,8 +748,15 @@ def event_time_hourly_totals(spark, d):
 
 
 def watermarked_hourly_totals(spark, d):
-    """Hourly store totals with a two-hour watermark; later records dropped."""
+    """Hourly store totals with a two-hour watermark; later records dropped.
+
+    Receipts dated ahead of their publish time are stored apart, and a warning tells where.
+    """
     sales = ST.receipt_sales(B.decode_stored(record_stream(spark, d)))
+    ahead = _stream_to_table(spark, ST.receipts_dated_ahead(sales), "receipts-dated-ahead", "append")
+    if n := ahead.count():
+        logging.getLogger(__name__).warning("%d receipts dated ahead of their publish time are in %s",
+                                            n, os.path.dirname(ahead.inputFiles()[0]))
     return _stream_to_table(spark, ST.hourly_windows(sales, "2 hours"), "hourly-wm", "append")
 
 

@@ -7,7 +7,7 @@ receipt rather than one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake import schema as S
@@ -15,15 +15,18 @@ from cartlake.functions import rules as R
 from cartlake.operators import events as E
 from cartlake.operators.receipts import _sum_valid
 
+#: How far a device clock may run ahead of the publish time.
+CLOCK_TOLERANCE = "1 hour"
+
 
 def receipt_sales(messages: DataFrame) -> DataFrame:
     """Per event with receipt lines: store, receipt time (FinalReceipt only), value and lines."""
-    ev = E.explode_events(E.with_events(messages.select("message_id", "value"),
-                                        event_schema=S.SALES_VIEW))
+    ev = E.explode_events(E.with_events(messages.select("message_id", "published_at", "value"),
+                                        event_schema=S.SALES_VIEW), ["message_id", "published_at"])
     p = F.col("p")
     entities = p["finalReceipt"]["entities"]
     return ev.where(F.size(entities) > 0).select(
-        "message_id", "event_pos",
+        "message_id", "event_pos", "published_at",
         R.int_rule(p["storeId"]).alias("store_id"),
         F.when(p["trackingType"] == "FinalReceipt",
                R.epoch_ms_to_timestamp(p["timestamp"])).alias("receipt_at"),
@@ -39,16 +42,28 @@ def running_totals(sales: DataFrame) -> DataFrame:
         F.sum("n_lines").cast("bigint").alias("n_lines"))
 
 
+def _dated_ahead() -> Column:
+    limit = F.col("published_at") + F.expr(f"INTERVAL {CLOCK_TOLERANCE}")
+    return F.coalesce(F.col("receipt_at") > limit, F.lit(False))
+
+
+def receipts_dated_ahead(sales: DataFrame) -> DataFrame:
+    """Receipts dated more than ``CLOCK_TOLERANCE`` after their message was published."""
+    return sales.where(_dated_ahead())
+
+
 def hourly_windows(sales: DataFrame, watermark: str | None = None) -> DataFrame:
     """Count-once value and receipts per store and UTC clock hour of the receipt.
 
     Without ``watermark`` every window stays open, so late records of any age
     still count. With it (for example ``"2 hours"``), a window is finalised and
     emitted once the watermark passes its end, and later records are dropped.
+    Receipts that :func:`receipts_dated_ahead` returns are then left out, since one
+    wrong clock would close the windows of all others.
     """
     s = sales.where(F.col("store_id").isNotNull() & F.col("receipt_at").isNotNull())
     if watermark:
-        s = s.withWatermark("receipt_at", watermark)
+        s = s.where(~_dated_ahead()).withWatermark("receipt_at", watermark)
     return s.groupBy("store_id", F.window("receipt_at", "1 hour").alias("w")).agg(
         F.sum("amount").cast(S.MONEY_SUM).alias("total_amount"),
         F.count(F.lit(1)).alias("n_receipts"),

@@ -15,8 +15,8 @@ from cartlake.sources import broker as B
 from cartlake.streaming import totals as ST
 
 
-def _receipt(hour, minute, amount):
-    t = dt.datetime(2026, 3, 2, hour, minute, tzinfo=dt.timezone.utc)
+def _receipt(hour, minute, amount, year=2026):
+    t = dt.datetime(year, 3, 2, hour, minute, tzinfo=dt.timezone.utc)
     ms = int(t.timestamp() * 1000)
     return json.dumps({"properties": {"storeId": "000042", "trackingType": "FinalReceipt",
                                       "timestamp": ms,
@@ -53,3 +53,26 @@ def test_late_record_is_dropped(spark):
         spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder))))
     totals = {r.window_start: r.total_amount for r in unbounded.collect()}
     assert totals[dt.datetime(2026, 3, 2, 10)] == 5
+
+
+def test_receipt_from_the_future_closes_no_window(spark):
+    folder, out = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="wm-out-")
+    schema = ("message_id string, topic string, kafka_partition int, kafka_offset bigint, "
+              "published_at timestamp, msg_key string, msg_value string")
+    # Made-up receipts; the first comes from a device whose clock is wrong.
+    receipts = [_receipt(9, 0, "9.00", 2100), _receipt(10, 0, "1.00"), _receipt(14, 30, "2.00")]
+    for i, receipt in enumerate(receipts):
+        row = [(f"scan_entry-0-{i}", "scan_entry", 0, i, dt.datetime(2026, 3, 2, 15), None, receipt)]
+        spark.createDataFrame(row, schema).coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+        time.sleep(1.1)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(folder))
+    windows = ST.hourly_windows(ST.receipt_sales(B.decode_stored(stream)), "2 hours")
+    (windows.writeStream.outputMode("append").format("parquet")
+     .option("checkpointLocation", os.path.join(out, "ckpt")).trigger(availableNow=True)
+     .start(os.path.join(out, "data")).awaitTermination())
+    rows = spark.read.parquet(os.path.join(out, "data")).collect()
+    assert [(r.window_start, r.total_amount) for r in rows] == [(dt.datetime(2026, 3, 2, 10), 1)]
+    stored = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    ahead = ST.receipts_dated_ahead(ST.receipt_sales(B.decode_stored(stored))).collect()
+    assert [r.message_id for r in ahead] == ["scan_entry-0-0"]
