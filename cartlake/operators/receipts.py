@@ -202,6 +202,24 @@ def sold_lines(messages: DataFrame) -> DataFrame:
         R.int_rule(F.col("l.quantity")).alias("quantity"))
 
 
+def shopper_products(messages: DataFrame) -> DataFrame:
+    """``user_id`` and ``ean`` of every line of FinalReceipt events that has both."""
+    ev = E.explode_events(E.with_events(messages, event_schema=S.SHOPPER_PRODUCTS_VIEW))
+    p = F.col("p")
+    eans = F.array_distinct(F.transform(p["finalReceipt"]["entities"], lambda l: R.long_rule(l["ean"])))
+    return (ev.where((p["trackingType"] == "FinalReceipt") & p["userId"].isNotNull())
+            .select(p["userId"].alias("user_id"), F.explode(eans).alias("ean"))
+            .where(F.col("ean").isNotNull()))
+
+
+def priced_lines(sold: DataFrame) -> DataFrame:
+    """The :func:`sold_lines` whose unit price, store and time are known, with ``unit_price``."""
+    unit = F.round(F.col("amount") / F.col("quantity"), 2).cast(S.MONEY)
+    return sold.where(F.col("store_id").isNotNull() & F.col("ean").isNotNull()
+                      & F.col("amount").isNotNull() & (F.col("quantity") >= 1)
+                      & F.col("receipt_at").isNotNull()).withColumn("unit_price", unit)
+
+
 def unit_price_changes(sold: DataFrame) -> DataFrame:
     """Every change of a product's unit price in a store over time.
 
@@ -212,12 +230,8 @@ def unit_price_changes(sold: DataFrame) -> DataFrame:
     price is then compared with the previous hour's last price on one summary
     row per hour (bounded by time, not by line count).
     """
-    l = sold.where(F.col("store_id").isNotNull() & F.col("ean").isNotNull()
-                   & F.col("amount").isNotNull() & (F.col("quantity") >= 1)
-                   & F.col("receipt_at").isNotNull())
-    unit = F.round(F.col("amount") / F.col("quantity"), 2).cast(S.MONEY)
-    j = l.select("store_id", "ean", "receipt_at", unit.alias("unit_price"),
-                 F.date_trunc("hour", "receipt_at").alias("bucket"))
+    j = priced_lines(sold).select("store_id", "ean", "receipt_at", "unit_price",
+                                  F.date_trunc("hour", "receipt_at").alias("bucket"))
     key = ["store_id", "ean"]
     w = Window.partitionBy(*key, "bucket").orderBy("receipt_at", "unit_price")
     inside = (j.select(*key, F.col("receipt_at").alias("changed_at"),

@@ -32,10 +32,14 @@ from cartlake.operators import events as E
 from cartlake.operators import matching as M
 from cartlake.operators import models as ML
 from cartlake.operators import offsets as O
+from cartlake.operators import prices as P
 from cartlake.operators import receipts as RC
 from cartlake.operators import repair as RP
+from cartlake.operators import routes as RT
+from cartlake.operators import sales as SL
+from cartlake.operators import shoppers as SH
 from cartlake.operators import validate as V
-from cartlake.session import checkpoint_root, new_work_dir, spread, use_utc
+from cartlake.session import apply_rules, checkpoint_root, new_work_dir, spread
 from cartlake.sinks import tables as TB
 from cartlake.sources import broker as B
 from cartlake.sources import landing as L
@@ -46,11 +50,13 @@ from cartlake.streaming import totals as ST
 
 CONSUMER_GROUP = "retail_scan"
 MAX_DELAY_SECONDS = 3600
+#: Setting with the bootstrap servers to publish to; without it, publishing jobs only return their records.
+BROKER_SETTING = "spark.cartlake.broker"
 AS_OF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    use_utc(spark)
+    apply_rules(spark)
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
@@ -343,8 +349,23 @@ def unit_price_changes(spark, d):
     return RC.unit_price_changes(RC.sold_lines(messages(spark, d)))
 
 
+def price_change_effects(spark, d):
+    """Each product's weekly price changes with the sales of the four weeks before and after."""
+    return P.price_change_effects(RC.sold_lines(messages(spark, d)))
+
+
+def shopper_retention_cohorts(spark, d):
+    """Shoppers who started in a month and came back in each later month."""
+    return SH.retention_cohorts(_headers(spark, d))
+
+
 # ---- carts ---------------------------------------------------------------
 
+def scan_route_transitions(spark, d):
+    """Per store, which product is scanned next after each product."""
+    return RT.scan_route_transitions(messages(spark, d))
+
+
 def net_cart_quantities(spark, d):
     """Units added, removed and net per event and barcode."""
     return C.net_cart_quantities(_scans(spark, d))
@@ -415,21 +436,32 @@ def shopper_sessions(spark, d):
     return A.shopper_sessions(A.event_rows(messages(spark, d)))
 
 
-def rekey_messages_by_store(spark, d):
-    """Readable messages keyed by the first valid store code of their events."""
+def _published(records: DataFrame, topic: str | None = None) -> DataFrame:
+    """Send records to the broker that ``spark.cartlake.broker`` names; return them.
+
+    A failed send fails the job. Without the setting nothing is sent.
+    """
+    servers = records.sparkSession.conf.get(BROKER_SETTING, None)
+    if servers:
+        B.publish(records, servers, topic)
+    return records
+
+
+def rekey_messages_by_store(spark, d, topic: str = "scan_entry_by_store"):
+    """Republish readable messages to ``topic``, keyed by the first valid store code of their events."""
     m = E.with_events(messages(spark, d), event_schema=S.event_view("storeId")) \
         .where(F.col(E.EVENTS).isNotNull())
     stores = F.filter(F.transform(E.EVENTS, lambda e: R.int_rule(e["properties"]["storeId"])),
                       lambda s: s.isNotNull())
-    return m.select(F.col("message_id").alias("source_message_id"),
-                    R.store_code(F.try_element_at(stores, F.lit(1))).alias("key"), "value")
+    keyed = m.withColumn("key", R.store_code(F.try_element_at(stores, F.lit(1))))
+    return _published(B.encode(keyed, "key", "value", keep={"message_id": "source_message_id"}), topic)
 
 
 def scan_entry_publisher(spark, d):
-    """Records for the scan topic: one per uploaded file, constant key, body unchanged."""
+    """Publish uploaded files to the scan topic: one record each, constant key, body unchanged."""
     landing = read_table(spark, d, "landing_payloads")
-    return B.encode(landing.withColumn("key", F.lit(B.LEGACY_KEY)), "key", "body", B.DEFAULT_TOPIC,
-                    keep={"file_path": "source_path"}).select("source_path", "topic", "key", "value")
+    return _published(B.encode(landing.withColumn("key", F.lit(B.LEGACY_KEY)), "key", "body", B.DEFAULT_TOPIC,
+                               keep={"file_path": "source_path"}).select("source_path", "topic", "key", "value"))
 
 
 # ---- approximate ---------------------------------------------------------
@@ -482,6 +514,15 @@ def co_purchase_components(spark, d):
     return BK.connected_components(frequent_product_pairs(spark, d))
 
 
+def product_recommendations(spark, d):
+    """Up to ten products per shopper that often go with what they bought."""
+    items, n = _basket_items(spark, d)
+    pairs = BK.frequent_pairs(items, BK.min_support(n, 0.005), n)
+    bought = RC.shopper_products(messages(spark, d))
+    return SH.recommend_products(bought, pairs,
+                                 items.groupBy("ean").agg(F.count(F.lit(1)).alias("baskets")))
+
+
 # ---- models --------------------------------------------------------------
 
 def shopper_segments(spark, d):
@@ -492,23 +533,29 @@ def shopper_segments(spark, d):
 
 
 def store_demand_forecast(spark, d):
-    """Hourly forecast from new and stored receipt lines.
+    """Hourly sales forecast per store for the coming week, and for the last week as a test.
 
-    A line is placed at its receipt time; stored lines, which carry no time,
-    take the latest scan time of their event (message and position) from the
-    stored scan table. Copies that a replayed append stored twice are removed
-    first (legitimately repeated lines stay).
+    A line is placed at its receipt's time, a stored line at the latest scan of its event.
+    Receipts dated ahead of their publish time are left out. The coming week begins with the
+    hour after the latest new sale.
     """
-    new = RC.sold_lines(messages(spark, d)).withColumnRenamed("receipt_at", "sold_at")
-    stored_scans = read_table(spark, d, "scan_history")
-    _, stored_lines = RP.repair(stored_scans, read_table(spark, d, "receipt_history"))
-    scan_time = stored_scans.groupBy("message_id", "event_pos") \
+    new = ST.receipt_sales(messages(spark, d))
+    new = new.where(~ST.dated_ahead()).withColumnRenamed("receipt_at", "sold_at")
+    scan_time = read_table(spark, d, "scan_history").groupBy("message_id", "event_pos") \
         .agg(F.max("scanned_at").alias("sold_at"))
-    old = stored_lines.join(scan_time, ["message_id", "event_pos"])
-    cols = ["store_id", "amount", "sold_at"]
+    old = read_table(spark, d, "receipt_history").join(scan_time, ["message_id", "event_pos"])
+    cols = ["store_id", "sold_at", "amount"]
     # The hourly series is small (stores x hours) and read several times.
-    hourly = ML.hourly_store_sales(new.select(*cols).unionByName(old.select(*cols))).checkpoint()
-    return ML.store_demand_forecast(hourly)
+    checkpoint_root(spark)
+    hourly = (ML.hourly_store_sales(new.select(*cols)).withColumn("new", F.lit(True))
+              .unionByName(ML.hourly_store_sales(old.select(*cols)).withColumn("new", F.lit(False)))
+              .groupBy("store_id", "hour_start").agg(
+                  F.sum("amount").cast(S.MONEY_SUM).alias("amount"),
+                  F.sum("gross").cast(S.MONEY_SUM).alias("gross"), F.bool_or("new").alias("new"))
+              .checkpoint())
+    latest = hourly.where("new").agg(F.max("hour_start")).first()[0]
+    start = AS_OF if latest is None else latest.astimezone(dt.timezone.utc) + dt.timedelta(hours=1)
+    return ML.store_demand_forecast(hourly, start)
 
 
 def scan_anomaly_scores(spark, d):
@@ -528,6 +575,31 @@ def scan_anomaly_scores(spark, d):
 
 # ---- stored tables -------------------------------------------------------
 
+def sales_fact_table(spark, d):
+    """The analysts' sales table as a catalog table: every receipt line, each purchase once.
+
+    Stored lines are repaired first. Messages and uploaded files are parsed once into a
+    working table; those that cannot be read are set aside next to it, text unchanged.
+    """
+    topic = messages(spark, d).select("message_id", "value", F.lit("topic").alias("source"),
+                                      F.col("published_at").alias("delivered_at"))
+    uploads = L.payloads_from_table(read_table(spark, d, "landing_payloads")).select(
+        "message_id", "value", F.lit("upload").alias("source"), F.col("received_at").alias("delivered_at"))
+    root = new_work_dir(spark, "sales-facts")
+    SL.receipt_events(topic.unionByName(uploads)).write.parquet(f"{root}/events")
+    parsed = spark.read.parquet(f"{root}/events")
+    (parsed.where(~F.col("readable"))
+     .select("source", "message_id", F.col("rejected_value").alias("value"), "delivered_at")
+     .write.parquet(f"{root}/rejected"))
+    scans = read_table(spark, d, "scan_history")
+    _, lines = RP.repair(scans, read_table(spark, d, "receipt_history"))
+    facts = SL.sales_facts(parsed.where("readable").drop("readable", "rejected_value"), lines, scans,
+                           product_name_catalog(spark, d))
+    table = f"sales_facts_{os.path.basename(root).split('-')[-1][:12]}"
+    TB.create_table_from(facts, table, f"{root}/table")
+    return spark.table(table)
+
+
 def _history_table(spark, d, source: str, columns: list[str], name: str):
     location = new_work_dir(spark, name)
     table = f"{name}_{os.path.basename(location).split('-')[-1][:12]}"
@@ -598,7 +670,7 @@ def repair_replayed_appends(spark, d):
 def record_stream(spark: SparkSession, tables_dir: str, table: str = "scan_messages",
                   **options: str) -> DataFrame:
     """A stored copy of the topic read as a stream of new files."""
-    use_utc(spark)
+    apply_rules(spark)
     schema = spark.read.parquet(os.path.join(tables_dir, f"{table}.parquet")).schema
     r = spark.readStream.schema(schema)
     for k, v in options.items():
@@ -761,7 +833,11 @@ def watermarked_hourly_totals(spark, d):
 
 
 def streaming_payload_dedup(spark, d):
-    """Messages that are not re-sends of a payload seen in the hour before."""
+    """Messages that are not re-sends of a payload published in the hour before."""
+    root = new_work_dir(spark, "dedup")
+    dedup = DD.PayloadDeduplicator(os.path.join(root, "messages"))
     readable = E.readable_messages(B.decode_stored(record_stream(spark, d)))
-    return DD.first_publications(
-        _stream_to_table(spark, DD.payload_digests(readable), "dedup", "append"))
+    (readable.writeStream.foreachBatch(dedup.process_batch)
+     .option("checkpointLocation", os.path.join(root, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return dedup.first_publications(spark)

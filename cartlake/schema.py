@@ -134,3 +134,5 @@ SCAN_TIMES_VIEW = event_view("storeId", "shoppingCartEvents.timestamp")
 CHECKOUT_VIEW = event_view("trackingType", "storeId", "shoppingTripEndedTimestamp",
                            "shoppingCartEvents.timestamp")
 SALES_VIEW = event_view("trackingType", "storeId", "timestamp", "finalReceipt.entities.amount")
+SALES_FACT_VIEW = event_view("storeId", "userId", "timestamp", "finalReceipt.entities")
+SHOPPER_PRODUCTS_VIEW = event_view("trackingType", "userId", "finalReceipt.entities.ean")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cartlake import schema as S
 
+#: Data source that reads and writes broker topics.
+CONNECTOR = "kafka"
 DEFAULT_TOPIC = "scan_entry"
 # Key the original producer put on every record.
 LEGACY_KEY = "Scan_ScreenView"
@@ -27,7 +29,7 @@ def read_topics(spark: SparkSession, bootstrap_servers: str, topics: str,
     partitions into several tasks).
     """
     reader = spark.readStream if stream else spark.read
-    r = (reader.format("kafka")
+    r = (reader.format(CONNECTOR)
          .option("kafka.bootstrap.servers", bootstrap_servers)
          .option("subscribe", topics)
          .option("startingOffsets", starting_offsets))
@@ -82,7 +84,7 @@ def publish(records: DataFrame, bootstrap_servers: str, topic: str | None = None
     A failed send fails the write (and the job) instead of being dropped.
     Needs Spark's Kafka connector.
     """
-    w = (records.write.format("kafka")
+    w = (records.write.format(CONNECTOR).mode("append")
          .option("kafka.bootstrap.servers", bootstrap_servers)
          .option("kafka.acks", "all"))
     if topic:

@@ -42,14 +42,15 @@ def running_totals(sales: DataFrame) -> DataFrame:
         F.sum("n_lines").cast("bigint").alias("n_lines"))
 
 
-def _dated_ahead() -> Column:
+def dated_ahead() -> Column:
+    """Whether a receipt is dated more than ``CLOCK_TOLERANCE`` after its message was published."""
     limit = F.col("published_at") + F.expr(f"INTERVAL {CLOCK_TOLERANCE}")
     return F.coalesce(F.col("receipt_at") > limit, F.lit(False))
 
 
-def receipts_dated_ahead(sales: DataFrame) -> DataFrame:
+def receiptsdated_ahead(sales: DataFrame) -> DataFrame:
     """Receipts dated more than ``CLOCK_TOLERANCE`` after their message was published."""
-    return sales.where(_dated_ahead())
+    return sales.where(dated_ahead())
 
 
 def hourly_windows(sales: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -58,12 +59,12 @@ def hourly_windows(sales: DataFrame, watermark: str | None = None) -> DataFrame:
     Without ``watermark`` every window stays open, so late records of any age
     still count. With it (for example ``"2 hours"``), a window is finalised and
     emitted once the watermark passes its end, and later records are dropped.
-    Receipts that :func:`receipts_dated_ahead` returns are then left out, since one
+    Receipts that :func:`receiptsdated_ahead` returns are then left out, since one
     wrong clock would close the windows of all others.
     """
     s = sales.where(F.col("store_id").isNotNull() & F.col("receipt_at").isNotNull())
     if watermark:
-        s = s.where(~_dated_ahead()).withWatermark("receipt_at", watermark)
+        s = s.where(~dated_ahead()).withWatermark("receipt_at", watermark)
     return s.groupBy("store_id", F.window("receipt_at", "1 hour").alias("w")).agg(
         F.sum("amount").cast(S.MONEY_SUM).alias("total_amount"),
         F.count(F.lit(1)).alias("n_receipts"),

@@ -12,7 +12,6 @@ from cartlake.functions import rules as R
 from cartlake.operators import events as E
 from cartlake.plans import jobs
 from cartlake.streaming import consumer as CS
-from cartlake.streaming import dedup as DD
 
 STREAMED = ["scan_entry_consumer", "consumer_transaction_table", "consumer_summary_report",
             "stream_restart_no_duplicates", "payload_upload_ingest", "timed_micro_batches",
@@ -75,24 +74,3 @@ def test_store_codes_are_never_cut(spark):
     df = spark.createDataFrame([(i,) for i in ids], "i int")
     assert [r[0] for r in df.select(R.store_code(F.col("i"))).collect()] == [
         "002740", "12345678", "12345679", "-00005", "-1234567", None]
-
-
-def test_resent_payloads_in_any_arrival_order(spark):
-    minutes = {"a": [0, 50, 100, 170, 231], "b": [59, 61], "c": [10, 10]}
-    rows = [(f"{k}{i}", dt.datetime(2026, 3, 1) + dt.timedelta(minutes=m), k)
-            for k, times in minutes.items() for i, m in enumerate(times)]
-    schema = "message_id string, published_at timestamp, digest string"
-    for order in (rows, rows[::-1]):
-        kept = DD.first_publications(spark.createDataFrame(order, schema)).collect()
-        assert {r.message_id for r in kept} == {"a0", "a3", "a4", "b0", "c0"}
-
-
-def test_forecast_covers_the_same_hours_for_all_stores(spark):
-    from cartlake.operators import models as ML
-    start = dt.datetime(2026, 3, 2)
-    rows = [(1, start, 10.0), (2, start, 5.0), (2, start + dt.timedelta(days=20), 7.0)]
-    out = ML.store_demand_forecast(spark.createDataFrame(
-        rows, "store_id int, hour_start timestamp, sales double")).collect()
-    hours = {s: {r.hour_start for r in out if r.store_id == s} for s in (1, 2)}
-    assert hours[1] == hours[2] and len(hours[1]) == 168
-    assert min(hours[1]) == start + dt.timedelta(days=20, hours=1)

@@ -18,11 +18,13 @@ EVENT = st.fixed_dictionaries({"properties": st.dictionaries(
     st.sampled_from(["storeId", "timestamp", "trackingType", "x"]), LEAF, max_size=3)})
 DOC = st.one_of(EVENT, st.lists(EVENT, max_size=3),
                 st.lists(st.one_of(EVENT, LEAF), min_size=1, max_size=3), LEAF)
-DAMAGE = st.sampled_from(["none", "truncate", "comma", "junk", "bom", "space", "twice"])
+DAMAGE = st.sampled_from(["none", "repeat", "truncate", "comma", "junk", "bom", "space", "twice"])
 
 
 def damage(text, how, cut):
     return {"none": text, "truncate": text[: max(0, len(text) - cut)], "comma": text + ",",
+            # A repeated key is unusual, yet valid JSON.
+            "repeat": '{"properties": {"x": 1, "x": ' + text + '}, "properties": null}',
             "junk": text + " x", "bom": "\ufeff" + text, "space": "\t\r\n " + text + " \n",
             "twice": text + text}[how]
 
