@@ -19,7 +19,10 @@ from tokenizers import Tokenizer
 
 from cartlake.llm import hashing
 
-CACHED_IDS = 1 << 24
+#: A worker forgets its pieces beyond this many (about 40 MB).
+CACHED_PIECES = 1 << 20
+#: Pieces given to the tokenizer at once; its results are large until their ids are copied.
+ENCODED_AT_ONCE = 1 << 13
 RARE_SPACES = (r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
                r"\x1c-\x1f]")
 
@@ -39,21 +42,31 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.ids = np.empty(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 14, np.int64)
-
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        n, at = len(self.slots), int(self.ends[len(self.slots)])
-        ends = at + np.cumsum([len(x) for x in found])
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.empty_like(self.ids)))
-        while n + len(found) + 1 > len(self.ends):
-            self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
-        self.ids[at:ends[-1]] = np.fromiter((i for x in found for i in x), np.uint32, ends[-1] - at)
-        self.ends[n + 1:n + 1 + len(found)] = ends
-        self.slots.update(zip(keys, range(n, n + len(found))))
+        self.keys = np.empty(0, np.uint64)
+        self.slots = np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Add the ids of new pieces; ``keys`` ascend."""
+        parts, sizes = [self.ids], []
+        for i in range(0, len(keys), ENCODED_AT_ONCE):
+            cuts = zip(starts[i:i + ENCODED_AT_ONCE].tolist(), ends[i:i + ENCODED_AT_ONCE].tolist())
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(
+                [data[a:b].tobytes().decode() for a, b in cuts], add_special_tokens=False)]
+            sizes += map(len, found)
+            parts.append(np.fromiter((x for ids in found for x in ids), np.uint32, sum(map(len, found))))
+        slots = np.arange(len(self.keys), len(self.keys) + len(keys))
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
+        self.ids = np.concatenate(parts)
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)))
+
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == keys[known]
+        return known
 
     def _pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = hashing.text_bytes(column)
@@ -67,15 +80,11 @@ class Encoder:
         ends = np.concatenate((starts[1:], [len(data)]))
         keys, first, where = np.unique(hashing.substring_hashes(data, starts, ends),
                                        return_index=True, return_inverse=True)
-        if int(self.ends[len(self.slots)]) > CACHED_IDS:
+        if len(self.keys) > CACHED_PIECES:
             self._forget()
-        keys = keys.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.slots]
-        if new:
-            whole = data.tobytes()
-            self._learn([keys[i] for i in new],
-                        [whole[starts[j]:ends[j]].decode() for j in first[new].tolist()])
-        slots = np.fromiter((self.slots[k] for k in keys), np.int64, len(keys))[where]
+        new = ~self._known(keys)
+        self._learn(keys[new], data, starts[first[new]], ends[first[new]])
+        slots = self.slots[np.searchsorted(self.keys, keys)][where]
         begin, sizes = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
         after = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.repeat(begin - after[:-1], sizes) + np.arange(after[-1])]
