@@ -6,9 +6,10 @@ holds the lengths of four values, two bits each, lowest first. Control bytes lie
 apart from data bytes, so a block is decoded with table lookups and no branch.
 
 A token table is a Parquet folder of blocks in ascending ``doc_id`` order, written
-by Spark's committer to any store: ``part`` and ``block`` give the order,
-``doc_ids`` and ``lengths`` the documents, ``control`` and ``data`` the code. The
-id of each rank is the folder ``ranks`` beside the folder ``blocks``.
+by Spark's committer to any store: ``start`` is the number of ids before a block,
+``doc_ids`` and ``lengths`` give the documents, ``control`` and ``data`` the code. The
+id of each rank is the folder ``ranks`` beside the folder ``blocks``. Every block can be
+read on its own.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import hashing
@@ -51,21 +52,22 @@ def decode_values(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 def _tokenize(path: str, end_id: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encode, block = TaskContext.get().partitionId(), encoder(path).encode, 0
+        part, encode, before = TaskContext.get().partitionId(), encoder(path).encode, 0
         for batch in hashing.slices(batches):
             ids, offsets = encode(batch.column("text"), end_id)
             small = ids.astype("<u2") if len(ids) and ids.max() < 1 << 16 else ids
             yield pa.RecordBatch.from_pylist([{
-                "part": part, "block": block, "doc_ids": batch.column("doc_id").to_pylist(),
+                "part": part, "before": before, "doc_ids": batch.column("doc_id").to_pylist(),
                 "lengths": np.diff(offsets).tolist(), "width": small.itemsize,
                 "ids": small.tobytes()}], schema=_RAW)
-            block += 1
+            before += len(ids)
     return tokenize
 
 
-_RAW = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-                  ("lengths", pa.list_(pa.int64())), ("width", pa.int32()), ("ids", pa.binary())])
-_CODED = pa.schema([*list(_RAW)[:4], ("control", pa.binary()), ("data", pa.binary())])
+_DOCUMENTS = [("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64()))]
+_RAW = pa.schema([("part", pa.int32()), ("before", pa.int64()), *_DOCUMENTS, ("width", pa.int32()),
+                  ("ids", pa.binary())])
+_CODED = pa.schema([("start", pa.int64()), *_DOCUMENTS, ("control", pa.binary()), ("data", pa.binary())])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,15 +82,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
 
-def _code(rank_of: np.ndarray):
+def _code(rank_of: np.ndarray, part_starts: dict[int, int]):
+    """Coded blocks; ``part_starts`` gives the ids before each part, of which a block has its place."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 one = batch.slice(row, 1).to_pylist()[0]
-                control, data = encode_values(
-                    rank_of[np.frombuffer(one.pop("ids"), f"<u{one.pop('width')}")])
-                yield pa.RecordBatch.from_pylist([one | {"control": control, "data": data}],
-                                                 schema=_CODED)
+                control, data = encode_values(rank_of[np.frombuffer(one["ids"], f"<u{one['width']}")])
+                yield pa.RecordBatch.from_pylist([{
+                    "start": part_starts[one["part"]] + one["before"], "doc_ids": one["doc_ids"],
+                    "lengths": one["lengths"], "control": control, "data": data}], schema=_CODED)
     return code
 
 
@@ -98,14 +101,14 @@ def write_token_table(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     Every text is followed by ``end_id``; a null text counts as empty. Rows with a
     null ``doc_id`` come first; rows that repeat one are all written. The ids are
     kept in a work folder until their ranks are known. Only the counts of the
-    vocabulary's ids come to the driver.
+    vocabulary's ids and of the ids per partition come to the driver.
     """
     spark = docs.sparkSession
     raw = new_work_dir(spark, "token-ids")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(_tokenize(tokenizer, end_id),
-                 "part int, block int, doc_ids array<long>, lengths array<long>, width int, "
+                 "part int, before long, doc_ids array<long>, lengths array<long>, width int, "
                  "ids binary").write.parquet(raw))
     blocks = spark.read.parquet(raw)
     counts = (blocks.select("width", "ids").mapInArrow(_count, "id long, n long")
@@ -117,9 +120,11 @@ def write_token_table(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     ranks = spark.createDataFrame(pa.table({"rank": np.arange(len(ids)), "id": ids}).to_pandas(),
                                   "rank long, id long")
     ranks.coalesce(1).write.parquet(f"{folder}/ranks")
-    blocks.mapInArrow(_code(rank_of), "part int, block int, doc_ids array<long>, "
-                      "lengths array<long>, control binary, data binary"
-                      ).write.parquet(f"{folder}/blocks")
+    total = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
+    parts = blocks.groupBy("part").agg(F.sum(total).alias("n")).toPandas().sort_values("part")
+    starts = dict(zip(parts["part"].tolist(), (parts["n"].cumsum() - parts["n"]).tolist()))
+    blocks.mapInArrow(_code(rank_of, starts), "start long, doc_ids array<long>, lengths array<long>, "
+                                              "control binary, data binary").write.parquet(f"{folder}/blocks")
 
 
 def _decode(id_of: np.ndarray):
@@ -129,13 +134,11 @@ def _decode(id_of: np.ndarray):
                 one = batch.slice(row, 1).to_pylist()[0]
                 ends = np.cumsum(one["lengths"])
                 ids = id_of[decode_values(one["control"], one["data"], int(ends[-1]))]
-                n = len(ends)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([one["part"]] * n, pa.int32()), pa.array([one["block"]] * n, pa.int32()),
-                     pa.array(one["doc_ids"], pa.int64()), pa.array(ends - one["lengths"]),
+                    [pa.array(one["doc_ids"], pa.int64()), pa.array(one["start"] + ends - one["lengths"]),
                      pa.array(one["lengths"], pa.int64()),
                      hashing.binary_column(ids, np.concatenate(([0], ends)))],
-                    ["part", "block", "doc_id", "at", "n_tokens", "ids"])
+                    ["doc_id", "start", "n_tokens", "ids"])
     return decode
 
 
@@ -145,18 +148,8 @@ def read_token_table(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit integers, the end id included.
     """
     ranks = spark.read.parquet(f"{folder}/ranks").orderBy("rank").toPandas()
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    total = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
-    sizes = blocks.select("part", "block", total.alias("n"))
-    parts = (sizes.groupBy("part").agg(F.sum("n").alias("n"))
-             .select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before")))
-    starts = (sizes.withColumn("within", F.sum("n").over(
-        Window.partitionBy("part").orderBy("block")) - F.col("n"))
-        .join(parts, "part").select("part", "block", (F.col("before") + F.col("within")).alias("first")))
-    found = blocks.mapInArrow(_decode(ranks["id"].to_numpy("<u4")),
-                              "part int, block int, doc_id long, at long, n_tokens long, ids binary")
-    return found.join(starts, ["part", "block"]).select(
-        "doc_id", (F.col("first") + F.col("at")).alias("start"), "n_tokens", "ids")
+    return spark.read.parquet(f"{folder}/blocks").mapInArrow(
+        _decode(ranks["id"].to_numpy("<u4")), "doc_id long, start long, n_tokens long, ids binary")
 
 
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
