@@ -28,7 +28,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType
 
 from cartlake.llm import bit_table, hashing, rarity
 from cartlake.session import checkpoint_root, new_work_dir
@@ -39,6 +39,8 @@ LEADING_WORDS = 3
 #: Stands for a word that occurs once in all texts and so cannot be shared.
 UNSHARED = 0
 NEWLINE = np.arange(256) == 10
+#: Names of the joined columns; no input column is called so.
+LOSING, LOST = "document losing lines", "numbers of lost lines"
 
 
 class _Lines:
@@ -249,6 +251,14 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([cut(t, r) for t, r in zip(texts, removed)], dtype=object)
 
 
+def _among(keys: np.ndarray):
+    """Column function that tells which ids may be in a bit table."""
+    @F.pandas_udf(BooleanType())
+    def among(ids: pd.Series) -> pd.Series:
+        return pd.Series(bit_table.may_hold(keys, [pa.array(ids)]))
+    return among
+
+
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The input rows with repeated lines cut from ``text``, and ``lines_removed`` added.
 
@@ -257,13 +267,16 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     as one document: a line number removed in one is removed in all. Rows with a
     null ``doc_id`` take no part and stay as they are.
     """
-    gone = (repeated_lines(docs, percent).groupBy(F.col("doc_id").alias("_line_doc"))
-            .agg(F.collect_set("line").alias("_lines")))
-    columns = [F.col(c) if c != "text" else _without("text", "_lines").alias("text")
-               for c in docs.columns if c != "lines_removed"]
-    return (docs.join(gone, docs["doc_id"] == F.col("_line_doc"), "left")
-            .select(*columns, F.size(F.coalesce("_lines", F.array().cast("array<int>")))
-                    .cast("long").alias("lines_removed")))
+    gone = _stored(repeated_lines(docs, percent).groupBy(F.col("doc_id").alias(LOSING))
+                   .agg(F.collect_set("line").alias(LOST)))
+    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    touched = F.col("doc_id").isNotNull() & _among(bit_table.build(gone.select(LOSING)))(ids)
+    columns = [c for c in docs.columns if c != "lines_removed"]
+    # Only documents that may lose lines are shuffled.
+    cut = docs.where(touched).join(gone, F.col("doc_id") == F.col(LOSING), "left").select(
+        *(_without("text", LOST).alias("text") if c == "text" else F.col(c) for c in columns),
+        F.greatest(F.size(LOST), F.lit(0)).cast("long").alias("lines_removed"))
+    return cut.unionByName(docs.where(~touched).select(*columns, F.lit(0).cast("long").alias("lines_removed")))
 
 
 def line_deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
