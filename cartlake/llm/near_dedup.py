@@ -10,13 +10,12 @@ duplicate group is a connected component of these links.
 2. Inverted lists of retained values propose pairs. A similar pair shares so many
    retained values that it also shares one of the rarest few of each sketch, so
    only these are listed; passages that many documents quote stay out.
-3. A sketch of the pair's union estimates its similarity and discards pairs more
-   than ``SIGMAS`` standard errors below the threshold.
+3. A sketch of the pair's union estimates its similarity and discards pairs that
+   share too few values.
 4. The full shingle sets of the pairs left are intersected.
 
-A list of n similar documents is not expanded into n*n pairs: in several turns, its
-members are compared with one pivot of another group, and the groups found are joined.
-Only members still in different groups after that are compared with each other.
+How many of k values a pair at the threshold shares is a matter of chance. The number
+asked for is so low that such a pair falls short of it once in ``1 / MISSED`` cases.
 """
 
 from __future__ import annotations
@@ -29,99 +28,55 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import bit_table, hashing, rarity
+from cartlake.llm import hashing, rarity
 from cartlake.llm.components import connected_components
+from cartlake.llm.shared_lists import list_links, lists, parities, row_sums, shingle_sets, stored
 from cartlake.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 SKETCH = 32
-SIGMAS = 4.5
-PIVOT_TURNS = 5
+MISSED = 1e-9
+#: Turned over, this bit makes signed integers sort like the unsigned hashes.
+TOP_BIT = np.uint64(1 << 63)
 
 
-def shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, ascending as signed integers, and row offsets.
-
-    Letters A-Z are lower-cased first. A text with fewer than five words has its
-    whole word sequence as its one shingle; a text without words has none.
-    """
-    data, offsets = hashing.text_bytes(batch.column("text"))
-    data = hashing.LOWER[data]
-    starts, ends = hashing.runs(data, offsets, hashing.SPACES)
-    words = hashing.substring_hashes(data, starts, ends)
-    first = np.searchsorted(starts, offsets)
-    factors = hashing.mix(np.arange(101, 101 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
-    windows = max(len(words) - SHINGLE_WORDS + 1, 0)
-    mixed = np.zeros(windows, np.uint64)
-    for i, factor in enumerate(factors):
-        mixed += words[i:i + windows] * factor
-    mixed = hashing.mix(mixed).view(np.int64)
-    sets = []
-    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        if b - a >= SHINGLE_WORDS:
-            sets.append(np.unique(mixed[a:b - SHINGLE_WORDS + 1]))
-        elif b > a:
-            short = (words[a:b] * factors[:b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
-            sets.append(hashing.mix(np.array([short], np.uint64)).view(np.int64))
-        else:
-            sets.append(np.empty(0, np.int64))
-    sizes = np.array([len(s) for s in sets], np.int64)
-    return np.concatenate([np.empty(0, np.int64), *sets]), np.concatenate(([0], np.cumsum(sizes)))
-
-
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
-
-
-def _row_sums(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values, out=sums[1:])
-    return pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))
+def least_shared(percent: int) -> int:
+    """Values of a full union sketch that a pair of this similarity shares, but for ``MISSED`` of cases."""
+    share, below = percent / 100, 0.0
+    for n in range(SKETCH + 1):
+        below += math.comb(SKETCH, n) * share ** n * (1 - share) ** (SKETCH - n)
+        if below > MISSED:
+            return n
+    return SKETCH
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in hashing.slices(batches):
-        values, offsets = shingle_sets(batch)
-        hashes = values.view(np.uint64)
+        values, offsets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
         sizes = np.diff(offsets)
-        kept = np.minimum(sizes, SKETCH)
         at = np.arange(len(values)) - np.repeat(offsets[:-1], sizes)
-        ends = np.concatenate(([0], np.cumsum(kept)))
+        ends = np.concatenate(([0], np.cumsum(np.minimum(sizes, SKETCH))))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes),
-             _row_sums(hashes, offsets),
-             _row_sums(hashing.mix(hashes ^ np.uint64(hashing.BASE)), offsets),
-             _lists(values[at < SKETCH], ends)],
-            ["doc_id", "n_shingles", "digest_a", "digest_b", "sketch"])
-
-
-def _full_sets(candidates: np.ndarray):
-    """Shingle sets of the documents whose id may be among the candidates."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            maybe = bit_table.may_hold(candidates, [batch.column("doc_id")])
-            for part in hashing.slices(iter([batch.filter(pa.array(maybe))])):
-                values, offsets = shingle_sets(part)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(values, offsets)],
-                                                 ["doc_id", "shingles"])
-    return sets
+            [batch.column("doc_id"), pa.array(sizes), row_sums(values, offsets),
+             row_sums(hashing.mix(values ^ np.uint64(hashing.BASE)), offsets), parities(values, offsets),
+             lists((values[at < SKETCH] ^ TOP_BIT).view(np.int64), ends)],
+            ["doc_id", "n_shingles", "digest_a", "digest_b", "parity", "sketch"])
 
 
 def _prefixes(counts: np.ndarray, share: float):
     """The rarest retained values of each sketch, enough to meet every similar sketch."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("sketch")
-            values, sizes = np.asarray(lists.flatten()), np.asarray(lists.value_lengths(), np.int64)
+            sketches = batch.column("sketch")
+            values, sizes = np.asarray(sketches.flatten()), np.asarray(sketches.value_lengths(), np.int64)
             rows = np.repeat(np.arange(len(sizes)), sizes)
             order = rarity.rare_first(counts, values, rows)
             at = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             needed = np.ceil(share * sizes - 1e-9).astype(np.int64)
             use = at < np.repeat(sizes - needed + 1, sizes)
-            rows, values = rows[use], values[order][use]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(values), batch.column("doc_id").take(pa.array(rows)),
-                 batch.column("n_shingles").take(pa.array(rows))], ["value", "doc_id", "n"])
+                [pa.array(values[order][use]), batch.column("doc_id").take(pa.array(rows[use]))],
+                ["value", "doc_id"])
     return prefixes
 
 
@@ -134,30 +89,11 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
 
-def _similar_sketches(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Keep pairs whose union's sketch holds at least the given share of common values."""
-    def side(x: str) -> DataFrame:
-        return sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"s{x}"))
-
-    union = F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH)
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .withColumn("u", union)
-            .where(F.size(F.array_intersect(F.array_intersect("sa", "sb"), "u"))
-                   >= least * F.size("u"))
-            .select("a", "b"))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep pairs whose full shingle sets are similar enough."""
-    def side(x: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}"))
-
-    common = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .withColumn("common", common)
-            .where(100 * F.col("common")
-                   >= percent * (F.size("sa") + F.size("sb") - F.col("common")))
-            .select("a", "b"))
+def _similar_sketches(share: float) -> Column:
+    """Whether the union's sketch holds at least the given share of common values."""
+    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
+    common = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)
+    return F.size(common) >= share * F.size(union) - 1e-9
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -172,72 +108,28 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
-    sketched = texts.mapInArrow(
-        _sketches, "doc_id long, n_shingles long, digest_a long, digest_b long, "
-                   "sketch array<long>").checkpoint()
-    classes = (sketched.where("n_shingles > 0 and doc_id is not null")
-               .groupBy("digest_a", "digest_b")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                    F.first("sketch").alias("sketch")).checkpoint())
-    links = _links(texts, classes, percent)
+    sketched = stored(texts.mapInArrow(
+        _sketches, "doc_id long, n_shingles long, digest_a long, digest_b long, parity array<long>, "
+                   "sketch array<long>"), "sketches")
+    alike = ["digest_a", "digest_b"]
+    classes = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy(alike)
+               .agg(F.min("doc_id").alias("class_id")))
+    members = stored(sketched.select("doc_id", "n_shingles", *alike).join(classes, alike, "left").drop(*alike),
+                     "sketch-members")
+    firsts = members.where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
+    sets = stored(sketched.select("doc_id", F.col("n_shingles").alias("n"), "parity", "sketch")
+                  .join(firsts, "doc_id", "left_semi"), "sketched-classes")
+
+    share = least_shared(percent) / SKETCH
+    counts = rarity.collect_counts(sets.select("sketch").mapInArrow(_bucket_counts, "bucket long, n long"))
+    listed = sets.select("doc_id", "sketch").mapInArrow(_prefixes(counts, share), "value long, doc_id long")
+    links = list_links(texts.where("doc_id is not null"), listed, sets, percent, SHINGLE_WORDS,
+                       _similar_sketches(share))
     groups = connected_components(links).withColumnRenamed("id", "class_id")
-    members = classes.select("digest_a", "digest_b", F.col("doc_id").alias("class_id"))
-    copies = (sketched.select("doc_id", "n_shingles", "digest_a", "digest_b")
-              .join(members.join(groups, "class_id", "left"), ["digest_a", "digest_b"], "left"))
-    component = F.when(F.col("doc_id").isNotNull(),
-                       F.coalesce("component_id", "class_id", "doc_id"))
-    return copies.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
-
-
-def _links(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Verified links (a, b) that connect the classes of each group."""
-    threshold = percent / 100
-    least = threshold - SIGMAS * math.sqrt(threshold * (1 - threshold) / SKETCH)
-    counts = rarity.collect_counts(
-        classes.select("sketch").mapInArrow(_bucket_counts, "bucket long, n long"))
-    lists = classes.select("doc_id", "n_shingles", "sketch").mapInArrow(
-        _prefixes(counts, least), "value long, doc_id long, n long")
-    shared = lists.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    lists = lists.join(shared.select("value"), "value", "left_semi").checkpoint()
-    wanted = bit_table.build(lists.select("doc_id"))
-    sets = texts.where("doc_id is not null").mapInArrow(
-        _full_sets(wanted), "doc_id long, shingles array<long>").checkpoint()
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(_similar_sketches(pairs.distinct(), classes, least), sets, percent)
-
-    def sized(m: str, n: str) -> Column:
-        return 100 * F.least(m, n) >= percent * F.greatest(m, n)
-
-    links = texts.sparkSession.createDataFrame([], "a long, b long")
-    for turn in range(PIVOT_TURNS):
-        members = _open_lists(lists, links)
-        order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-        pivots = members.groupBy("value").agg(
-            F.min(F.struct(order.alias("order"), "doc_id", "n", "group")).alias("pivot"))
-        pairs = (members.join(pivots, "value")
-                 .where((F.col("group") != F.col("pivot.group")) & sized("n", "pivot.n"))
-                 .select(F.least("doc_id", "pivot.doc_id").alias("a"),
-                         F.greatest("doc_id", "pivot.doc_id").alias("b")))
-        links = links.unionByName(verified(pairs)).checkpoint()
-    members = _open_lists(lists, links)
-    left, right = (members.select("value", F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"),
-                                  F.col("group").alias(f"g{x}")) for x in ("a", "b"))
-    rest = (left.join(right, "value")
-            .where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & sized("na", "nb"))
-            .select("a", "b"))
-    return links.unionByName(verified(rest))
-
-
-def _open_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the lists that still span several groups, with each member's group."""
-    groups = connected_components(links).withColumnRenamed("id", "doc_id")
-    placed = lists.join(groups, "doc_id", "left").select(
-        "value", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("group"))
-    split = (placed.groupBy("value").agg(F.min("group").alias("x"), F.max("group").alias("y"))
-             .where("x < y").select("value"))
-    return placed.join(split, "value", "left_semi").checkpoint()
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "class_id", "doc_id"))
+    return members.join(groups, "class_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def deduplicate(docs: DataFrame, percent: int = 85) -> DataFrame:

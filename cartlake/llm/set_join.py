@@ -9,15 +9,12 @@ threshold. Similar sets differ in few elements, and how few follows from their s
    so some group sees at most one difference. Leaving out each part of a group in turn gives
    signatures of the remaining parts; similar sets agree on at least one of them. A set is also
    signed for the band below if its smaller partners lie there.
-3. Sets that share a signature are candidates. ``PARITY_WORDS`` words of parity bits per set rule
-   out most that differ too much; the others are verified on their full sets.
+3. Sets that share a signature are candidates. Parity bits of each set rule out most that differ
+   too much; the others are verified on their full sets.
 
 A signature without elements would be common to unrelated sets. One group more than needed is
 used, so that such signatures can be left out; only sets that lack elements in several groups
 are also listed together.
-
-Members of a long list are first compared with its least member. Only lists whose members are
-then still in different groups are searched for further pairs.
 """
 
 from __future__ import annotations
@@ -26,48 +23,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import bit_table, hashing
+from cartlake.llm import hashing
 from cartlake.llm.components import connected_components
-from cartlake.session import checkpoint_root, new_work_dir
+from cartlake.llm.shared_lists import list_links, lists, parities, row_sums, shingle_sets, stored
+from cartlake.session import checkpoint_root
 
 SHINGLE_WORDS = 3
 GROUP_PARTS = 3
-PARITY_WORDS = 4
 BAND_GROWTH = 1.3
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, ascending, and the offsets of the rows in them.
-
-    Letters A-Z are lower-cased first. A text with fewer words than a shingle has its whole
-    word sequence as its one shingle; a text without words has none.
-    """
-    data, offsets = hashing.text_bytes(column)
-    data = hashing.LOWER[data]
-    starts, ends = hashing.runs(data, offsets, hashing.SPACES)
-    words = hashing.substring_hashes(data, starts, ends)
-    first = np.searchsorted(starts, offsets)
-    count = np.diff(first)
-    rows = np.repeat(np.arange(len(count)), count)
-    left = first[1:][rows] - np.arange(len(words))
-    factors = hashing.mix(np.arange(11, 11 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
-    values = left.clip(max=SHINGLE_WORDS).astype(np.uint64)
-    for i, factor in enumerate(factors):
-        values[:len(words) - i] += np.where(left[:len(words) - i] > i, words[i:], np.uint64(0)) * factor
-    begins = np.arange(len(words)) == first[:-1][rows]
-    use = (left >= SHINGLE_WORDS) | begins
-    values, rows = hashing.mix(values[use]), rows[use]
-    order = np.lexsort((values, rows))
-    values, rows = values[order], rows[order]
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
-    sizes = np.bincount(rows[new], minlength=len(count))
-    return values[new], np.concatenate(([0], np.cumsum(sizes)))
-
-
 class Bands:
     """Size bands, and the number of part groups that each needs for a threshold in percent."""
 
@@ -121,32 +89,12 @@ def signatures(values: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple[n
     return found[order], rows[order]
 
 
-def _row_sums(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values, out=sums[1:])
-    return pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))
-
-
-def _parities(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Parity of the number of elements on each of 64 * PARITY_WORDS bits."""
-    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    place = values >> np.uint64(40)
-    words = np.zeros((len(offsets) - 1) * PARITY_WORDS, np.uint64)
-    at = rows * PARITY_WORDS + (place // np.uint64(64) % np.uint64(PARITY_WORDS)).astype(np.int64)
-    np.bitwise_xor.at(words, at, np.uint64(1) << place % np.uint64(64))
-    return _lists(words.view(np.int64), np.arange(len(offsets)) * PARITY_WORDS)
-
-
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
-
-
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in hashing.slices(batches):
-        values, offsets = shingle_sets(batch.column("text"))
+        values, offsets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(offsets)), _row_sums(values, offsets),
-             _row_sums(hashing.mix(values ^ np.uint64(hashing.BASE)), offsets), _parities(values, offsets)],
+            [batch.column("doc_id"), pa.array(np.diff(offsets)), row_sums(values, offsets),
+             row_sums(hashing.mix(values ^ np.uint64(hashing.BASE)), offsets), parities(values, offsets)],
             ["doc_id", "n_shingles", "digest_a", "digest_b", "parity"])
 
 
@@ -154,87 +102,22 @@ def _signed(bands: Bands):
     """Signatures of each text."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
-            values, offsets = shingle_sets(batch.column("text"))
+            values, offsets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
             found, rows = signatures(values, offsets, bands)
             ends = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=batch.num_rows))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), _lists(found.view(np.int64), ends)], ["doc_id", "signatures"])
+                [batch.column("doc_id"), lists(found.view(np.int64), ends)], ["doc_id", "signatures"])
     return signed
 
 
-def _wanted_sets(wanted: np.ndarray):
-    """Shingle sets of the documents whose id may be wanted."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            maybe = pa.array(bit_table.may_hold(wanted, [batch.column("doc_id")]))
-            for part in hashing.slices(iter([batch.filter(maybe)])):
-                values, offsets = shingle_sets(part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(values.view(np.int64), offsets)],
-                                                 ["doc_id", "shingles"])
-    return sets
-
-
-def _differing_bits() -> Column:
-    return sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS)),
-               F.lit(0))
-
-
-def _may_link(percent: int) -> Column:
-    """Length and parity filters: similar sets have few differences, and each flips one bit."""
-    smaller, larger, together = F.least("n_a", "n_b"), F.greatest("n_a", "n_b"), F.col("n_a") + F.col("n_b")
-    return ((100 * smaller >= percent * larger)
-            & ((100 + percent) * _differing_bits() <= (100 - percent) * together))
-
-
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, written to the shared folder and read back."""
-    folder = new_work_dir(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
-
-
-def _side(rows: DataFrame, side: str) -> DataFrame:
-    """The same columns, named for one side of a pair; ``doc_id`` becomes the side's name."""
-    return rows.toDF(*(side if c == "doc_id" else f"{c}_{side}" for c in rows.columns))
-
-
-def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    pairs = _stored(pairs.select("a", "b").distinct(), "set-pairs")
-    wanted = bit_table.build(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    sets = texts.mapInArrow(_wanted_sets(wanted), "doc_id long, shingles array<long>")
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return _stored(pairs.join(_side(sets, "b"), "b").join(_side(sets, "a"), "a").withColumn("common", common)
-                   .where(100 * F.col("common") >= percent * (
-                       F.size("shingles_a") + F.size("shingles_b") - F.col("common")))
-                   .select("a", "b").distinct(), "set-links")
-
-
 def _links(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Verified links (a, b) that join the classes of each component."""
     sets = members.where(F.col("doc_id") == F.col("class_id")).select(
         "doc_id", F.col("n_shingles").alias("n"), "parity").distinct()
     copies = members.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
     signed = (texts.mapInArrow(_signed(Bands(percent)), "doc_id long, signatures array<long>")
-              .join(copies, "doc_id", "left_anti").select(F.explode("signatures").alias("signature"), "doc_id"))
-    alike = Window.partitionBy("signature")
-    lists = _stored(signed.select("signature", "doc_id", F.min("doc_id").over(alike).alias("head"),
-                                  F.max("doc_id").over(alike).alias("last"))
-                    .where(F.col("head") != F.col("last")).drop("last"), "set-lists")
-    to_heads = (lists.where(F.col("doc_id") != F.col("head")).select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
-                .distinct().join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_may_link(percent)))
-    links = _verified(texts, to_heads, percent)
-
-    groups = connected_components(links).withColumnRenamed("id", "doc_id")
-    grouped = lists.join(groups, "doc_id", "left").select(
-        "signature", "doc_id", F.coalesce("component_id", "doc_id").alias("group"))
-    split = (grouped.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low < high").select("signature"))
-    open_lists = _stored(grouped.join(split, "signature", "left_semi").join(sets, "doc_id"), "open-set-lists")
-    rest = (_side(open_lists.withColumnRenamed("signature", "of"), "a")
-            .join(_side(open_lists.withColumnRenamed("signature", "of"), "b"), F.col("of_a") == F.col("of_b"))
-            .where((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & _may_link(percent)))
-    return links.unionByName(_verified(texts, rest, percent))
+              .join(copies, "doc_id", "left_anti").select(F.explode("signatures").alias("value"), "doc_id"))
+    return list_links(texts, signed, sets, percent, SHINGLE_WORDS)
 
 
 def similar_sets(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -247,11 +130,11 @@ def similar_sets(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
-    summaries = _stored(texts.mapInArrow(
+    summaries = stored(texts.mapInArrow(
         _summaries, "doc_id long, n_shingles long, digest_a long, digest_b long, parity array<long>"), "set-summaries")
     classes = (summaries.where("n_shingles > 0 and doc_id is not null").groupBy("digest_a", "digest_b")
                .agg(F.min("doc_id").alias("class_id")))
-    members = _stored(summaries.join(classes, ["digest_a", "digest_b"], "left").drop("digest_a", "digest_b"),
+    members = stored(summaries.join(classes, ["digest_a", "digest_b"], "left").drop("digest_a", "digest_b"),
                       "set-members")
     links = _links(texts.where("doc_id is not null"), members.where("doc_id is not null and n_shingles > 0"), percent)
     groups = connected_components(links).withColumnRenamed("id", "class_id")
