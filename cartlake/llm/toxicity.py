@@ -1,14 +1,15 @@
 """Toxicity scores from compression lengths with two zstandard dictionaries.
 
-One dictionary holds the wording typical of toxic texts, the other that of ordinary
-texts; both share the ordinary wording, so that a window of plain text compresses
-equally well with either. A window that compresses better with the toxic dictionary
-is cut into short pieces, which are compared again: a toxic phrase stands out more in
-a piece of its own size. A logistic model calibrated on labelled texts turns a text's
-greatest and summed gains into a score.
-
-Wording is typical of a class when it occurs there far more often per distinct
-neighbourhood than in the other, so texts that are copied many times count once.
+One dictionary holds the wording typical of toxic texts, the other the wording typical of
+ordinary texts. Both are built the same way and share the most common words, so that a window
+of plain text compresses about equally well with either. A window that compresses better with
+the toxic dictionary is cut into short pieces, which are compared again: a toxic phrase stands
+out more in a piece of its own size. A logistic model calibrated on labelled texts of both
+classes turns a text's gains into a score.
+
+Wording is typical of a class when it holds letter sequences that occur there in far more
+contexts than in the other class. Sequences within words also cover forms of a word that no
+labelled text has. Texts that are copied many times add no contexts.
 """
 
 from __future__ import annotations
@@ -31,12 +32,14 @@ DOCS_PER_CLASS = 3000
 LONGEST_TRAINING_TEXT = 20_000
 WINDOW, WINDOW_STEP = 192, 176
 PIECE, PIECE_STEP = 32, 12
-LEAST_NEIGHBOURHOODS = 6
+SEQUENCE = 5
+LEAST_CONTEXTS = 12
 TIMES_AS_OFTEN = 20
+COMMON_WORDS = 2000
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def _neighbourhoods(texts: list[str]) -> Counter:
+def _contexts(texts: list[str]) -> Counter:
     """For each word, the number of distinct pairs of words around it."""
     seen = set()
     for text in texts:
@@ -45,23 +48,46 @@ def _neighbourhoods(texts: list[str]) -> Counter:
     return Counter(word for _, word, _ in seen)
 
 
+def _sequences(word: str) -> list[str]:
+    """Runs of ``SEQUENCE`` letters of a word, in order; its beginning counts as a letter."""
+    return [f" {word}"[i:i + SEQUENCE] for i in range(len(word) + 2 - SEQUENCE)]
+
+
+def _sequence_contexts(words: Counter) -> Counter:
+    found = Counter()
+    for word, n in words.items():
+        for sequence in set(_sequences(word)):
+            found[sequence] += n
+    return found
+
+
 def _typical(of: Counter, other: Counter) -> list[str]:
-    """Words much more frequent in one class, most frequent first."""
+    """Parts of words made of sequences much more frequent in the first class, most frequent first."""
+    mine, others = _sequence_contexts(of), _sequence_contexts(other)
     total, other_total = max(sum(of.values()), 1), max(sum(other.values()), 1)
-    return [w for w, n in sorted(of.items(), key=lambda x: (-x[1], x[0]))
-            if n >= LEAST_NEIGHBOURHOODS
-            and n / total > TIMES_AS_OFTEN * (other[w] + 0.5) / other_total]
+    marks = {s for s, n in mine.items() if n >= LEAST_CONTEXTS
+             and n / total > TIMES_AS_OFTEN * (others[s] + 0.5) / other_total}
+    parts = Counter()
+    for word, n in of.items():
+        at = [i for i, s in enumerate(_sequences(word)) if s in marks]
+        if at:
+            parts[f" {word}"[at[0]:at[-1] + SEQUENCE]] += n
+    return [p for p, n in sorted(parts.items(), key=lambda x: (-x[1], x[0])) if n >= LEAST_CONTEXTS]
 
 
 class CompressionModel:
     """Two dictionaries and the calibration of their compression gains."""
 
     def __init__(self, toxic: list[str], ordinary: list[str]):
-        bad, good = _neighbourhoods(toxic), _neighbourhoods(ordinary)
+        bad, good = _contexts(toxic), _contexts(ordinary)
         typical = _typical(bad, good)
-        shared = [w for w, _ in sorted(good.items(), key=lambda x: (-x[1], x[0]))[:300] if len(w) > 4]
-        self.toxic_wording = " ".join(["", *shared[::-1], *typical[::-1], ""]).encode()
-        self.ordinary_wording = " ".join(["", *shared[::-1], "", "        "]).encode()
+        common = [w for w, _ in sorted(good.items(), key=lambda x: (-x[1], x[0]))
+                  if len(w) >= SEQUENCE and w not in typical]
+        shared = common[:COMMON_WORDS]
+        # In place of toxic wording, the other dictionary holds as many more ordinary words.
+        self.toxic_wording, self.ordinary_wording = (
+            " ".join(["", *shared[::-1], *own[::-1], ""]).encode()
+            for own in (typical, common[COMMON_WORDS:COMMON_WORDS + len(typical)]))
         self.weights = np.zeros(4)
 
     def __getstate__(self) -> dict:
@@ -114,22 +140,23 @@ class CompressionModel:
         return 1 / (1 + np.exp(-self._inputs(texts) @ self.weights))
 
 
-def train(labelled: DataFrame) -> CompressionModel:
-    """Train on ``text`` and ``toxic`` (0 or 1) of a bounded sample.
+def train(docs: DataFrame, labels: DataFrame) -> CompressionModel:
+    """Train on a bounded sample of the labelled texts.
 
-    The sample has about ``DOCS_PER_CLASS`` texts of each class, chosen by a hash of
-    ``doc_id``, of at most ``LONGEST_TRAINING_TEXT`` characters. Two thirds build the
-    dictionaries, the rest calibrates the scores to the share of toxic labels.
+    ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``toxic`` (0 or 1; other
+    rows are ignored). About ``DOCS_PER_CLASS`` labels of each class are drawn by a hash of
+    ``doc_id``, and only their texts are fetched, if not longer than ``LONGEST_TRAINING_TEXT``
+    characters. Two thirds build the dictionaries, the rest calibrates the scores to the share
+    of toxic labels. Without labels every text gets a score of 0.5.
     """
-    usable = labelled.where("text is not null and toxic in (0, 1)").where(
-        F.length("text") <= LONGEST_TRAINING_TEXT)
-    sizes = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"))
-             .collect()}
-    most = max([1, *sizes.values()])
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    size = F.when(F.col("toxic") == 1, float(sizes.get(1, 1))).otherwise(float(sizes.get(0, 1)))
-    rows = (usable.where(drawn * size < DOCS_PER_CLASS).select(
-        "doc_id", "text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("part"))
+    usable = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
+    sizes = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    taken = {k: min(1.0, DOCS_PER_CLASS / sizes.get(k, 1)) for k in (0, 1)}
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
+    drawn = usable.where(place < F.when(F.col("toxic") == 1, taken[1]).otherwise(taken[0]))
+    rows = (docs.select("doc_id", "text").where(F.length("text") <= LONGEST_TRAINING_TEXT)
+            .join(F.broadcast(drawn), "doc_id")
+            .select("doc_id", "text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("part"))
             .orderBy("doc_id", "text").toPandas())
     part = rows["part"].to_numpy(bool)
     toxic = rows["toxic"].to_numpy(float)
@@ -138,8 +165,7 @@ def train(labelled: DataFrame) -> CompressionModel:
     if part.any():
         model.calibrate(texts[part].tolist(), toxic[part])
         # The sample holds more toxic texts than the labels do.
-        taken = [min(1, DOCS_PER_CLASS / max(sizes.get(k, 1), 1)) for k in (0, 1)]
-        model.weights[0] += np.log(taken[0] / taken[1]) if most > DOCS_PER_CLASS else 0
+        model.weights[0] += np.log(taken[0] / taken[1])
     return model
 
 
@@ -163,7 +189,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = fold("doc_id", 5) == 0
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id")
-    return score_texts(docs, train(labelled)).select(
+    return score_texts(docs, train(docs, labels.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

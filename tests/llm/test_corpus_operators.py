@@ -220,7 +220,7 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark, docs):
     assert language_id.keep_identified(docs, models).columns == docs.columns
 
 
-def test_toxic_wording_is_recognised(spark, empty):
+def test_toxic_wording_is_recognised(spark, docs, empty):
     insults = ["grobblewock", "snarfelditch", "mugglethwart"]  # made-up insults
 
     def text(i, toxic):
@@ -228,11 +228,23 @@ def test_toxic_wording_is_recognised(spark, empty):
         return " ".join(w if not toxic or j % 20 else insults[(i + j) % 3] for j, w in enumerate(words))
 
     rows = [(i, text(i, i % 3 == 0), int(i % 3 == 0)) for i in range(300)]
-    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    rows += [(None, "no id", 1), (5000, None, 0), (5001, "odd label", 7), (5002, "no label", None)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
     tests = [(i, text(i, i % 2 == 0)) for i in range(1000, 1060)] + [(1, None), (3, "")]
     found = toxicity.score_texts(spark.createDataFrame(tests, "doc_id long, text string"), model).collect()
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in found]) > 0.9
     assert toxicity.score_texts(empty, model).count() == 0
+    untrained = toxicity.score_texts(docs, toxicity.train(docs, labelled.limit(0))).collect()
+    assert {r.score for r in untrained} == {0.5}
+
+
+def test_toxic_texts_not_seen_in_training(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    found = toxicity.document_toxicity(spark, folder).where("held_out").join(
+        spark.read.parquet(os.path.join(folder, "labels.parquet")), "doc_id").where("toxic is not null")
+    mistakes, toxic = found.agg(F.count_if(F.col("predicted") != F.col("toxic")), F.sum("toxic")).first()
+    assert mistakes < 0.6 * toxic  # calling every text harmless would make as many mistakes as there are toxic texts
 
 
 def test_quality_verdicts(spark, docs, empty):
