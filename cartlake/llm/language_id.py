@@ -30,7 +30,7 @@ DOCS_PER_LANGUAGE = 2000
 LONGEST_TRAINING_TEXT = 20_000
 CHARS_PER_LANGUAGE = 1_500_000
 SHORT = 200
-MARGIN = 2.5
+MARGIN, TYPICAL = 3.0, 0.99
 PAD = ORDER - 1
 #: Letters in lower case by code point, up to the last script with letters; anything else is a space.
 LETTERS = np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 32 for i in range(0x32400)]
@@ -102,6 +102,8 @@ def fit(texts: list[str]) -> pd.DataFrame:
 def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of the keys in a sorted table, and which of them it holds."""
     have, values = table
+    if not len(have):
+        return np.zeros((len(keys), *values.shape[1:]), values.dtype), np.zeros(len(keys), bool)
     at = np.minimum(np.searchsorted(have, keys), len(have) - 1)
     return values[at], have[at] == keys
 
@@ -162,12 +164,14 @@ class LanguageModels:
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language (-1: none), score from 0 to 1 and acceptance of each text."""
+        some = np.array([any(c.isalpha() for c in t[:200]) or any(map(str.isalpha, t)) for t in texts],
+                        bool)
+        if not self.languages:
+            return np.full(len(texts), -1), np.zeros(len(texts)), some
         entropy, sizes = self.score(texts)
         rows, best = np.arange(len(texts)), entropy.argmin(axis=1)
         odds = np.exp(-(entropy - entropy[rows, best][:, None]) * np.minimum(sizes, 50)[:, None])
         accepted = self.excess(entropy[rows, best], best, sizes) <= self.limits[best]
-        some = np.array([any(c.isalpha() for c in t[:200]) or any(map(str.isalpha, t)) for t in texts],
-                        bool)
         return np.where(some, best, -1), np.where(some, 1 / odds.sum(axis=1), 0), accepted & some
 
 
@@ -177,7 +181,8 @@ def _sampled(labelled: DataFrame) -> DataFrame:
         F.length("text") <= LONGEST_TRAINING_TEXT).select("doc_id", "text", "lang")
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    return (usable.join(sizes, "lang").where(drawn * F.col("n") < DOCS_PER_LANGUAGE)
+    # One row per language: the texts stay where they are.
+    return (usable.join(F.broadcast(sizes), "lang").where(drawn * F.col("n") < DOCS_PER_LANGUAGE)
             .withColumn("held_back", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0))
 
 
@@ -192,6 +197,8 @@ def train(labelled: DataFrame) -> LanguageModels:
 
     Each language is fitted on a sample of about ``DOCS_PER_LANGUAGE`` texts with at most
     ``CHARS_PER_LANGUAGE`` characters; a fifth of the sample calibrates the rejection.
+    Without labelled texts there are no models: every text is then ``und``, and all with a
+    letter are accepted.
     """
     sample = _sampled(labelled).persist()
     rows = (sample.where("not held_back").groupBy("lang")
@@ -206,7 +213,8 @@ def train(labelled: DataFrame) -> LanguageModels:
         if len(own):
             models.means[i] = own["entropy"].median()
             room = models.excess(own["entropy"].to_numpy(), np.full(len(own), i), own["size"].to_numpy())
-            models.limits[i] = max(MARGIN * room.max(), 0.5)
+            # A few odd or mislabelled texts do not widen the limit.
+            models.limits[i] = max(MARGIN * np.quantile(room, TYPICAL), 0.5)
     return models
 
 
