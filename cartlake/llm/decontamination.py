@@ -7,6 +7,9 @@ differ by at most 2k. Shared q-grams are therefore counted in overlapping bands
 diagonals; bands that reach this count are regions that may hold a copy, and a
 banded alignment decides.
 
+Texts shorter than ``SHORTEST`` are too common to allow for edits. Only exact copies between
+word boundaries count for them, found by an automaton of all such texts.
+
 The fragments' q-grams are sent to every task. They are taken in blocks of bounded
 size, one pass over the documents each, so a benchmark of any size can be searched.
 """
@@ -14,8 +17,9 @@ size, one pass over the documents each, so a benchmark of any size can be search
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +45,10 @@ def characters(text: str) -> np.ndarray:
     return np.where(codes < len(FOLDED), FOLDED.take(codes, mode="clip"), codes)
 
 
+def as_text(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le")
+
+
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
     """Hash of the q-gram that begins at each position (q = 8), by doubling."""
     h = codes.astype(np.uint64)
@@ -57,9 +65,12 @@ class Fragments:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items, self.codes = [], []
+        self.short: dict[str, list[int]] = {}
         for item, text in items:
             codes = characters(" ".join((text or "").replace("\0", " ").split()))
             last = max(len(codes) - FRAGMENT, 0)
+            if 0 < len(codes) < SHORTEST:
+                self.short.setdefault(as_text(codes), []).append(item)
             if len(codes) >= SHORTEST:
                 for at in sorted({*range(0, last, FRAGMENT // 2), last}):
                     self.items.append(item)
@@ -77,6 +88,29 @@ class Fragments:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[(self.hashes >> np.uint64(40)).astype(np.int64) & ((1 << 22) - 1)] = True
 
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "automaton"}
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        out = ahocorasick.Automaton()
+        for text in self.short:
+            out.add_word(text, text)
+        out.make_automaton()
+        return out
+
+    def short_copies(self, codes: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item, begin, end) of exact copies of short texts that do not begin or end within a word."""
+        if not self.short:
+            return []
+        text, out = as_text(codes), []
+        for last, found in self.automaton.iter(text):
+            begin, end = last + 1 - len(found), last + 1
+            if not (text[begin - 1:begin] + found[0]).isalnum() or begin == 0:
+                if end == len(text) or not (found[-1] + text[end]).isalnum():
+                    out += [(item, begin, end) for item in self.short[found]]
+        return out
+
     def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(fragment, lowest diagonal, width) of the bands with enough shared q-grams."""
         hashes = gram_hashes(codes)
@@ -137,12 +171,16 @@ def _search(fragments: Fragments):
             edits, ends = fragments.align(codes, fragment, low, width)
             good = edits <= fragments.budgets[fragment]
             fragment, edits, ends = fragment[good], edits[good], ends[good]
+            short = fragments.short_copies(codes)
+            items = [fragments.items[f] for f in fragment] + [item for item, _, _ in short]
+            begins = np.concatenate((ends - fragments.sizes[fragment], [b for _, b, _ in short])).astype(np.int64)
+            ends = np.concatenate((ends, [e for _, _, e in short])).astype(np.int64)
+            edits = np.concatenate((edits, np.zeros(len(short)))).astype(np.int32)
             row = np.searchsorted(starts, ends - 1, side="right") - 1
-            begins = np.maximum(ends - fragments.sizes[fragment], starts[row])
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(row)), pa.array([fragments.items[f] for f in fragment], pa.int64()),
-                 pa.array(begins - starts[row]), pa.array(ends - starts[row]),
-                 pa.array(edits.astype(np.int32))],
+                [ids.take(pa.array(row)), pa.array(items, pa.int64()),
+                 pa.array(np.maximum(begins, starts[row]) - starts[row]), pa.array(ends - starts[row]),
+                 pa.array(edits)],
                 ["doc_id", "item_id", "first_char", "last_char", "edits"])
     return search
 
@@ -153,9 +191,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row per document and item: ``doc_id``, ``item_id``, the characters
     from ``first_char`` to ``last_char`` of the text that hold the passages (exact to
     the number of edits), and the ``edits`` of the best fragment. Documents without
-    such passages have no row. Null and empty texts hold none, and items with
-    fewer than 40 characters identify nothing and are not searched. Case and kind of
-    white space make no difference.
+    such passages have no row. Null and empty texts hold none. Items with fewer than
+    ``SHORTEST`` characters are found only as exact copies between word boundaries. Case and
+    kind of white space make no difference.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
