@@ -14,6 +14,7 @@ gathered, so a source with a third of all documents is no burden.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -27,6 +28,8 @@ WINDOW = 8
 NEAREST = 0.75
 STEPS = 3
 LEAST_GROUP = 100
+#: Tables of more groups than this are joined by a shuffle.
+MOST_BROADCAST = 100_000
 #: Statistics and the variation allowed for in each besides a group's own.
 SPREADS = {"word_length": 0.08, "symbol_share": 0.05, "dup_line_share": 0.15, "repeat_share": 0.15}
 AXES = range(len(SPREADS))
@@ -79,7 +82,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _vectors(statistics: DataFrame) -> DataFrame:
     """The transformed statistics x0..x3 of each row, and the group it is compared with.
 
-    Sources with few documents in a language are pooled, and so are rare languages.
+    ``groups`` lists all groups whose estimate the row belongs to: its source in its language,
+    its language, and all rows. ``group`` is the first of them with enough documents, so a
+    document of a small source is judged by its whole language, not by its own few neighbours.
     """
     words, letters = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     values = [F.log(letters / words), F.sqrt(F.col("n_symbols") / letters),
@@ -91,13 +96,20 @@ def _vectors(statistics: DataFrame) -> DataFrame:
     usable = rows.where("not base_failed")
     by_source = usable.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_same_source"))
     by_lang = by_source.groupBy("_lang").agg(F.sum("_same_source").alias("_same_lang"))
-    return (rows.join(by_source, ["_lang", "_source"], "left").join(by_lang, "_lang", "left")
-            .withColumn("group", F.when(F.col("_same_source") >= LEAST_GROUP,
-                                        F.concat_ws("\x01", "_lang", "_source"))
-                        .when(F.col("_same_lang") >= LEAST_GROUP, F.col("_lang")).otherwise("")))
+    fine = F.concat_ws("\x01", "_lang", "_source")
+    return (rows.join(F.broadcast(by_source) if _few(by_source) else by_source, ["_lang", "_source"], "left")
+            .join(F.broadcast(by_lang) if _few(by_lang) else by_lang, "_lang", "left")
+            .withColumn("group", F.when(F.col("_same_source") >= LEAST_GROUP, fine)
+                        .when(F.col("_same_lang") >= LEAST_GROUP, F.concat(F.lit("\x02"), "_lang")).otherwise(""))
+            .withColumn("groups", F.array(fine, F.concat(F.lit("\x02"), "_lang"), F.lit(""))))
 
 
-def _distance(estimates: DataFrame, rows: DataFrame) -> DataFrame:
+def _few(rows: DataFrame) -> bool:
+    """Whether a table of groups is small enough to be sent to every task."""
+    return rows.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST
+
+
+def _distance(estimates: DataFrame, rows: DataFrame, to_rows: Callable) -> DataFrame:
     """Add the squared Mahalanobis distance from the group's estimate.
 
     The covariance is factorised by Cholesky's method on the small table of estimates.
@@ -110,7 +122,7 @@ def _distance(estimates: DataFrame, rows: DataFrame) -> DataFrame:
             factor[i, j] = f"l{i}{j}"
             estimates = estimates.withColumn(
                 f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    joined = rows.join(estimates.select("group", *(f"m{i}" for i in AXES), *factor.values()),
+    joined = rows.join(to_rows(estimates.select("group", *(f"m{i}" for i in AXES), *factor.values())),
                        "group", "left")
     for i in AXES:
         rest = reduce(lambda total, j: total - F.col(f"l{i}{j}") * F.col(f"y{j}"), range(i),
@@ -130,11 +142,11 @@ def _first_estimate(rows: DataFrame) -> DataFrame:
         for i, spread in enumerate(SPREADS.values()) for j in range(i + 1)))
 
 
-def _next_estimate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+def _next_estimate(rows: DataFrame, estimates: DataFrame, to_rows: Callable) -> DataFrame:
     """Means and covariances of the rows nearest to the estimate (one concentration step)."""
-    near = _distance(estimates, rows)
+    near = _distance(estimates, rows, to_rows)
     limits = near.groupBy("group").agg(F.percentile_approx("distance", NEAREST, 1000).alias("limit"))
-    return near.join(limits, "group").where("distance <= limit").groupBy("group").agg(
+    return near.join(to_rows(limits), "group").where("distance <= limit").groupBy("group").agg(
         *(F.avg(f"x{i}").alias(f"m{i}") for i in AXES),
         *((F.covar_pop(f"x{j}", f"x{i}") + (spread ** 2 if i == j else 0.0)).alias(f"c{j}{i}")
           for i, spread in enumerate(SPREADS.values()) for j in range(i + 1)))
@@ -154,15 +166,20 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = _vectors(text_statistics(docs).withColumn("base_failed", failed).checkpoint()).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "group", *(f"x{i}" for i in AXES)).checkpoint()
-    usable = rows.where("not base_failed").select("group", *(f"x{i}" for i in AXES))
+        "base_failed", "group", "groups", *(f"x{i}" for i in AXES)).checkpoint()
+    judged_by = rows.select("group").distinct().checkpoint()
+    small = _few(judged_by)
+    usable = (rows.where("not base_failed").select(F.explode("groups").alias("group"), *(f"x{i}" for i in AXES))
+              .join(F.broadcast(judged_by) if small else judged_by, "group", "left_semi"))
+    # One row per group: sent to the rows, so that a large group stays spread over its tasks.
+    to_rows = F.broadcast if small else (lambda table: table)
     estimates = _first_estimate(usable).checkpoint()
     for _ in range(STEPS):
-        estimates = _next_estimate(usable, estimates).checkpoint()
+        estimates = _next_estimate(usable, estimates, to_rows).checkpoint()
     # Estimates from the nearest rows are too narrow for the others; medians show by how much.
-    widths = _distance(estimates, usable).groupBy("group").agg(F.greatest(
+    widths = _distance(estimates, usable, to_rows).groupBy("group").agg(F.greatest(
         F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("width"))
-    judged = _distance(estimates, rows).join(widths, "group", "left").withColumn(
+    judged = _distance(estimates, rows, to_rows).join(to_rows(widths), "group", "left").withColumn(
         "distance", F.when(~F.col("base_failed"), F.col("distance") / F.col("width")))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
