@@ -1,7 +1,8 @@
 """Personal data in texts: exact patterns, and look-alikes found by boosted trees.
 
 E-mail addresses, IPv4 addresses, payment cards and phone numbers that satisfy their
-pattern and check are always reported. Broader generators propose further, possibly
+pattern and check are always reported, and so are secrets that a text assigns to a telling
+name, such as ``token = "..."``. Broader generators propose further, possibly
 overlapping spans: numbers with any separators, long codes, words with an "at" sign.
 Gradient-boosted trees learn from format and context which candidates look like
 confirmed data. Candidates scored as high as nearly all confirmed ones are redacted
@@ -28,6 +29,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: A long code behind the name of a secret and an equals sign or colon.
+SECRET = (r"(?<![A-Za-z0-9+/_=-])(?<=(?i:token|secret|passwd|password|key)[\"']{0,1}\x20{0,1}[=:]\x20{0,1}[\"']{0,1})"
+          r"[A-Za-z0-9+/_=-]{16,}+")
+CONFIRMED = PATTERNS | {"secret": SECRET}
 GENERATORS = {
     "number": r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
     "code": r"(?:(?<![A-Za-z0-9+/_=-])|\G)[A-Za-z0-9+/_=-]{16,}+",
@@ -70,7 +75,7 @@ def _matches(kind: str, pattern: str) -> Column:
     take turns, so their lengths add up to the positions.
     """
     may_match = F.col("text").rlike("@" if kind in ("email", "address") else
-                                    "[A-Za-z0-9+/_=-]{16}" if kind == "code" else "[0-9]")
+                                    "[A-Za-z0-9+/_=-]{16}" if kind in ("code", "secret") else "[0-9]")
     parts = F.zip_with(F.split("text", pattern, -1),
                        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
@@ -152,7 +157,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     found = docs.select("doc_id", text).select(
         "doc_id",
-        F.flatten(F.array(*(_confirmed(k, p) for k, p in PATTERNS.items()))).alias("confirmed"),
+        F.flatten(F.array(*(_confirmed(k, p) for k, p in CONFIRMED.items()))).alias("confirmed"),
         F.flatten(F.array(*(_matches(k, p) for k, p in GENERATORS.items()))).alias("candidates"))
     rows = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     overlaps = F.exists("confirmed", lambda s: (s["start"] < F.col("span.end"))
@@ -167,22 +172,26 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with every confirmed or likely value replaced by ``[kind]``."""
+    """``doc_id`` and ``text`` with every confirmed or likely value replaced by ``[kind]``.
+
+    Rows that share a ``doc_id``, or have none, lose the values found in any of them.
+    """
     values = find_personal_data(docs).select("doc_id", F.concat("confirmed", "likely").alias("spans"))
-    hidden = values.where(F.size("spans") > 0).groupBy("doc_id").agg(
+    hidden = values.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("of")).agg(
         F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
     text = F.aggregate(F.coalesce("spans", F.array().cast(
         "array<struct<kind:string,start:int,end:int,value:string,before:string>>")), F.col("text"),
         lambda t, s: F.replace(t, s["value"], F.concat(F.lit("["), s["kind"], F.lit("]"))))
-    return docs.select("doc_id", "text").join(hidden, "doc_id", "left").select(
+    return docs.select("doc_id", "text").join(hidden, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
         "doc_id", text.alias("text"))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data found in every document: counts, a digest of confirmed spans, and all spans."""
+    """Personal data found in every document: counts, a digest of the four basic kinds, and all spans."""
     found = find_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     kinds = F.transform("confirmed", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}")
-              for k in PATTERNS]
-    return found.select("doc_id", *counts, F.sha2(_spans(F.col("confirmed")), 256).alias("base_sha256"),
-                        _spans(F.concat("confirmed", "likely")).alias("spans"))
+              for k in CONFIRMED]
+    basic, every = F.filter("confirmed", lambda s: s["kind"] != "secret"), F.concat("confirmed", "likely")
+    return found.select("doc_id", *counts[:-1], F.sha2(_spans(basic), 256).alias("base_sha256"),
+                        _spans(every).alias("spans"), counts[-1], F.size(every).cast("long").alias("n_spans"))
