@@ -203,6 +203,10 @@ def test_passages_with_few_edits_are_found(spark, docs, empty):
     found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_passages(texts, items).collect()}
     assert found == {(1, 9), (2, 9)}
     assert {r.doc_id for r in decontamination.decontaminate(texts, items).collect()} == {3, 4, 5, 6}
+    brief = spark.createDataFrame([(1, "What is 17 times 23?"), (2, "ab"), (3, "?!")], "item_id long, text string")
+    rows = [(1, "... what IS 17\ttimes 23? 391"), (2, "cab abs"), (3, "AB"), (4, "what is 17 times 2"), (5, "x ab")]
+    found = decontamination.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), brief)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (5, 2)}
     assert decontamination.benchmark_passages(texts, items.limit(0)).count() == 0
     assert decontamination.benchmark_passages(empty, items).count() == 0
 
@@ -218,6 +222,10 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark, docs):
         assert lang in (None, found[i].lang_pred) and found[i].accepted == accepted
         assert 0 <= found[i].score <= 1
     assert language_id.keep_identified(docs, models).columns == docs.columns
+    none = language_id.train(docs.where("lang = 'no such'"))
+    assert {(r.lang_pred, r.score) for r in language_id.identify(docs, none).collect()} == {("und", 0.0)}
+    letters = sum(any(map(str.isalpha, t or "")) for t in ODD_TEXTS) + 2
+    assert language_id.keep_identified(docs, none).count() == letters
 
 
 def test_toxic_wording_is_recognised(spark, docs, empty):
@@ -249,11 +257,13 @@ def test_toxic_texts_not_seen_in_training(spark, data_root):
 
 def test_quality_verdicts(spark, docs, empty):
     rows = [(i, prose(i, 60), "en", "web") for i in range(200)]
-    rows += [(900, " ".join(w + "$$$" for w in prose(900, 60).split(" ")), "en", "web"),
+    junk = " ".join(w + "$$$" for w in prose(900, 60).split(" "))
+    rows += [(900, junk, "en", "web"), (903, junk, "en", "alone"), (904, prose(904, 60), "en", "small"),
+             (905, junk, "xx", "rare"),
              (901, prose(901, 12) * 1, "en", "web"), (902, (prose(902, 30) + " ") * 3, "en", "web")]
     found = {r.doc_id: r for r in outliers.quality_verdicts(
         spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
-    assert {i for i, r in found.items() if not r.kept} == {900, 901, 902}
+    assert {i for i, r in found.items() if not r.kept} == {900, 901, 902, 903, 905}
     assert not found[900].base_failed and found[901].base_failed and found[902].base_failed
     assert found[902].n_repeat_words == found[902].n_words == 90
     assert outliers.quality_verdicts(docs).where("kept is null").count() == 0
@@ -270,6 +280,13 @@ def test_personal_data_spans(spark, docs, empty):
         ("email", "a.b@c.example.org"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"),
         ("phone", "+1 (234) 567-8901")]
     assert not found[2].confirmed and not found[3].confirmed and not found[4].confirmed
+    secret = "0123456789abcdef" * 2
+    rows = [(None, f'set token = "{secret}" or Password:{secret} but {secret}'), (None, "write to x@y.example"), (2, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [[s.kind for s in r.confirmed] for r in personal_data.find_personal_data(texts).collect()] == [
+        ["secret", "secret"], ["email"], []]
+    assert {r.text for r in personal_data.redact(texts).collect()} == {
+        'set token = "[secret]" or Password:[secret] but [secret]', "write to [email]", None}
     assert personal_data.find_personal_data(docs).count() == docs.count()
     assert personal_data.find_personal_data(empty).count() == 0
 
