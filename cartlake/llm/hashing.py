@@ -108,6 +108,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             j = min(max(j, i + 1), batch.num_rows)
             yield batch.slice(i, j - i)
             i = j
+    # Workers live on after a task; what Arrow keeps for them would count for the next one.
+    pa.default_memory_pool().release_unused()
 
 
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -19,10 +19,10 @@ from tokenizers import Tokenizer
 
 from cartlake.llm import hashing
 
-#: A worker forgets its pieces beyond this many (about 40 MB).
-CACHED_PIECES = 1 << 20
+#: A worker forgets its pieces beyond this many (about 10 MB).
+CACHED_PIECES = 1 << 18
 #: Pieces given to the tokenizer at once; its results are large until their ids are copied.
-ENCODED_AT_ONCE = 1 << 13
+ENCODED_AT_ONCE = 1 << 10
 RARE_SPACES = (r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
                r"\x1c-\x1f]")
 
