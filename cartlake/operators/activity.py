@@ -13,28 +13,20 @@ from cartlake.operators import events as E
 
 
 def duplicate_payloads(records: DataFrame) -> DataFrame:
-    """Readable payload texts published more than once, compared exactly.
-
-    Grouping by the payload itself would shuffle every payload. Instead the
-    first pass shuffles only a 32-byte digest per message to find digests seen
-    twice; only those messages (a few percent) are checked for readability and
-    grouped by their exact text, so equal digests of different texts stay
-    apart. Readability depends on the text alone, so all copies of a payload
-    are readable or none is.
+    """Readable payload texts published more than once, told apart by their SHA-256 digests.
+
+    Digest and readability are found where a payload is read. Only the digest is shuffled,
+    never the text, and copies are partly counted before that.
     """
-    d = records.select("message_id", "topic", "published_at", "msg_value",
-                       sha256_hex(F.col("msg_value")).alias("digest"))
-    repeated = d.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    candidates = E.readable_messages(d.join(repeated.select("digest"), "digest", "left_semi"),
-                                     "msg_value")
-    return (candidates.groupBy("digest", "msg_value").agg(
+    readable = E.readable_messages(records, "msg_value").select(
+        "message_id", "topic", "published_at", sha256_hex(F.col("msg_value")).alias("digest"))
+    return readable.groupBy("digest").agg(
         F.min_by("message_id", F.struct("published_at", "message_id")).alias("first_message_id"),
         F.count(F.lit(1)).alias("n_copies"),
-        F.countDistinct("topic").alias("n_topics"),
+        F.size(F.collect_set("topic")).cast("bigint").alias("n_topics"),
         F.min("published_at").alias("first_published"),
         F.max("published_at").alias("last_published"),
-    ).where(F.col("n_copies") > 1)
-        .select("first_message_id", "n_copies", "n_topics", "first_published", "last_published"))
+    ).where(F.col("n_copies") > 1).drop("digest")
 
 
 def late_messages(messages: DataFrame, max_delay_seconds: int) -> DataFrame:

@@ -67,11 +67,20 @@ def frequent_itemsets(basket_items: DataFrame, threshold: int,
 
 
 def frequent_pairs(basket_items: DataFrame, threshold: int, n_baskets: int) -> DataFrame:
-    """Pairs of barcodes bought together in at least ``threshold`` baskets."""
-    sets = frequent_itemsets(basket_items, threshold, max_size=2).where(F.col("n_items") == 2)
-    return sets.select(
-        F.col("items")[0].alias("ean_a"), F.col("items")[1].alias("ean_b"), "support",
-        (F.col("support") / F.lit(n_baskets)).cast("double").alias("support_share"))
+    """Pairs of barcodes bought together in at least ``threshold`` baskets.
+
+    Each basket's frequent barcodes are gathered in one row, and its pairs are made there, so
+    that only partial counts of pairs are shuffled. A basket is bounded by its receipt.
+    """
+    frequent = (basket_items.groupBy("ean").agg(F.count(F.lit(1)).alias("support"))
+                .where(F.col("support") >= threshold).select("ean"))
+    gathered = (basket_items.join(frequent, "ean", "left_semi").groupBy("basket_id")
+                .agg(F.array_sort(F.collect_set("ean")).alias("eans")))
+    pairs = F.flatten(F.transform("eans", lambda a, i: F.transform(
+        F.slice("eans", i + 2, F.size("eans")), lambda b: F.struct(a.alias("ean_a"), b.alias("ean_b")))))
+    return (gathered.select(F.inline(pairs)).groupBy("ean_a", "ean_b").agg(F.count(F.lit(1)).alias("support"))
+            .where(F.col("support") >= threshold)
+            .withColumn("support_share", (F.col("support") / F.lit(n_baskets)).cast("double")))
 
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake import schema as S
@@ -75,6 +75,39 @@ def reconcile_in_messages(frame: DataFrame) -> DataFrame:
     ).select(*key, "store_id", "net_units", "billed_units", "status")
 
 
+def trip_units(frame: DataFrame) -> DataFrame:
+    """Per event with scans: scans, removals, and units scanned but not billed or the reverse.
+
+    ``frame`` holds each message's scans and lines as arrays, so an event is counted inside
+    its message's row, without a join or a shuffle.
+    """
+    def of_event(rows: str, pos: Column) -> Column:
+        return F.filter(rows, lambda r: r["event_pos"] == pos)
+
+    def total(rows: Column, value) -> Column:
+        return F.aggregate(rows, F.lit(0).cast("bigint"), lambda n, r: n + F.coalesce(value(r), F.lit(0)))
+
+    events = frame.select("message_id", "scans", "lines", F.explode(
+        F.array_distinct(F.transform("scans", lambda s: s["event_pos"]))).alias("event_pos"))
+    events = events.select("message_id", "event_pos", of_event("scans", F.col("event_pos")).alias("scans"),
+                           of_event("lines", F.col("event_pos")).alias("lines"))
+    eans = F.array_distinct(F.filter(F.concat(F.transform("scans", lambda s: s["ean"]),
+                                              F.transform("lines", lambda l: l["ean"])), lambda e: e.isNotNull()))
+
+    def surplus(ean: Column) -> Column:
+        scanned = total(F.filter("scans", lambda s: s["ean"] == ean),
+                        lambda s: F.when(s["added"], 1).when(~s["added"], -1))
+        return scanned - total(F.filter("lines", lambda l: l["ean"] == ean), lambda l: l["quantity"])
+
+    none = F.lit(0).cast("bigint")
+    return (events.withColumn("surplus", F.transform(eans, surplus)).select(
+        "message_id", "event_pos", F.array_max(F.transform("scans", lambda s: s["store_id"])).alias("store_id"),
+        F.size("scans").cast("bigint").alias("n_scans"),
+        F.size(F.filter("scans", lambda s: ~s["added"])).cast("bigint").alias("n_removed"),
+        total(F.col("surplus"), lambda n: F.greatest(n, none)).alias("unbilled_units"),
+        total(F.col("surplus"), lambda n: F.greatest(-n, none)).alias("unscanned_units")))
+
+
 def _mode_then_least(value: str, count: str):
     # Most frequent value; ties go to the least in code point order.
     return F.min_by(F.col(value), F.struct((-F.col(count)).alias("n"), F.col(value).alias("v")))
@@ -146,6 +179,6 @@ def product_name_catalog(scans: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["net_cart_quantities", "scan_receipt_reconciliation", "reconcile_in_messages",
+__all__ = ["net_cart_quantities", "scan_receipt_reconciliation", "reconcile_in_messages", "trip_units",
            "removal_rates_by_product",
            "scan_intervals_by_store", "product_name_catalog"]

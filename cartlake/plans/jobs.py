@@ -560,17 +560,8 @@ def store_demand_forecast(spark, d):
 
 def scan_anomaly_scores(spark, d):
     """Trips scored for unusual removals and unbilled or unscanned units."""
-    rec = C.reconcile_in_messages(_frame(spark, d))
-    per_trip_units = rec.groupBy("message_id", "event_pos").agg(
-        F.sum(F.greatest(F.col("net_units") - F.col("billed_units"), F.lit(0))).alias("unbilled_units"),
-        F.sum(F.greatest(F.col("billed_units") - F.col("net_units"), F.lit(0))).alias("unscanned_units"))
-    scans = _scans(spark, d).groupBy("message_id", "event_pos").agg(
-        F.max("store_id").alias("store_id"), F.count(F.lit(1)).alias("n_scans"),
-        F.count_if(~F.col("added")).alias("n_removed"))
-    trips = scans.join(per_trip_units, ["message_id", "event_pos"], "left").fillna(
-        0, ["unbilled_units", "unscanned_units"])
     checkpoint_root(spark)
-    return ML.scan_anomaly_scores(trips.checkpoint())
+    return ML.scan_anomaly_scores(C.trip_units(_frame(spark, d)).checkpoint())
 
 
 # ---- stored tables -------------------------------------------------------

@@ -95,7 +95,7 @@ def message_block(message_id: Column) -> Column:
 
 def write_by_message_block(rows: DataFrame, path: str) -> None:
     """Write a stored table partitioned by :func:`message_block` (initial load)."""
-    (rows.withColumn(BLOCK, message_block(F.col("message_id")))
+    (rows.withColumn(BLOCK, message_block(F.col("message_id"))).hint("rebalance", BLOCK)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BLOCK).parquet(path))
 
@@ -116,14 +116,15 @@ def merge_into_blocks(spark: SparkSession, path: str, new_rows: DataFrame) -> No
     checkpoint_root(spark)
     stored = spark.read.parquet(path)
     columns = [c for c in stored.columns if c != BLOCK]
-    new = new_rows.select(*columns).withColumn(BLOCK, message_block(F.col("message_id")))
+    # Used three times, so stored first: what the new rows are made from is read once.
+    new = new_rows.select(*columns).withColumn(BLOCK, message_block(F.col("message_id"))).checkpoint()
     blocks = new.select(BLOCK).distinct()
     touched = new.select("message_id").distinct()
     kept = (stored.join(blocks, BLOCK, "left_semi")
             .join(touched, "message_id", "left_anti")
             .select(*columns, BLOCK))
     merged = kept.unionByName(new).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BLOCK).parquet(path))
 
 
