@@ -13,10 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 SEGMENT = 1 << 17
+BATCH_BYTES = 8 << 20
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -98,7 +100,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
-           limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece hold about ``limit`` bytes or are one row."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(text))
@@ -112,6 +114,12 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
     pa.default_memory_pool().release_unused()
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows; Spark hands them to Python in batches of bounded size, however long the texts."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Binary column whose row i holds the bytes of ``values[offsets[i]:offsets[i + 1]]``."""
     values = np.ascontiguousarray(values)
