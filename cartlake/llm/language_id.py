@@ -32,6 +32,8 @@ CHARS_PER_LANGUAGE = 1_500_000
 SHORT = 200
 MARGIN, TYPICAL = 3.0, 0.99
 PAD = ORDER - 1
+#: Scoring keeps several numbers per character and language.
+SLICE_BYTES = 1 << 18
 #: Letters in lower case by code point, up to the last script with letters; anything else is a space.
 LETTERS = np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 32 for i in range(0x32400)]
                    + [32], np.uint32)
@@ -220,7 +222,7 @@ def train(labelled: DataFrame) -> LanguageModels:
 
 def _own_entropy(models: LanguageModels):
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches):
+        for batch in hashing.slices(batches, limit=SLICE_BYTES):
             names = batch.column("lang").to_pylist()
             known = [i for i, x in enumerate(names) if x in models.languages]
             texts = batch.column("text").to_pylist()
@@ -236,7 +238,7 @@ def _predictions(models: LanguageModels):
     names = np.array([*models.languages, "und"], dtype=object)
 
     def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches):
+        for batch in hashing.slices(batches, limit=SLICE_BYTES):
             language, score, accepted = models.predict(batch.column("text").fill_null("").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names[language], pa.string()), pa.array(score),
@@ -256,7 +258,7 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 def _accepted_rows(models: LanguageModels):
     def accepted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches):
+        for batch in hashing.slices(batches, limit=SLICE_BYTES):
             texts = batch.column("text").fill_null("").to_pylist()
             yield batch.filter(pa.array(models.predict(texts)[2]))
     return accepted_rows
