@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIGIT_BITS = 30
+#: Candidates that a task ranks together.
+WAYS_AT_ONCE = 1 << 20
 
 
 def retention_cohorts(headers: DataFrame) -> DataFrame:
@@ -43,6 +50,57 @@ def ratio_order(part: str, whole: str) -> Column:
     return F.struct(*digits)
 
 
+class _Ways:
+    """From each bought product to the products often bought with it, as sorted arrays.
+
+    Products are numbered in ascending order of their barcode.
+    """
+
+    def __init__(self, ways: pd.DataFrame):
+        ways = ways.sort_values(["ean", "candidate"])
+        self.products = np.unique(ways["ean"].to_numpy(np.int64))
+        self.source = np.searchsorted(self.products, ways["ean"])
+        self.candidate = np.searchsorted(self.products, ways["candidate"])
+        self.score = ways["score"].to_numpy(float)
+        digits = np.array([ways[c] for c in ("d0", "d1", "d2")], np.int64)
+        #: Equal fractions have equal ranks; the greatest fraction has the least.
+        self.rank = -np.unique(digits, axis=1, return_inverse=True)[1].reshape(-1)
+
+    def best(self, user: np.ndarray, product: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+        """User, place, barcode and score of each user's ``n`` best candidates."""
+        low = np.searchsorted(self.source, product)
+        counts = np.searchsorted(self.source, product, side="right") - low
+        way = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        key = np.repeat(user, counts) * len(self.products) + self.candidate[way]
+        new = ~np.isin(key, user * len(self.products) + product)
+        way, key = way[new], key[new]
+        order = np.lexsort((self.rank[way], key))
+        order = order[np.unique(key[order], return_index=True)[1]]
+        way, user = way[order], key[order] // max(len(self.products), 1)
+        order = np.lexsort((self.candidate[way], self.rank[way], user))
+        way, user = way[order], user[order]
+        place = np.arange(len(user)) - np.searchsorted(user, user) + 1
+        use = place <= n
+        return user[use], place[use], self.products[self.candidate[way[use]]], self.score[way[use]]
+
+
+def _recommendations(ways: _Ways, n: int):
+    def recommendations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # No shopper has more candidates than there are ways, so few shoppers are taken at once.
+            step = max(1, WAYS_AT_ONCE // max(len(ways.source), 1))
+            for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
+                eans = np.asarray(part.column("eans").flatten(), np.int64)
+                user = np.repeat(np.arange(part.num_rows), np.asarray(part.column("eans").value_lengths()))
+                known = np.isin(eans, ways.products)
+                user, place, ean, score = ways.best(
+                    user[known], np.searchsorted(ways.products, eans[known]), n)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("user_id").take(pa.array(user)), pa.array(place.astype(np.int32)),
+                     pa.array(ean), pa.array(score)], ["user_id", "place", "ean", "score"])
+    return recommendations
+
+
 def recommend_products(bought: DataFrame, pairs: DataFrame, baskets_with: DataFrame,
                        n: int = 10) -> DataFrame:
     """Up to ``n`` products per shopper that often go with what they bought.
@@ -53,22 +111,17 @@ def recommend_products(bought: DataFrame, pairs: DataFrame, baskets_with: DataFr
     baskets that also hold this one. Equal scores are ordered by ``ean``.
 
     The pair table does not grow with the sales (a pair must be in a fixed share of all
-    baskets), so Spark can broadcast it. Bought products and candidates are aggregated
-    together, which drops those already bought without another join.
+    baskets), so every task gets it whole. Only the products each shopper bought are
+    shuffled; candidates, which are many more, are ranked where they arise.
     """
     both = pairs.select("ean_a", "ean_b", "support").unionByName(
         pairs.select(F.col("ean_b").alias("ean_a"), F.col("ean_a").alias("ean_b"), "support"))
     ways = (both.join(baskets_with.withColumnRenamed("ean", "ean_a"), "ean_a")
-            .select(F.col("ean_a").alias("ean"), F.col("ean_b").alias("candidate"), F.struct(
-                ratio_order("support", "baskets").alias("order"),
-                (F.col("support") / F.col("baskets")).alias("score")).alias("way")))
-    owned = bought.where(F.col("user_id").isNotNull() & F.col("ean").isNotNull()) \
-        .select("user_id", "ean").distinct()
-    candidates = owned.join(ways, "ean").select("user_id", F.col("candidate").alias("ean"), "way")
-    best = (candidates.unionByName(owned, allowMissingColumns=True)
-            .groupBy("user_id", "ean").agg(F.max("way").alias("way"),
-                                           F.bool_or(F.col("way").isNull()).alias("owned"))
-            .where(~F.col("owned")))
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("way.order").desc(), "ean"))
-    return (best.withColumn("place", place).where(F.col("place") <= n)
-            .select("user_id", "place", "ean", F.col("way.score").alias("score")))
+            .select(F.col("ean_a").alias("ean"), F.col("ean_b").alias("candidate"),
+                    ratio_order("support", "baskets").alias("order"),
+                    (F.col("support") / F.col("baskets")).alias("score"))
+            .select("ean", "candidate", "order.*", "score"))
+    return (bought.where(F.col("user_id").isNotNull() & F.col("ean").isNotNull())
+            .groupBy("user_id").agg(F.collect_set("ean").alias("eans"))
+            .mapInArrow(_recommendations(_Ways(ways.toPandas()), n),
+                        "user_id string, place int, ean long, score double"))

@@ -125,6 +125,16 @@ def test_recommendations(spark, folder, model):
     assert {(r.user_id, r.place): (r.ean, r.score) for r in got} == want and want
 
 
+def test_only_purchases_are_shuffled_for_recommendations(spark):
+    bought = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 3), (None, 1), ("c", 9)], "user_id string, ean long")
+    pairs = spark.createDataFrame([(1, 3, 2), (2, 3, 2), (1, 4, 1), (2, 4, 3), (1, 2, 4)], "ean_a long, ean_b long, support long")
+    holding = spark.createDataFrame([(1, 4), (2, 6), (3, 4), (4, 4)], "ean long, baskets long")
+    got = SH.recommend_products(bought, pairs, holding)
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", 1, 3, 0.5), ("a", 2, 4, 0.5), ("b", 1, 1, 0.5), ("b", 2, 2, 0.5)]
+    assert got._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange ") == 1
+
+
 def test_close_fractions_of_large_counts_are_ordered_exactly(spark):
     n = 8_000_000_000
     rows = [(n // 2 - 1, n - 1), (n // 2, n), (n // 2 - 1, n - 2), (1, 3), (n, n), (0, 5), (n // 2 - 2, n - 3)]
