@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 SEGMENT = 1 << 17
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -84,6 +84,20 @@ def rows_of(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.searchsorted(offsets, positions, side="right") - 1
 
 
+def ordered(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Order that sorts by row, then by 64-bit key; ``rows`` ascend.
+
+    One sort of both packed into 64 bits is several times as fast as a sort by two columns.
+    """
+    if len(rows) and rows[-1] < 1 << 20:
+        packed = rows.astype(np.uint64) << np.uint64(44) | keys >> np.uint64(20)
+        order = np.argsort(packed, kind="stable")
+        packed, sorted_keys = packed[order], keys[order]
+        if not ((packed[1:] == packed[:-1]) & (sorted_keys[1:] < sorted_keys[:-1])).any():
+            return order
+    return np.lexsort((keys, rows))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the offsets of the rows in them; null counts as empty."""
     if column.null_count:

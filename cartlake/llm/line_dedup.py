@@ -56,7 +56,7 @@ class _Lines:
         # Lines count on through the batch; each text also begins a new one.
         line = np.searchsorted(breaks, starts) + rows
         before = np.searchsorted(breaks, offsets[:-1]) + np.arange(len(offsets) - 1)
-        order = np.lexsort((values, line))
+        order = hashing.ordered(line, values)
         values, line, rows = values[order], line[order], rows[order]
         new = np.ones(len(values), bool)
         new[1:] = (line[1:] != line[:-1]) | (values[1:] != values[:-1])
@@ -136,6 +136,29 @@ def _word_sets(wanted: np.ndarray):
     return sets
 
 
+def _leading(words: np.ndarray):
+    """One row for each of a line's rarest words that may be among the given ones."""
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            word, sizes = prefix.flatten(), np.asarray(prefix.value_lengths(), np.int64)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            use = (at < LEADING_WORDS) & (np.asarray(word) != UNSHARED) & bit_table.may_hold(words, [word])
+            line = batch.select(["doc_id", "line", "n", "low", "high"]).take(pa.array(row[use]))
+            yield pa.RecordBatch.from_arrays([word.filter(pa.array(use)), *line.columns],
+                                             ["word", *line.schema.names])
+    return leading
+
+
+def _among(keys: np.ndarray):
+    """Column function that tells which rows of integer columns may be in a bit table."""
+    @F.pandas_udf(BooleanType())
+    def among(*columns: pd.Series) -> pd.Series:
+        return pd.Series(bit_table.may_hold(keys, [pa.array(c) for c in columns]))
+    return among
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """The rows, written as columns to the shared folder and read back."""
     folder = new_work_dir(rows.sparkSession, "lines")
@@ -200,14 +223,16 @@ def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 def _near_list_heads(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Lines of long lists that are similar to the earliest line of their list."""
-    leading = classes.select(F.explode(F.slice("prefix", 1, LEADING_WORDS)).alias("word"),
-                             "doc_id", "line", "n", "low", "high").where(F.col("word") != UNSHARED)
-    long = (leading.groupBy("word").agg(F.count(F.lit(1)).alias("members"))
+    words = classes.select(F.explode(F.slice("prefix", 1, LEADING_WORDS)).alias("word"))
+    long = (words.where(F.col("word") != UNSHARED).groupBy("word").agg(F.count(F.lit(1)).alias("members"))
             .where(F.col("members") > LONG_LIST).select("word").checkpoint())
-    members = leading.join(long, "word", "left_semi")
+    # Few words have long lists: all other rows are left out before anything is shuffled.
+    members = classes.mapInArrow(
+        _leading(bit_table.build(long)), "word int, doc_id long, line int, n int, low long, high long"
+    ).join(long, "word", "left_semi")
     heads = (members.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "low", "high")).alias("h"))
              .select("word", "h.*").checkpoint())
-    return _verified(texts, leading.join(_earlier(heads), "word").where(_may_match(percent)), percent)
+    return _verified(texts, members.join(_earlier(heads), "word").where(_may_match(percent)), percent)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -227,18 +252,22 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                       .select("at.*", "n", *same_words, "prefix"))
     similar = _near_list_heads(texts, classes, percent)
     # A line that is to be removed gets a negative size: it can still be the earlier one of a
-    # pair. So both sides of the join read the same rows, which are shuffled once.
-    listed = (classes.join(similar.withColumn("found", F.lit(True)), ["doc_id", "line"], "left")
-              .select("doc_id", "line", F.when(F.col("found"), -F.col("n")).otherwise(F.col("n")).alias("n"),
-                      "low", "high", F.posexplode("prefix").alias("place", "word"))
+    # pair. So both sides of the join read the same rows, which are shuffled once; for that,
+    # columns get their names for pairs only after the join.
+    columns = ["doc_id", "line", "n", "low", "high", "prefix"]
+    maybe = _among(bit_table.build(similar.withColumn("line", F.col("line").cast("long"))))("doc_id", "line")
+    signed = classes.where(maybe).join(similar.withColumn("found", F.lit(True)), ["doc_id", "line"], "left") \
+        .withColumn("n", F.when(F.col("found"), -F.col("n")).otherwise(F.col("n")))
+    listed = (classes.where(~maybe).select(columns).unionByName(signed.select(columns))
+              .select(*columns[:-1], F.posexplode("prefix").alias("place", "word"))
               .where(F.col("word") != UNSHARED))
-    pairs = listed.join(_earlier(listed), "word").where(_may_match(percent) & _room(percent))
-    similar = similar.unionByName(_verified(texts, pairs, percent)).withColumn("found", F.lit(True))
-    firsts = (classes.select(*same_words, F.struct("doc_id", "line").alias("at"))
-              .join(similar.select(F.struct("doc_id", "line").alias("at"), "found"), "at", "left"))
-    return (lines.select("doc_id", "line", *same_words).join(firsts, same_words)
-            .where(F.col("found") | (F.struct("doc_id", "line") != F.col("at")))
-            .select("doc_id", "line"))
+    pairs = (listed.alias("later").join(listed.alias("earlier"), F.col("later.word") == F.col("earlier.word"))
+             .select("later.*", *(F.col(f"earlier.{c}").alias(f"earlier_{c}") for c in listed.columns if c != "word"))
+             .where(_may_match(percent) & _room(percent)))
+    similar = similar.unionByName(_verified(texts, pairs, percent))
+    # All but the earliest line of each class repeat that line.
+    line = ["doc_id", "line", *same_words]
+    return lines.select(line).join(classes.select(line), line, "left_anti").select("doc_id", "line").unionByName(similar)
 
 
 @F.pandas_udf(StringType())
@@ -251,14 +280,6 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([cut(t, r) for t, r in zip(texts, removed)], dtype=object)
 
 
-def _among(keys: np.ndarray):
-    """Column function that tells which ids may be in a bit table."""
-    @F.pandas_udf(BooleanType())
-    def among(ids: pd.Series) -> pd.Series:
-        return pd.Series(bit_table.may_hold(keys, [pa.array(ids)]))
-    return among
-
-
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The input rows with repeated lines cut from ``text``, and ``lines_removed`` added.
 

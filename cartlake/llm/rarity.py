@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.llm import hashing
+
 BUCKETS = 1 << 18
 
 
@@ -29,5 +31,9 @@ def collect_counts(partial: DataFrame) -> np.ndarray:
 
 
 def rare_first(counts: np.ndarray, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Order that sorts by row and, within a row, from rare to common; ties go by value."""
-    return np.lexsort((values, counts[bucket_of(values)], rows))
+    """Order that sorts by row and, within a row, from rare to common; ``rows`` ascend.
+
+    Counts that differ by less than a sixteenth may tie; ties go by value.
+    """
+    level = counts[bucket_of(values)].astype(np.float32).view(np.uint32) >> np.uint32(19)
+    return hashing.ordered(rows, level.astype(np.uint64) << np.uint64(52) | values.astype(np.uint64) >> np.uint64(12))
