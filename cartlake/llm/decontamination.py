@@ -32,6 +32,8 @@ FRAGMENT = 100
 SHORTEST = 40
 EDIT_SHARE = 10
 BLOCK_CHARS = 8_000_000
+#: Edits that rule out an alignment.
+TOO_MANY = 2 * FRAGMENT
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 #: Lower case of Latin, Greek and Cyrillic letters by code point; white space is a space.
@@ -132,7 +134,11 @@ class Fragments:
 
     def align(self, codes: np.ndarray, fragment: np.ndarray, low: np.ndarray, width: np.ndarray
               ) -> tuple[np.ndarray, np.ndarray]:
-        """Least edits of each fragment within its band, and where its match ends."""
+        """Least edits of each fragment within its band, and where its match ends.
+
+        ``codes`` holds texts that each end with a NUL, which no match takes in: what a text
+        lacks at its bounds is left out of the fragment instead.
+        """
         wide = int(width.max(initial=1))
         tall = int(self.sizes[fragment].max(initial=0))
         pattern = np.zeros((len(fragment), tall), np.uint32)
@@ -140,16 +146,19 @@ class Fragments:
             pattern[i, :self.sizes[f]] = self.codes[f]
         column = np.arange(wide)
         outside = column >= width[:, None]
-        cost = np.where(outside, FRAGMENT * 2, 0)
-        edits, ends = np.full(len(fragment), FRAGMENT * 2), np.zeros(len(fragment), np.int64)
+        # The part of the texts that each band covers, and the edits it takes to pass its characters.
+        at = low[:, None] + np.arange(wide + tall + 1)
+        window = np.where((at >= 0) & (at < len(codes)), codes[np.clip(at, 0, len(codes) - 1)], np.uint32(0))
+        bar = np.where(window == 0, np.int32(TOO_MANY), np.int32(0))
+        way = np.cumsum(bar + 1, axis=1, dtype=np.int32) - bar - 1
+        cost = np.where(outside, np.int32(TOO_MANY), np.int32(0))
+        edits, ends = np.full(len(fragment), TOO_MANY), np.zeros(len(fragment), np.int64)
         for i in range(tall):
-            at = low[:, None] + column + i
-            inside = (at >= 0) & (at < len(codes))
-            same = inside & (codes[np.clip(at, 0, len(codes) - 1)] == pattern[:, i:i + 1])
-            skipped = np.full_like(cost, FRAGMENT * 2)
-            skipped[:, :-1] = cost[:, 1:] + 1
-            cost = np.where(outside, FRAGMENT * 2, np.minimum(cost + ~same, skipped))
-            cost = np.minimum.accumulate(cost - column, axis=1) + column
+            taken = cost + bar[:, i:i + wide] + (window[:, i:i + wide] != pattern[:, i:i + 1])
+            taken[:, :-1] = np.minimum(taken[:, :-1], cost[:, 1:] + 1)
+            taken[outside] = TOO_MANY
+            passed = way[:, i + 1:i + 1 + wide]
+            cost = np.minimum.accumulate(taken - passed, axis=1) + passed
             done = self.sizes[fragment] == i + 1
             if done.any():
                 edits[done] = cost[done].min(axis=1)
@@ -163,10 +172,11 @@ _SCHEMA = "doc_id long, item_id long, first_char long, last_char long, edits int
 def _search(fragments: Fragments):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches, limit=1 << 20):
-            ids, texts = batch.column("doc_id"), batch.column("text").fill_null("").to_pylist()
-            # Texts are searched together; no q-gram of a fragment crosses a NUL.
+            ids = batch.column("doc_id")
+            # Texts are searched together; no match crosses the NUL after each.
+            texts = [t.replace("\0", " ") for t in batch.column("text").fill_null("").to_pylist()]
             starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-            codes = characters("\0".join(texts))
+            codes = characters("".join(t + "\0" for t in texts))
             fragment, low, width = fragments.regions(codes)
             edits, ends = fragments.align(codes, fragment, low, width)
             good = edits <= fragments.budgets[fragment]

@@ -6,6 +6,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,6 +212,18 @@ def test_passages_with_few_edits_are_found(spark, docs, empty):
     assert decontamination.benchmark_passages(empty, items).count() == 0
 
 
+@pytest.mark.parametrize("lead", range(21))
+def test_passages_cut_off_at_the_end_of_a_text_belong_to_it(lead):
+    item = prose(51, 60)
+    texts = [prose(52, 40)[:200 + lead] + " " + item[:193], prose(53, 40)]
+    search = decontamination._search(decontamination.Fragments([(9, item)]))
+    for n in (1, 2):
+        rows = pa.record_batch({"doc_id": pa.array([1, 2][:n]), "text": pa.array(texts[:n])})
+        found = pa.Table.from_batches(search(iter([rows])))
+        assert set(found["doc_id"].to_pylist()) == {1}
+        assert max(found["last_char"].to_pylist()) <= len(texts[0])
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark, docs):
     rows = [(i, prose(i, 60, lang), lang) for i in range(120) for lang in ("en", "fr")]
     models = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
