@@ -15,15 +15,19 @@ more and get more room.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import hashing
 
+if TYPE_CHECKING:  # Python workers need no pandas: it would take 44 MB of each.
+    import pandas as pd
+
 ORDER = 4
 DISCOUNT = 0.75
 DOCS_PER_LANGUAGE = 2000
@@ -69,7 +73,7 @@ def _places(offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(position >= PAD)
 
 
-def fit(texts: list[str]) -> pd.DataFrame:
+def fit(texts: list[str]) -> pa.Table:
     """Interpolated Kneser-Ney model of one language: a row for each n-gram seen.
 
     ``log_p`` is the probability of the n-gram's last character after its ``context``
@@ -95,10 +99,10 @@ def fit(texts: list[str]) -> pd.DataFrame:
             np.array([below_p[k] for k in below.tolist()])
         p = (counts - DISCOUNT) / totals[group] + weight * rest
         below_p = dict(zip(keys.tolist(), p.tolist()))
-        tables.append(pd.DataFrame({
-            "n": order, "gram": keys.view(np.int64), "context": context.view(np.int64),
+        tables.append(pa.table({
+            "n": np.full(len(keys), order, np.int32), "gram": keys.view(np.int64), "context": context.view(np.int64),
             "below": below.view(np.int64), "log_p": np.log(p), "log_weight": np.log(weight)}))
-    return pd.concat(tables, ignore_index=True)
+    return pa.concat_tables(tables)
 
 
 def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,10 +192,11 @@ def _sampled(labelled: DataFrame) -> DataFrame:
             .withColumn("held_back", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0))
 
 
-def _fit_language(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["doc_id", "text"])
-    texts = rows["text"][rows["text"].str.len().cumsum() <= CHARS_PER_LANGUAGE].tolist()
-    return fit(texts).assign(lang=key[0])
+def _fit_language(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    texts = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])["text"]
+    chars = np.cumsum(np.asarray(pc.utf8_length(texts), np.int64))
+    table = fit(texts.filter(pa.array(chars <= CHARS_PER_LANGUAGE)).to_pylist())
+    return table.append_column("lang", pa.array([key[0].as_py()] * len(table), pa.string()))
 
 
 def train(labelled: DataFrame) -> LanguageModels:
@@ -204,7 +209,7 @@ def train(labelled: DataFrame) -> LanguageModels:
     """
     sample = _sampled(labelled).persist()
     rows = (sample.where("not held_back").groupBy("lang")
-            .applyInPandas(_fit_language, "n int, gram long, context long, below long, log_p double, "
+            .applyInArrow(_fit_language, "n int, gram long, context long, below long, log_p double, "
                                           "log_weight double, lang string").toPandas())
     models = LanguageModels(rows)
     held = (sample.where("held_back").select("text", "lang")

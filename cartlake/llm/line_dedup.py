@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,9 +152,9 @@ def _leading(words: np.ndarray):
 
 def _among(keys: np.ndarray):
     """Column function that tells which rows of integer columns may be in a bit table."""
-    @F.pandas_udf(BooleanType())
-    def among(*columns: pd.Series) -> pd.Series:
-        return pd.Series(bit_table.may_hold(keys, [pa.array(c) for c in columns]))
+    @F.arrow_udf(BooleanType())
+    def among(*columns: pa.Array) -> pa.Array:
+        return pa.array(bit_table.may_hold(keys, list(columns)))
     return among
 
 
@@ -270,14 +269,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     return lines.select(line).join(classes.select(line), line, "left_anti").select("doc_id", "line").unionByName(similar)
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     def cut(text, lines):
         if lines is None or text is None:
             return text
-        gone = set(lines.tolist())
+        gone = set(lines)
         return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
-    return pd.Series([cut(t, r) for t, r in zip(texts, removed)], dtype=object)
+    return pa.array([cut(t, r) for t, r in zip(texts.to_pylist(), removed.to_pylist())], pa.string())
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 from itertools import combinations
 
@@ -104,6 +106,11 @@ def test_repeated_lines_match_all_pairs(docs, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_workers_that_cut_lines_and_tell_languages_do_not_load_pandas():
+    code = "import sys, corpus_pipeline; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], cwd=os.path.dirname(corpus_pipeline.__file__)).returncode == 0
+
+
 def test_short_and_unspaced_lines_are_removed_too(spark):
     rows = [(1, "Menu\n同じ行は一度だけ残す\na b c\n\np q r s"), (2, "menu\na b c d\n\np q r s t\nnew"),
             (3, "同じ行は一度だけ残す\nc b a\nx y\n  \nq r s t")]
