@@ -26,24 +26,26 @@ from cartlake.llm import hashing
 from cartlake.llm.token_ids import encoder, tokenizer_path
 from cartlake.session import new_work_dir
 
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
 def encode_values(values: np.ndarray) -> tuple[bytes, bytes]:
     """(control, data) bytes of unsigned 32-bit values."""
-    values = np.concatenate((values, np.zeros(-len(values) % 4))).astype("<u4")
-    size = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
+    values = np.concatenate((values, np.zeros(-len(values) % 4, np.uint32))).astype("<u4", copy=False)
+    size = np.ones(len(values), np.uint8)
+    for limit in (0xFF, 0xFFFF, 0xFFFFFF):
+        size += values > limit
     quads = (size - 1).reshape(-1, 4)
     control = quads[:, 0] | quads[:, 1] << 2 | quads[:, 2] << 4 | quads[:, 3] << 6
-    used = np.arange(4) < size[:, None]
-    return control.astype(np.uint8).tobytes(), values.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    used = np.arange(4, dtype=np.uint8) < size[:, None]
+    return control.tobytes(), values.view(np.uint8).reshape(-1, 4)[used].tobytes()
 
 
 def decode_values(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The first n values behind the control and data bytes."""
     size = LENGTHS[np.frombuffer(control, np.uint8)].ravel()
-    starts = np.cumsum(size) - size
+    starts = np.cumsum(size, dtype=np.int64) - size
     padded = np.frombuffer(data + b"\0\0\0", np.uint8)
     words = np.lib.stride_tricks.sliding_window_view(padded, 4)[starts] if len(size) \
         else np.empty((0, 4), np.uint8)

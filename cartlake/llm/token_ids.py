@@ -10,6 +10,7 @@ to the tokenizer whole.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 from cartlake.llm import hashing
 
-#: A worker forgets its pieces beyond this many (about 40 MB).
+#: Beyond this many pieces (about 40 MB) a worker forgets those it has not met again.
 CACHED_PIECES = 1 << 20
 #: Pieces given to the tokenizer at once; its results are large until their ids are copied.
 ENCODED_AT_ONCE = 1 << 10
@@ -39,26 +40,41 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
-
-    def _forget(self) -> None:
         self.keys = np.empty(0, np.uint64)
         self.slots = np.empty(0, np.int64)
+        self.met_again = np.empty(0, bool)
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _forget(self) -> None:
+        """Keep the pieces met again since the last time, unless they alone fill half the room."""
+        keep = self.met_again[self.slots]
+        if 2 * np.count_nonzero(keep) > CACHED_PIECES:
+            keep[:] = False
+        self.ids, self.ends = self._ids_of(self.slots[keep])
+        self.keys = self.keys[keep]
+        self.slots = np.arange(len(self.keys))
+        self.met_again = np.zeros(len(self.keys), bool)
+
+    def _ids_of(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known pieces one after the other, and the pieces' offsets in them."""
+        begin, sizes = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
+        after = np.concatenate(([0], np.cumsum(sizes)))
+        return self.ids[np.repeat(begin - after[:-1], sizes) + np.arange(after[-1])], after
+
     def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Add the ids of new pieces; ``keys`` ascend."""
-        parts, sizes = [self.ids], []
+        parts, sizes, text = [self.ids], [], data.tobytes()
         for i in range(0, len(keys), ENCODED_AT_ONCE):
             cuts = zip(starts[i:i + ENCODED_AT_ONCE].tolist(), ends[i:i + ENCODED_AT_ONCE].tolist())
             found = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [data[a:b].tobytes().decode() for a, b in cuts], add_special_tokens=False)]
+                [text[a:b].decode() for a, b in cuts], add_special_tokens=False)]
             sizes += map(len, found)
-            parts.append(np.fromiter((x for ids in found for x in ids), np.uint32, sum(map(len, found))))
+            parts.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
         slots = np.arange(len(self.keys), len(self.keys) + len(keys))
         at = np.searchsorted(self.keys, keys)
         self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
+        self.met_again = np.concatenate((self.met_again, np.zeros(len(keys), bool)))
         self.ids = np.concatenate(parts)
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)))
 
@@ -84,10 +100,9 @@ class Encoder:
             self._forget()
         new = ~self._known(keys)
         self._learn(keys[new], data, starts[first[new]], ends[first[new]])
-        slots = self.slots[np.searchsorted(self.keys, keys)][where]
-        begin, sizes = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
-        after = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[np.repeat(begin - after[:-1], sizes) + np.arange(after[-1])]
+        slots = self.slots[np.searchsorted(self.keys, keys)]
+        self.met_again[slots[~new]] = True
+        ids, after = self._ids_of(slots[where])
         return ids, after[np.searchsorted(starts, offsets)]
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

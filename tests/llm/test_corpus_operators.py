@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cartlake.llm import (decontamination, language_id, line_dedup, near_dedup, outliers, packing,
-                          personal_data, token_counts, token_files, toxicity)
+                          personal_data, token_counts, token_files, token_ids, toxicity)
 from cartlake.llm.components import connected_components
 from cartlake.llm.token_ids import tokenizer_path
 
@@ -153,6 +153,22 @@ def test_byte_code_round_trip():
             == values[:n].tolist()
 
 
+def test_full_piece_memory_keeps_what_was_met_again(monkeypatch):
+    monkeypatch.setattr(token_ids, "CACHED_PIECES", 8)
+    encoder = token_ids.Encoder(tokenizer_path("byte_bpe_50k.json"))
+    for i in range(12):
+        text = f"often seen word{i} other{i} third{i}"
+        ids, offsets = encoder.encode(pa.array([text]), 0)
+        assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        assert offsets.tolist() == [0, len(ids)]
+    learned = []
+    monkeypatch.setattr(encoder, "_learn", lambda keys, *rest: learned.append(len(keys)))
+    for _ in range(2):
+        encoder._forget()
+        encoder.encode(pa.array(["often seen"]), 0)
+    assert learned == [0, 0]
+
+
 def test_packing_places_every_token_once(docs, empty):
     rows = packing.pack(docs, tokenizer_path("word_bpe_49k.json")).collect()
     want, sequences, pieces = encodings("word_bpe_49k.json"), {}, {}
