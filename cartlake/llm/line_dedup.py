@@ -32,7 +32,9 @@ from pyspark.sql.types import BooleanType, StringType
 from cartlake.llm import bit_table, hashing, rarity
 from cartlake.session import checkpoint_root, new_work_dir
 
-LONG_LIST = 256
+#: Members of longer lists are first compared with the earliest one. A line so has few partners
+#: to be checked, however many near copies it has.
+LONG_LIST = 32
 #: Rarest words of a line under which long lists are looked for.
 LEADING_WORDS = 3
 #: Stands for a word that occurs once in all texts and so cannot be shared.
@@ -116,10 +118,11 @@ def _prefixes(counts: np.ndarray, percent: int):
     return prefixes
 
 
-def _word_sets(wanted: np.ndarray):
-    """Word sets of the lines that may be wanted."""
+def _word_sets(documents: np.ndarray, wanted: np.ndarray):
+    """Word sets of the lines that may be wanted; other documents' texts are not split at all."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches):
+        for batch in hashing.slices(b.filter(pa.array(bit_table.may_hold(documents, [b.column("doc_id")])))
+                                    for b in batches):
             lines = _Lines(batch)
             ids, numbers = batch.column("doc_id").take(pa.array(lines.rows)), pa.array(lines.numbers)
             use = np.flatnonzero(bit_table.may_hold(wanted, [ids, numbers]))
@@ -199,14 +202,18 @@ def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     that this does not settle are compared with their other partners.
     """
     later, earlier = ["doc_id", "line"], ["earlier_doc_id", "earlier_line"]
-    pairs = pairs.select(*later, *earlier, _differing_bits().alias("bits")).distinct().checkpoint()
+
+    def lines_of(pairs: DataFrame) -> DataFrame:
+        return pairs.select(later).unionByName(pairs.select(earlier).toDF(*later))
+
+    pairs = _stored(pairs.select(*later, *earlier, _differing_bits().alias("bits")).distinct())
     if pairs.isEmpty():
         return pairs.select(later)
-    ends = pairs.select(later).unionByName(pairs.select(earlier).toDF(*later)).distinct()
-    wanted = bit_table.build(ends.withColumn("line", F.col("line").cast("long")))
-    sets = _stored(texts.mapInArrow(_word_sets(wanted), "doc_id long, line int, words array<long>"))
+    wanted = lines_of(pairs)
+    sets = _stored(texts.mapInArrow(_word_sets(bit_table.build(wanted.select("doc_id")), bit_table.build(wanted)),
+                                    "doc_id long, line int, words array<long>"))
 
-    def similar(compared: DataFrame) -> DataFrame:
+    def similar(compared: DataFrame, sets: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("words", "earlier_words"))
         return (compared.join(sets, later).join(_earlier(sets), earlier)
                 .withColumn("common", common)
@@ -215,9 +222,11 @@ def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 .select(later).distinct().checkpoint())
 
     closest = pairs.groupBy(later).agg(F.min(F.struct("bits", *earlier)).alias("to"))
-    settled = similar(closest.select(*later, "to.earlier_doc_id", "to.earlier_line"))
-    others = pairs.join(closest.select(*later, "to.*"), [*later, "bits", *earlier], "left_anti")
-    return settled.unionByName(similar(others.join(settled, later, "left_anti")))
+    settled = similar(closest.select(*later, "to.earlier_doc_id", "to.earlier_line"), sets)
+    others = _stored(pairs.join(closest.select(*later, "to.*"), [*later, "bits", *earlier], "left_anti")
+                     .join(settled, later, "left_anti"))
+    # Few lines are left; the word sets of all others need not be shuffled again.
+    return settled.unionByName(similar(others, sets.where(_among(bit_table.build(lines_of(others)))(*later))))
 
 
 def _near_list_heads(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -247,8 +256,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     same_words = ["digest", "low", "high"]
     classes = _stored(lines.groupBy(*same_words)
                       .agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("n").alias("n"),
-                           F.first("prefix").alias("prefix"))
-                      .select("at.*", "n", *same_words, "prefix"))
+                           F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("members"))
+                      .select("at.*", "n", *same_words, "prefix", "members"))
     similar = _near_list_heads(texts, classes, percent)
     # A line that is to be removed gets a negative size: it can still be the earlier one of a
     # pair. So both sides of the join read the same rows, which are shuffled once; for that,
@@ -264,9 +273,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
              .select("later.*", *(F.col(f"earlier.{c}").alias(f"earlier_{c}") for c in listed.columns if c != "word"))
              .where(_may_match(percent) & _room(percent)))
     similar = similar.unionByName(_verified(texts, pairs, percent))
-    # All but the earliest line of each class repeat that line.
+    # All but the earliest line of each class repeat that line. Classes of one line have no others.
     line = ["doc_id", "line", *same_words]
-    return lines.select(line).join(classes.select(line), line, "left_anti").select("doc_id", "line").unionByName(similar)
+    shared = _among(bit_table.build(classes.where("members > 1").select("digest")))("digest")
+    return (lines.where(shared).select(line).join(classes.where(shared).select(line), line, "left_anti")
+            .select("doc_id", "line").unionByName(similar))
 
 
 @F.arrow_udf(StringType())
@@ -301,5 +312,5 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def line_deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    docs = hashing.small_batches(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return remove_repeated_lines(docs).select("doc_id", "text", "lines_removed")

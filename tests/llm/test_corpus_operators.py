@@ -106,6 +106,20 @@ def test_repeated_lines_match_all_pairs(docs, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_near_copies_of_a_line_are_not_compared_with_each_other(spark, monkeypatch):
+    line, compared, verified = prose(8, 30), [], line_dedup._verified
+
+    def counted(texts, pairs, percent):
+        compared.append(pairs.count())
+        return verified(texts, pairs, percent)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    rows = [(i, edited(line, [i % 30]) + f" own{i}") for i in range(90)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.text} == {0}
+    assert 0 < sum(compared) < 10 * len(rows)
+
+
 def test_workers_that_cut_lines_and_tell_languages_do_not_load_pandas():
     code = "import sys, corpus_pipeline; sys.exit('pandas' in sys.modules)"
     assert subprocess.run([sys.executable, "-c", code], cwd=os.path.dirname(corpus_pipeline.__file__)).returncode == 0
