@@ -37,8 +37,9 @@ from cartlake.session import checkpoint_root, new_work_dir
 LONG_LIST = 32
 #: Rarest words of a line under which long lists are looked for.
 LEADING_WORDS = 3
-#: Stands for a word that occurs once in all texts and so cannot be shared.
-UNSHARED = 0
+#: Counters for the order of words. The more there are, the fewer rare words share one with a
+#: common word, and the fewer lines meet under a word that only seems rare.
+WORD_BUCKETS = 1 << 20
 NEWLINE = np.arange(256) == 10
 #: Names of the joined columns; no input column is called so.
 LOSING, LOST = "document losing lines", "numbers of lost lines"
@@ -85,13 +86,14 @@ class _Lines:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(rarity.BUCKETS, np.int64)
+    """Counts above the mean of all buckets; lower ones do not tell a common word from a rare one."""
+    counts = np.zeros(WORD_BUCKETS, np.int64)
     for batch in hashing.slices(batches):
         data, offsets = hashing.text_bytes(batch.column("text"))
         data = hashing.LOWER[data]
         words = hashing.substring_hashes(data, *hashing.runs(data, offsets, hashing.SPACES))
-        counts += np.bincount(rarity.bucket_of(words), minlength=rarity.BUCKETS)
-    used = np.flatnonzero(counts)
+        np.add.at(counts, rarity.bucket_of(words, WORD_BUCKETS), 1)
+    used = np.flatnonzero(counts > counts.mean())
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
 
@@ -106,7 +108,6 @@ def _prefixes(counts: np.ndarray, percent: int):
                               lines.sizes - -(-percent * lines.sizes // 100) + 1)
             at = np.arange(len(ordered)) - lines.starts[owner]
             short = (ordered >> np.uint64(20)).astype(np.uint32).view(np.int32)
-            short = np.where(counts[rarity.bucket_of(ordered)] > 1, short, np.int32(UNSHARED))
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate(([0], np.cumsum(length))).astype(np.int32)),
                 pa.array(short[at < length[owner]]))
@@ -146,7 +147,7 @@ def _leading(words: np.ndarray):
             word, sizes = prefix.flatten(), np.asarray(prefix.value_lengths(), np.int64)
             row = np.repeat(np.arange(len(sizes)), sizes)
             at = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            use = (at < LEADING_WORDS) & (np.asarray(word) != UNSHARED) & bit_table.may_hold(words, [word])
+            use = (at < LEADING_WORDS) & bit_table.may_hold(words, [word])
             line = batch.select(["doc_id", "line", "n", "low", "high"]).take(pa.array(row[use]))
             yield pa.RecordBatch.from_arrays([word.filter(pa.array(use)), *line.columns],
                                              ["word", *line.schema.names])
@@ -232,7 +233,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 def _near_list_heads(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Lines of long lists that are similar to the earliest line of their list."""
     words = classes.select(F.explode(F.slice("prefix", 1, LEADING_WORDS)).alias("word"))
-    long = (words.where(F.col("word") != UNSHARED).groupBy("word").agg(F.count(F.lit(1)).alias("members"))
+    long = (words.groupBy("word").agg(F.count(F.lit(1)).alias("members"))
             .where(F.col("members") > LONG_LIST).select("word").checkpoint())
     # Few words have long lists: all other rows are left out before anything is shuffled.
     members = classes.mapInArrow(
@@ -249,7 +250,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
                                                     F.col("text").cast("string").alias("text"))
     counts = rarity.collect_counts(
-        texts.select("text").mapInArrow(_word_counts, "bucket long, n long"))
+        texts.select("text").mapInArrow(_word_counts, "bucket long, n long"), WORD_BUCKETS)
     lines = _stored(texts.mapInArrow(
         _prefixes(counts, percent), "doc_id long, line int, n int, digest long, low long, high long, "
                                     "prefix array<int>"))
@@ -267,8 +268,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     signed = classes.where(maybe).join(similar.withColumn("found", F.lit(True)), ["doc_id", "line"], "left") \
         .withColumn("n", F.when(F.col("found"), -F.col("n")).otherwise(F.col("n")))
     listed = (classes.where(~maybe).select(columns).unionByName(signed.select(columns))
-              .select(*columns[:-1], F.posexplode("prefix").alias("place", "word"))
-              .where(F.col("word") != UNSHARED))
+              .select(*columns[:-1], F.posexplode("prefix").alias("place", "word")))
     pairs = (listed.alias("later").join(listed.alias("earlier"), F.col("later.word") == F.col("earlier.word"))
              .select("later.*", *(F.col(f"earlier.{c}").alias(f"earlier_{c}") for c in listed.columns if c != "word"))
              .where(_may_match(percent) & _room(percent)))

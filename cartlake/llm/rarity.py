@@ -17,15 +17,15 @@ from cartlake.llm import hashing
 BUCKETS = 1 << 18
 
 
-def bucket_of(values: np.ndarray) -> np.ndarray:
-    """Bucket of each 64-bit value."""
-    return (values.astype(np.uint64) & np.uint64(BUCKETS - 1)).astype(np.int64)
+def bucket_of(values: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
+    """Bucket of each 64-bit value; ``buckets`` is a power of two."""
+    return (values.astype(np.uint64) & np.uint64(buckets - 1)).astype(np.int64)
 
 
-def collect_counts(partial: DataFrame) -> np.ndarray:
-    """Sum (bucket, n) rows into an array of BUCKETS counts on the driver (1 MB)."""
+def collect_counts(partial: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+    """Sum (bucket, n) rows into an array of counts on the driver (4 bytes a bucket)."""
     rows = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS, np.uint32)
+    counts = np.zeros(buckets, np.uint32)
     counts[rows["bucket"].to_numpy(np.int64)] = np.minimum(rows["n"].to_numpy(np.int64), 0xFFFFFFFF)
     return counts
 
@@ -35,5 +35,5 @@ def rare_first(counts: np.ndarray, values: np.ndarray, rows: np.ndarray) -> np.n
 
     Counts that differ by less than a sixteenth may tie; ties go by value.
     """
-    level = counts[bucket_of(values)].astype(np.float32).view(np.uint32) >> np.uint32(19)
+    level = counts[bucket_of(values, len(counts))].astype(np.float32).view(np.uint32) >> np.uint32(19)
     return hashing.ordered(rows, level.astype(np.uint64) << np.uint64(52) | values.astype(np.uint64) >> np.uint64(12))

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cartlake.llm import (decontamination, language_id, line_dedup, near_dedup, outliers, packing,
-                          personal_data, token_counts, token_files, token_ids, toxicity)
+from cartlake.llm import (decontamination, hashing, language_id, line_dedup, near_dedup, outliers, packing,
+                          personal_data, rarity, token_counts, token_files, token_ids, toxicity)
 from cartlake.llm.components import connected_components
 from cartlake.llm.token_ids import tokenizer_path
 
@@ -120,6 +120,18 @@ def test_near_copies_of_a_line_are_not_compared_with_each_other(spark, monkeypat
     assert 0 < sum(compared) < 10 * len(rows)
 
 
+def test_words_seen_once_come_before_those_seen_eight_times_in_a_large_vocabulary():
+    common = " ".join(f"c{i}" for i in range(1000))
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i}" for i in range(1_000_000))] + [common] * 8})
+    counts = np.zeros(line_dedup.WORD_BUCKETS, np.uint32)
+    for part in line_dedup._word_counts(iter([batch])):
+        counts[np.asarray(part["bucket"])] += np.asarray(part["n"]).astype(np.uint32)
+    data, offsets = hashing.text_bytes(pa.array([" ".join(f"w{i} c{i}" for i in range(1000))]))
+    words = hashing.substring_hashes(data, *hashing.runs(data, offsets, hashing.SPACES))
+    order = rarity.rare_first(counts, words, np.repeat(np.arange(1000), 2))
+    assert (order[::2] % 2 == 0).mean() > 0.99
+
+
 def test_workers_that_cut_lines_and_tell_languages_do_not_load_pandas():
     code = "import sys, corpus_pipeline; sys.exit('pandas' in sys.modules)"
     assert subprocess.run([sys.executable, "-c", code], cwd=os.path.dirname(corpus_pipeline.__file__)).returncode == 0
