@@ -14,9 +14,12 @@ Equal word sets are collapsed to their earliest line before the join. Each line
 carries 128 parity bits of its words: sets that differ in d words differ in at most
 d bits, which rules out most pairs in the join without loss (bitmap filter).
 
-Where more than ``LONG_LIST`` lines share a rare word, they are first compared with
-the earliest of them. Lines removed by that need no other partner, so large groups
-of near copies never expand into all their pairs.
+One similar line is enough to remove a line. So the join first stops at the first few
+partners of a line under each word, and large groups of near copies never expand into
+all their pairs. Lines for which none of those few is similar are then joined in full.
+
+Lines and words travel between tasks in blocks, each a row that holds many of them
+as arrays, because there are far more prefix words than a row for each would allow.
 """
 
 from __future__ import annotations
@@ -25,18 +28,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from cartlake.llm import bit_table, hashing, rarity
 from cartlake.session import checkpoint_root, new_work_dir
 
-#: Members of longer lists are first compared with the earliest one. A line so has few partners
-#: to be checked, however many near copies it has.
-LONG_LIST = 32
-#: Rarest words of a line under which long lists are looked for.
-LEADING_WORDS = 3
+#: Partners of a line under one word that are checked before the line is compared with all others.
+PARTNERS = 4
+#: Words of text for each block that a task holds at once (about 400,000 prefix words).
+BLOCK_WORDS = 1 << 21
+#: Lines that are gathered before they are dealt out to blocks.
+DEALT_LINES = 1 << 16
+#: What is known of a line besides its prefix, and of each word of a prefix.
+LINE = {"doc_id": np.int64, "line": np.int32, "n": np.int32, "low": np.uint64, "high": np.uint64}
+FULL_LINE = LINE | {"digest": np.uint64}
+WORD = LINE | {"word": np.int32, "place": np.int32}
 #: Counters for the order of words. The more there are, the fewer rare words share one with a
 #: common word, and the fewer lines meet under a word that only seems rare.
 WORD_BUCKETS = 1 << 20
@@ -71,18 +80,17 @@ class _Lines:
         self.rows = rows[first]
         self.numbers = line[first] - before[self.rows]
 
-    def sums(self) -> pa.Array:
+    def sums(self) -> np.ndarray:
         total = np.zeros(len(self.values) + 1, np.uint64)
         np.cumsum(self.values, out=total[1:])
-        return pa.array((total[self.ends] - total[self.starts]).view(np.int64))
+        return total[self.ends] - total[self.starts]
 
-    def parities(self, half: int) -> pa.Array:
+    def parities(self, half: int) -> np.ndarray:
         """Parity of the number of words that fall on each of 64 of the 128 bits."""
         place = self.values >> np.uint64(57)
         bits = np.where(place >> np.uint64(6) == half,
                         np.uint64(1) << (place & np.uint64(63)), np.uint64(0))
-        found = np.bitwise_xor.reduceat(bits, self.starts) if len(self.starts) else bits
-        return pa.array(found.view(np.int64))
+        return np.bitwise_xor.reduceat(bits, self.starts) if len(self.starts) else bits
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,26 +105,138 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
 
-def _prefixes(counts: np.ndarray, percent: int):
-    """Size, digest, parity bits and rarest words (as 32-bit hashes) of each line."""
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _schema(*names: str) -> str:
+    return ", ".join(["block int", *(f"{name} binary" for name in names)])
+
+
+def _dealt(of: np.ndarray, blocks: int, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """Binary columns with a row for each block, which holds the values that ``of`` assigns to it."""
+    order = np.argsort(of.astype(np.uint16), kind="stable")
+    offsets = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=blocks))))
+    return {name: hashing.binary_column(values[order], offsets) for name, values in columns.items()}
+
+
+def _rows(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    """The blocks that hold anything."""
+    rows = pa.RecordBatch.from_pydict({"block": pa.array(np.arange(len(columns["n"]), dtype=np.int32)), **columns})
+    return rows.filter(pc.greater(pc.binary_length(rows.column("n")), 0))
+
+
+def _values(batches: list[pa.RecordBatch], kinds: dict[str, type]) -> dict[str, np.ndarray]:
+    return {name: np.frombuffer(b"".join(x for b in batches for x in b.column(name).to_pylist()), kind)
+            for name, kind in kinds.items()}
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterator[dict[str, np.ndarray]]:
+    """Values of one or more whole blocks at a time; rows come sorted by block."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        block = batch.column("block").to_numpy()
+        cut = int(np.searchsorted(block, block[-1]))
+        if cut or (held and block[0] != last):
+            yield _values([*held, batch.slice(0, cut)], kinds)
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+        last = block[-1]
+    if held:
+        yield _values(held, kinds)
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block")
+
+
+def _prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
+    n = n.astype(np.int64)
+    return np.where(100 * n < percent * (n + 1), 0, n - -(-percent * n // 100) + 1)
+
+
+def _line_blocks(counts: np.ndarray, percent: int, blocks: int):
+    """Lines with their digest, parity bits and rarest words (as 32-bit hashes); equal word sets share a block."""
+    def dealt(parts: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+        lines = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        words = lines.pop("words")
+        of = (hashing.mix(lines["digest"]) % np.uint64(blocks)).astype(np.int64)
+        return _rows(_dealt(of, blocks, lines)
+                     | _dealt(np.repeat(of, _prefix_length(lines["n"], percent)), blocks, {"words": words}))
+
+    def line_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in hashing.slices(batches):
             lines = _Lines(batch)
             owner = np.repeat(np.arange(len(lines.sizes)), lines.sizes)
             ordered = lines.values[rarity.rare_first(counts, lines.values, owner)]
-            length = np.where(100 * lines.sizes < percent * (lines.sizes + 1), 0,
-                              lines.sizes - -(-percent * lines.sizes // 100) + 1)
             at = np.arange(len(ordered)) - lines.starts[owner]
             short = (ordered >> np.uint64(20)).astype(np.uint32).view(np.int32)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(length))).astype(np.int32)),
-                pa.array(short[at < length[owner]]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(lines.rows)),
-                 pa.array(lines.numbers.astype(np.int32)), pa.array(lines.sizes.astype(np.int32)),
-                 lines.sums(), lines.parities(0), lines.parities(1), lists],
-                ["doc_id", "line", "n", "digest", "low", "high", "prefix"])
-    return prefixes
+            parts.append({
+                "doc_id": batch.column("doc_id").to_numpy()[lines.rows], "line": lines.numbers.astype(np.int32),
+                "n": lines.sizes.astype(np.int32), "low": lines.parities(0), "high": lines.parities(1),
+                "digest": lines.sums(), "words": short[at < _prefix_length(lines.sizes, percent)[owner]]})
+            size += len(lines.sizes)
+            if size >= DEALT_LINES:
+                yield dealt(parts)
+                parts, size = [], 0
+        if parts:
+            yield dealt(parts)
+    return line_blocks
+
+
+def _split_repeats(percent: int):
+    """Blocks of the earliest line of each word set (1) and of the lines that repeat it (0)."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in _whole_blocks(batches, FULL_LINE | {"words": np.int32}):
+            words = lines.pop("words")
+            order = np.lexsort([lines[c] for c in ("line", "doc_id", "high", "low", "digest")])
+            digest, low, high, doc, line = (lines[c][order] for c in ("digest", "low", "high", "doc_id", "line"))
+            new = np.ones(len(order), bool)
+            new[1:] = (digest[1:] != digest[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+            head = np.flatnonzero(new)[np.cumsum(new) - 1]
+            first = np.empty(len(order), np.int64)
+            # Rows that share a doc_id may hold the same line twice: both are the earliest.
+            first[order] = (doc == doc[head]) & (line == line[head])
+            of_words = np.repeat(first, _prefix_length(lines["n"], percent))
+            yield _rows(_dealt(first, 2, {c: lines[c] for c in LINE}) | _dealt(of_words, 2, {"words": words}))
+    return split
+
+
+def _lines_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = _values([batch], {c: LINE[c] for c in ("doc_id", "line")})
+        yield pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in lines.items()})
+
+
+def _listed(batch: pa.RecordBatch, percent: int) -> dict[str, np.ndarray]:
+    """Each word of the prefixes in a batch of line blocks, with its place and its line."""
+    lines = _values([batch], LINE | {"words": np.int32})
+    word, length = lines.pop("words"), _prefix_length(lines["n"], percent)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(length) - length, length)
+    return {name: np.repeat(values, length) for name, values in lines.items()} | {
+        "word": word, "place": place.astype(np.int32)}
+
+
+def _word_blocks(percent: int, blocks: int, words: np.ndarray | None = None):
+    """Words of all prefixes, those that may be in the bit table ``words`` if one is given; equal words share a block."""
+    def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = _listed(batch, percent)
+            if words is not None:
+                use = bit_table.may_hold(words, [pa.array(listed["word"])])
+                listed = {name: values[use] for name, values in listed.items()}
+            of = (hashing.mix(listed["word"].astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+            yield _rows(_dealt(of, blocks, listed))
+    return word_blocks
+
+
+def _words_of(lines: np.ndarray, percent: int):
+    """Prefix words of the lines that may be in a bit table."""
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = _listed(batch, percent)
+            use = bit_table.may_hold(lines, [pa.array(listed[c]) for c in ("doc_id", "line")])
+            yield pa.RecordBatch.from_pydict({"word": pa.array(listed["word"][use])})
+    return words_of
 
 
 def _word_sets(documents: np.ndarray, wanted: np.ndarray):
@@ -139,19 +259,45 @@ def _word_sets(documents: np.ndarray, wanted: np.ndarray):
     return sets
 
 
-def _leading(words: np.ndarray):
-    """One row for each of a line's rarest words that may be among the given ones."""
-    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prefix = batch.column("prefix")
-            word, sizes = prefix.flatten(), np.asarray(prefix.value_lengths(), np.int64)
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            at = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            use = (at < LEADING_WORDS) & bit_table.may_hold(words, [word])
-            line = batch.select(["doc_id", "line", "n", "low", "high"]).take(pa.array(row[use]))
-            yield pa.RecordBatch.from_arrays([word.filter(pa.array(use)), *line.columns],
-                                             ["word", *line.schema.names])
-    return leading
+def _partners(percent: int, most: int | None, searched: np.ndarray | None = None):
+    """Pairs of lines under a common word that pass the filters.
+
+    Of each line only the last ``most`` earlier partners under a word are listed; ``full``
+    marks the pair after which the search ended. Given a bit table ``searched``, only the
+    lines that it may hold get partners.
+    """
+    def compared(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
+        order = np.lexsort([rows[c] for c in ("line", "doc_id", "word")])
+        word, doc, line, n, place, low, high = (
+            rows[c][order] for c in ("word", "doc_id", "line", "n", "place", "low", "high"))
+        # The first word that two lines share has enough words from it on in both of them. So a
+        # line's partners have at most so many words (this includes the length filter).
+        limit = ((100 + percent) * (n - place).astype(np.int64) // percent - n).astype(np.int32)
+        first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1]))[:len(word)])
+        before = np.arange(len(word)) - np.repeat(first, np.diff(np.append(first, len(word))))
+        found, pairs, back = np.zeros(len(word), np.int64), [], 1
+        later = np.arange(len(word)) if searched is None else np.flatnonzero(
+            bit_table.may_hold(searched, [pa.array(doc), pa.array(line)]))
+        while len(later := later[before[later] >= back]):
+            a = later[n[later - back] <= limit[later]]
+            a = a[n[a] <= limit[a - back]]
+            b = a - back
+            bits = np.bitwise_count(low[a] ^ low[b]).astype(np.int64) + np.bitwise_count(high[a] ^ high[b])
+            use = (((100 + percent) * bits <= (100 - percent) * (n[a].astype(np.int64) + n[b]))
+                   & ((doc[a] != doc[b]) | (line[a] != line[b])))
+            if use.any():
+                a, b = a[use], b[use]
+                found[a] += 1
+                pairs.append((a, b, bits[use], found[a] == most))
+                if most:
+                    later = later[found[later] < most]
+            back += 1
+        a, b, bits, full = (np.concatenate(x) for x in zip(*pairs)) if pairs else np.zeros((4, 0), np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (doc[a], line[a], doc[b], line[b], bits.astype(np.int32), full.astype(bool))],
+            ["doc_id", "line", "earlier_doc_id", "earlier_line", "bits", "full"])
+
+    return lambda batches: map(compared, _whole_blocks(batches, WORD))
 
 
 def _among(keys: np.ndarray):
@@ -171,29 +317,7 @@ def _stored(rows: DataFrame) -> DataFrame:
 
 def _earlier(rows: DataFrame) -> DataFrame:
     """The same columns under names for the earlier line of a pair."""
-    return rows.toDF(*(c if c == "word" else f"earlier_{c}" for c in rows.columns))
-
-
-def _differing_bits() -> Column:
-    return (F.bit_count(F.col("low").bitwiseXOR(F.col("earlier_low")))
-            + F.bit_count(F.col("high").bitwiseXOR(F.col("earlier_high"))))
-
-
-def _may_match(percent: int) -> Column:
-    """Order, length filter and bitmap filter. A negative ``n`` matches nothing."""
-    n, m = F.col("n"), F.abs("earlier_n")
-    return (((F.col("earlier_doc_id") < F.col("doc_id"))
-             | ((F.col("earlier_doc_id") == F.col("doc_id")) & (F.col("earlier_line") < F.col("line"))))
-            & (100 * F.least(n, m) >= percent * F.greatest(n, m))
-            & ((100 + percent) * _differing_bits() <= (100 - percent) * (n + m)))
-
-
-def _room(percent: int) -> Column:
-    """Positional filter: the words from the shared one on, and those before it, must suffice."""
-    n, m = F.col("n"), F.abs("earlier_n")
-    ahead = F.least(n - F.col("place"), m - F.col("earlier_place"))
-    before = F.least("place", "earlier_place")
-    return (100 + percent) * (ahead + before) >= percent * (n + m)
+    return rows.toDF(*(f"earlier_{c}" for c in rows.columns))
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -203,45 +327,49 @@ def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     that this does not settle are compared with their other partners.
     """
     later, earlier = ["doc_id", "line"], ["earlier_doc_id", "earlier_line"]
-
-    def lines_of(pairs: DataFrame) -> DataFrame:
-        return pairs.select(later).unionByName(pairs.select(earlier).toDF(*later))
-
-    pairs = _stored(pairs.select(*later, *earlier, _differing_bits().alias("bits")).distinct())
     if pairs.isEmpty():
         return pairs.select(later)
-    wanted = lines_of(pairs)
+    wanted = pairs.select(later).unionByName(pairs.select(earlier).toDF(*later))
     sets = _stored(texts.mapInArrow(_word_sets(bit_table.build(wanted.select("doc_id")), bit_table.build(wanted)),
                                     "doc_id long, line int, words array<long>"))
 
-    def similar(compared: DataFrame, sets: DataFrame) -> DataFrame:
+    def similar(compared: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("words", "earlier_words"))
-        return (compared.join(sets, later).join(_earlier(sets), earlier)
-                .withColumn("common", common)
-                .where(100 * F.col("common")
-                       >= percent * (F.size("words") + F.size("earlier_words") - F.col("common")))
-                .select(later).distinct().checkpoint())
-
-    closest = pairs.groupBy(later).agg(F.min(F.struct("bits", *earlier)).alias("to"))
-    settled = similar(closest.select(*later, "to.earlier_doc_id", "to.earlier_line"), sets)
-    others = _stored(pairs.join(closest.select(*later, "to.*"), [*later, "bits", *earlier], "left_anti")
-                     .join(settled, later, "left_anti"))
-    # Few lines are left; the word sets of all others need not be shuffled again.
-    return settled.unionByName(similar(others, sets.where(_among(bit_table.build(lines_of(others)))(*later))))
-
-
-def _near_list_heads(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Lines of long lists that are similar to the earliest line of their list."""
-    words = classes.select(F.explode(F.slice("prefix", 1, LEADING_WORDS)).alias("word"))
-    long = (words.groupBy("word").agg(F.count(F.lit(1)).alias("members"))
-            .where(F.col("members") > LONG_LIST).select("word").checkpoint())
-    # Few words have long lists: all other rows are left out before anything is shuffled.
-    members = classes.mapInArrow(
-        _leading(bit_table.build(long)), "word int, doc_id long, line int, n int, low long, high long"
-    ).join(long, "word", "left_semi")
-    heads = (members.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "low", "high")).alias("h"))
-             .select("word", "h.*").checkpoint())
-    return _verified(texts, members.join(_earlier(heads), "word").where(_may_match(percent)), percent)
+        return _stored(compared.join(sets, later).join(_earlier(sets), earlier)
+                       .withColumn("common", common)
+                       .where(100 * F.col("common")
+                              >= percent * (F.size("words") + F.size("earlier_words") - F.col("common")))
+                       .select(later).distinct())
+
+    closest = _stored(pairs.groupBy(later).agg(F.min(F.struct("bits", *earlier)).alias("to"))
+                      .select(*later, "to.earlier_doc_id", "to.earlier_line"))
+    settled = similar(closest)
+    others = (pairs.select(*later, *earlier).join(settled, later, "left_anti")
+              .join(closest, [*later, *earlier], "left_anti"))
+    return settled.unionByName(similar(others))
+
+
+def _similar_lines(texts: DataFrame, lines: DataFrame, percent: int, blocks: int) -> DataFrame:
+    """(doc_id, line) of every line that is similar to an earlier one; no two have equal word sets."""
+    def pairs(words: np.ndarray | None, most: int | None, searched: np.ndarray | None) -> DataFrame:
+        listed = _gathered(lines.mapInArrow(_word_blocks(percent, blocks, words), _schema(*WORD)))
+        return _stored(listed.mapInArrow(
+            _partners(percent, most, searched),
+            "doc_id long, line int, earlier_doc_id long, earlier_line int, bits int, full boolean")
+            .groupBy("doc_id", "line", "earlier_doc_id", "earlier_line")
+            .agg(F.min("bits").alias("bits"), F.max("full").alias("full")))
+
+    few = pairs(None, PARTNERS, None)
+    similar = _verified(texts, few, percent)
+    left = _stored(few.where("full").select("doc_id", "line").distinct()
+                   .join(similar, ["doc_id", "line"], "left_anti"))
+    if left.isEmpty():
+        return similar
+    # Only what shares a word with the lines that are left is listed again.
+    searched = bit_table.build(left)
+    words = bit_table.build(lines.mapInArrow(_words_of(searched, percent), "word int"))
+    more = pairs(words, None, searched).join(left, ["doc_id", "line"], "left_semi")
+    return similar.unionByName(_verified(texts, more.join(few, more.columns[:4], "left_anti"), percent))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -251,33 +379,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                                                     F.col("text").cast("string").alias("text"))
     counts = rarity.collect_counts(
         texts.select("text").mapInArrow(_word_counts, "bucket long, n long"), WORD_BUCKETS)
-    lines = _stored(texts.mapInArrow(
-        _prefixes(counts, percent), "doc_id long, line int, n int, digest long, low long, high long, "
-                                    "prefix array<int>"))
-    same_words = ["digest", "low", "high"]
-    classes = _stored(lines.groupBy(*same_words)
-                      .agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("n").alias("n"),
-                           F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("members"))
-                      .select("at.*", "n", *same_words, "prefix", "members"))
-    similar = _near_list_heads(texts, classes, percent)
-    # A line that is to be removed gets a negative size: it can still be the earlier one of a
-    # pair. So both sides of the join read the same rows, which are shuffled once; for that,
-    # columns get their names for pairs only after the join.
-    columns = ["doc_id", "line", "n", "low", "high", "prefix"]
-    maybe = _among(bit_table.build(similar.withColumn("line", F.col("line").cast("long"))))("doc_id", "line")
-    signed = classes.where(maybe).join(similar.withColumn("found", F.lit(True)), ["doc_id", "line"], "left") \
-        .withColumn("n", F.when(F.col("found"), -F.col("n")).otherwise(F.col("n")))
-    listed = (classes.where(~maybe).select(columns).unionByName(signed.select(columns))
-              .select(*columns[:-1], F.posexplode("prefix").alias("place", "word")))
-    pairs = (listed.alias("later").join(listed.alias("earlier"), F.col("later.word") == F.col("earlier.word"))
-             .select("later.*", *(F.col(f"earlier.{c}").alias(f"earlier_{c}") for c in listed.columns if c != "word"))
-             .where(_may_match(percent) & _room(percent)))
-    similar = similar.unionByName(_verified(texts, pairs, percent))
-    # All but the earliest line of each class repeat that line. Classes of one line have no others.
-    line = ["doc_id", "line", *same_words]
-    shared = _among(bit_table.build(classes.where("members > 1").select("digest")))("digest")
-    return (lines.where(shared).select(line).join(classes.where(shared).select(line), line, "left_anti")
-            .select("doc_id", "line").unionByName(similar))
+    blocks = int(min(max(counts.sum(dtype=np.int64) // BLOCK_WORDS, 16), 1 << 16))
+    lines = _gathered(texts.mapInArrow(_line_blocks(counts, percent, blocks), _schema(*FULL_LINE, "words")))
+    lines = _stored(lines.mapInArrow(_split_repeats(percent), _schema(*LINE, "words")))
+    return (lines.where("block = 0").mapInArrow(_lines_in_blocks, "doc_id long, line int")
+            .unionByName(_similar_lines(texts, lines.where("block = 1"), percent, blocks)))
 
 
 @F.arrow_udf(StringType())

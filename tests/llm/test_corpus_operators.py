@@ -120,6 +120,38 @@ def test_near_copies_of_a_line_are_not_compared_with_each_other(spark, monkeypat
     assert 0 < sum(compared) < 10 * len(rows)
 
 
+def verified_pairs(monkeypatch):
+    """Numbers of pairs whose word sets are compared, one for each round."""
+    compared, verified = [], line_dedup._verified
+
+    def counted(texts, pairs, percent):
+        compared.append(pairs.count())
+        return verified(texts, pairs, percent)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    return compared
+
+
+def test_near_copies_are_not_compared_with_each_other_when_the_earliest_line_differs(spark, monkeypatch):
+    line, compared = prose(8, 30), verified_pairs(monkeypatch)
+    rows = [(0, f"{line} {prose(9, 30)}")] + [(i, edited(line, [i % 30]) + f" own{i}") for i in range(1, 120)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.text} == {0, 1}
+    assert 0 < sum(compared) < 10 * len(rows)
+
+
+def test_lines_with_many_partners_just_below_the_limit_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PARTNERS", 1)
+    r, compared = random.Random(5), verified_pairs(monkeypatch)
+    bases = [prose(20 + i, 40) for i in range(3)]
+    rows = [(i, edited(r.choice(bases), r.sample(range(40), r.randint(3, 7)))) for i in range(400)]
+    sets = [set(text.split()) for _, text in rows]
+    kept = {i for i, s in enumerate(sets) if not any(100 * len(s & t) >= 80 * len(s | t) for t in sets[:i])}
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id for x in found if x.text} == kept
+    assert len(compared) == 2 and min(compared) > 0
+
+
 def test_words_seen_once_come_before_those_seen_eight_times_in_a_large_vocabulary():
     common = " ".join(f"c{i}" for i in range(1000))
     batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i}" for i in range(1_000_000))] + [common] * 8})
