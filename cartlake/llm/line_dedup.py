@@ -329,13 +329,21 @@ def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     later, earlier = ["doc_id", "line"], ["earlier_doc_id", "earlier_line"]
     if pairs.isEmpty():
         return pairs.select(later)
-    wanted = pairs.select(later).unionByName(pairs.select(earlier).toDF(*later))
+
+    def lines_of(pairs: DataFrame) -> DataFrame:
+        return pairs.select(later).unionByName(pairs.select(earlier).toDF(*later))
+
+    wanted = lines_of(pairs)
     sets = _stored(texts.mapInArrow(_word_sets(bit_table.build(wanted.select("doc_id")), bit_table.build(wanted)),
                                     "doc_id long, line int, words array<long>"))
 
     def similar(compared: DataFrame) -> DataFrame:
+        # Each side takes only the word sets that it needs through the shuffle.
+        def side(columns: list[str]) -> DataFrame:
+            return sets.where(_among(bit_table.build(compared.select(columns)))(*later))
+
         common = F.size(F.array_intersect("words", "earlier_words"))
-        return _stored(compared.join(sets, later).join(_earlier(sets), earlier)
+        return _stored(compared.join(side(later), later).join(_earlier(side(earlier)), earlier)
                        .withColumn("common", common)
                        .where(100 * F.col("common")
                               >= percent * (F.size("words") + F.size("earlier_words") - F.col("common")))
@@ -344,9 +352,9 @@ def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     closest = _stored(pairs.groupBy(later).agg(F.min(F.struct("bits", *earlier)).alias("to"))
                       .select(*later, "to.earlier_doc_id", "to.earlier_line"))
     settled = similar(closest)
-    others = (pairs.select(*later, *earlier).join(settled, later, "left_anti")
-              .join(closest, [*later, *earlier], "left_anti"))
-    return settled.unionByName(similar(others))
+    others = _stored(pairs.select(*later, *earlier).join(settled, later, "left_anti")
+                     .join(closest, [*later, *earlier], "left_anti"))
+    return settled if others.isEmpty() else settled.unionByName(similar(others))
 
 
 def _similar_lines(texts: DataFrame, lines: DataFrame, percent: int, blocks: int) -> DataFrame:
