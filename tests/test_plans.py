@@ -23,3 +23,10 @@ def test_match_and_validation_do_not_shuffle_beyond_the_spread(spark, sf01):
     for name in ("scan_receipt_join", "validated_scans", "validated_transactions"):
         plan = getattr(jobs, name)(spark, sf01)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange ") <= 1 and "hashpartitioning" not in plan.lower()
+
+
+@pytest.mark.parametrize("name", ["cart_events", "validated_transactions", "receipt_headers",
+                                  "unmatched_receipt_lines", "total_by_store"])
+def test_payloads_are_read_once(spark, sf01, name):
+    plan = getattr(jobs, name)(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
