@@ -1,7 +1,9 @@
 """Core jobs plan without Python evaluation, cartesian products or nested-loop joins."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartlake.functions import rules as R
 from cartlake.plans import jobs
 
 CORE = ["parse_events", "cart_events", "receipt_lines", "validated_scans", "validated_transactions",
@@ -30,3 +32,11 @@ def test_match_and_validation_do_not_shuffle_beyond_the_spread(spark, sf01):
 def test_payloads_are_read_once(spark, sf01, name):
     plan = getattr(jobs, name)(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_number_rules_match_their_text_once(spark):
+    text = spark.createDataFrame([("1",)], "t string")
+    for rule in (R.int_rule, R.amount_rule):
+        # Within an array, where equal expressions are each evaluated.
+        numbers = text.select(F.transform(F.split("t", ","), rule).alias("numbers"))
+        assert numbers._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 1

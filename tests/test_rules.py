@@ -10,7 +10,7 @@ INT_CASES = [
     ("002740", 2740), (" 2740", 2740), ("1.5", 1), ("-1.9", -1), ("+2", 2), ("-.5", 0),
     (".5", 0), ("1.", 1), ("one", None), ("", None), ("12,5", None), ("1e3", None),
     ("2147483648", None), ("-2147483648", -2147483648), ("0x10", None), (None, None),
-    ("\t7\n", 7),
+    ("\t7\n", 7), ("\x017", None), ("  ", None), (".", None), ("3000000000.5", None),
 ]
 AMOUNT_CASES = [
     ("25.9", Decimal("25.90")), ("1.005", Decimal("1.01")), ("-1.005", Decimal("-1.01")),
@@ -26,6 +26,8 @@ TIME_CASES = [
     ("-1", dt.datetime(1970, 1, 1)), ("0", dt.datetime(1970, 1, 1)),
     ("-1001", dt.datetime(1969, 12, 31, 23, 59, 59)),
     ("4102444800000", dt.datetime(2100, 1, 1)), ("99999999999999999", None), ("abc", None),
+    (None, None), ("", None), ("-.5", dt.datetime(1970, 1, 1)), ("-9223372036854775808", None),
+    ("253402300799999", dt.datetime(9999, 12, 31, 23, 59, 59)), ("253402300800000", None),
 ]
 
 
