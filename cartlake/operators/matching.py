Compare each scan with its message's receipt lines once

Symptom: total_by_store costs more the more scans and lines a message holds, since each scan is compared with each line.
Evidence: the match held that comparison three times: twice to find a scan's lines and once more for lines without a scan. The matching stage took 47 task seconds on 112,173 messages.
Fix: a set intersection finds the barcodes that scans and lines share, which tells rows without a partner; only the pairs themselves still need the comparison, once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 783 -> 627 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 66 -> 51 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4253 -> 2610 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 146 -> 90 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 770 -> 575 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 64 -> 45 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -83,21 +83,32 @@ def _same_ean(a: Column, b: Column) -> Column:
     return F.coalesce(a["ean"] == b["ean"], F.lit(False))
 
 
+def _with_matched_eans(frame: DataFrame) -> DataFrame:
+    """Add ``matched_eans``: the barcodes that a message's scans and lines share.
+
+    A set intersection finds them in one pass over both, before any row is judged.
+    """
+    matched = F.array_intersect(F.col("scans.ean"), F.col("lines.ean"))
+    return frame.select("message_id", "scans", "lines", matched.alias("matched_eans"))
+
+
+def _unmatched(rows: str) -> Column:
+    # Null barcodes never match; a search for null, or among nulls, gives null.
+    return F.filter(rows, lambda r: ~F.coalesce(F.array_contains("matched_eans", r["ean"]), F.lit(False)))
+
+
 def _pairs() -> Column:
-    scans, lines = F.col("scans"), F.col("lines")
     no_line = F.lit(None).cast(LINE_STRUCT)
     no_scan = F.lit(None).cast(SCAN_STRUCT)
 
     def per_scan(s: Column) -> Column:
-        partners = F.filter(lines, lambda l: _same_ean(s, l))
-        return F.when(F.size(partners) > 0,
-                      F.transform(partners, lambda l: F.struct(s.alias("s"), l.alias("l")))) \
-            .otherwise(F.array(F.struct(s.alias("s"), no_line.alias("l"))))
+        partners = F.filter("lines", lambda l: s["ean"] == l["ean"])
+        return F.transform(partners, lambda l: F.struct(s.alias("s"), l.alias("l")))
 
-    scan_side = F.flatten(F.transform(scans, per_scan))
-    lonely_lines = F.filter(lines, lambda l: ~F.exists(scans, lambda s: _same_ean(s, l)))
-    line_side = F.transform(lonely_lines, lambda l: F.struct(no_scan.alias("s"), l.alias("l")))
-    return F.concat(scan_side, line_side)
+    return F.concat(
+        F.flatten(F.transform("scans", per_scan)),
+        F.transform(_unmatched("scans"), lambda s: F.struct(s.alias("s"), no_line.alias("l"))),
+        F.transform(_unmatched("lines"), lambda l: F.struct(no_scan.alias("s"), l.alias("l"))))
 
 
 JOIN_COLUMNS = ["message_id", "ean", "store_id", "added", "product_name", "scanned_at",
@@ -112,7 +123,7 @@ def scan_receipt_join(frame: DataFrame) -> DataFrame:
     null; null barcodes never match.
     """
     return (
-        frame.select("message_id", F.inline(_pairs()))
+        _with_matched_eans(frame).select("message_id", F.inline(_pairs()))
         .select(
             "message_id",
             F.coalesce(F.col("s.ean"), F.col("l.ean")).alias("ean"),

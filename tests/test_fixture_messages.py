@@ -113,3 +113,24 @@ def test_value_totals_both_attributions(msgs):
     assert {(r.message_id, r.ean) for r in per} >= {("m0", 111), ("m1", 111)}
     with pytest.raises(ValueError):
         M.value_totals(frame, "day")
+
+
+def test_null_repeated_and_missing_barcodes(spark):
+    # Made-up carts: null barcodes on both sides, a barcode scanned and billed twice, sides without rows.
+    made_up = spark.createDataFrame([
+        ("both", json.dumps(event("1", [(None, True, B), ("111", True, B), ("111", True, B), ("222", True, B)],
+                                  [(None, "1", "1"), ("111", "2", "1"), ("111", "2", "1"), ("333", "4", "1")]))),
+        ("scans", json.dumps(event("1", [("111", True, B), (None, True, B)]))),
+        ("lines", json.dumps(event("1", None, [("111", "8", "1"), (None, "8", "1")]))),
+    ], "message_id string, value string")
+    frame = M.message_frame(made_up)
+
+    def eans(df):
+        return sorted((r.message_id, r.ean or 0) for r in df.collect())
+    scans = [("both", 0), ("both", 222), ("scans", 0), ("scans", 111)]
+    lines = [("both", 0), ("both", 333), ("lines", 0), ("lines", 111)]
+    assert eans(M.unmatched_scans(frame)) == scans
+    assert eans(M.unmatched_receipt_lines(frame)) == lines
+    assert eans(M.scan_receipt_join(frame)) == sorted(scans + lines + [("both", 111)] * 4)
+    assert {r.store_id: r.total_amount for r in M.total_by_store(M.scan_receipt_join(frame)).collect()} == {
+        1: Decimal("8.00"), None: Decimal("21.00")}

@@ -1,5 +1,7 @@
 """Core jobs plan without Python evaluation, cartesian products or nested-loop joins."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,3 +42,9 @@ def test_number_rules_match_their_text_once(spark):
         # Within an array, where equal expressions are each evaluated.
         numbers = text.select(F.transform(F.split("t", ","), rule).alias("numbers"))
         assert numbers._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 1
+
+
+@pytest.mark.parametrize("name, comparisons", [("scan_receipt_join", 1)])
+def test_scans_are_compared_with_lines_at_most_once(spark, sf01, name, comparisons):
+    plan = getattr(jobs, name)(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\.ean = lambda \w+#\d+\.ean", plan)) == comparisons
